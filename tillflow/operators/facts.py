@@ -50,7 +50,7 @@ def classified_sales(messages: DataFrame, now: Column | None = None,
         sales = sales.withWatermark("event_time", watermark)
     sales = sales.dropDuplicates(["sales_id"])
     sales = calendar_columns(sales).withColumn("processed_time", _now(now))
-    return quality.classify(sales.select(*SALES_COLUMNS), quality.SALES_RULES)
+    return quality.classify(sales.select(*SALES_COLUMNS), quality.sales_rules())
 
 
 def classified_expenses(messages: DataFrame, now: Column | None = None,
@@ -65,7 +65,7 @@ def classified_expenses(messages: DataFrame, now: Column | None = None,
         exp = exp.dropDuplicates(RECORD_KEY)
     exp = exp.withColumn("expense_type", title_case("expense_type"))
     exp = calendar_columns(exp).withColumn("processed_time", _now(now))
-    return quality.classify(exp.select(*EXPENSES_COLUMNS), quality.EXPENSES_RULES)
+    return quality.classify(exp.select(*EXPENSES_COLUMNS), quality.expenses_rules())
 
 
 def region_names(messages: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def classified_sales_load(messages: DataFrame, mark: Column | None) -> DataFrame
     """Incremental batch sales: records newer than the mark, one per sales_id, strict rules."""
     sales = parse_sales(messages, keep_envelope=False)
     sales = newer_than_mark(sales, "ingestion_time", mark).dropDuplicates(["sales_id"])
-    return quality.classify(sales.select(*LOAD_SALES_COLUMNS), quality.SALES_STRICT_RULES)
+    return quality.classify(sales.select(*LOAD_SALES_COLUMNS), quality.sales_strict_rules())
 
 
 def sales_load_outputs(classified: DataFrame, now: Column | None = None) -> tuple[DataFrame, DataFrame]:
@@ -105,7 +105,7 @@ def classified_expenses_load(messages: DataFrame, mark: Column | None) -> DataFr
     """Incremental batch expenses: distinct records newer than the mark, sign rules only."""
     exp = parse_expenses(messages).dropDuplicates(RECORD_KEY)
     exp = newer_than_mark(exp, "ingestion_time", mark)
-    return quality.classify(exp.select(*LOAD_EXPENSES_COLUMNS), quality.EXPENSES_SIGN_RULES)
+    return quality.classify(exp.select(*LOAD_EXPENSES_COLUMNS), quality.expenses_sign_rules())
 
 
 def expenses_load_outputs(classified: DataFrame, now: Column | None = None) -> tuple[DataFrame, DataFrame]:

@@ -42,41 +42,50 @@ def _null(c: str) -> Column:
     return F.col(c).isNull()
 
 
-# Streaming silver sales: ids, quantity and amount present, amount not negative.
-# A null product and a zero amount pass.
-SALES_RULES: Rules = [
-    ("null sales_id", _null("sales_id")),
-    ("null employee_id", _null("employee_id")),
-    ("null region_id", _null("region_id")),
-    ("null quantity", _null("quantity")),
-    ("null amount", _null("amount")),
-    ("negative amount", F.col("amount") < 0),
-]
-
-# Batch sales load: all four ids present, quantity and amount positive.
-SALES_STRICT_RULES: Rules = [
-    ("null sales_id", _null("sales_id")),
-    ("null employee_id", _null("employee_id")),
-    ("null region_id", _null("region_id")),
-    ("null product_id", _null("product_id")),
-    ("null quantity", _null("quantity")),
-    ("null amount", _null("amount")),
-    ("quantity not positive", F.col("quantity") <= 0),
-    ("amount not positive", F.col("amount") <= 0),
-]
-
-# Streaming silver expenses: employee, region and type present, amount not negative.
-EXPENSES_RULES: Rules = [
-    ("null employee_id", _null("employee_id")),
-    ("null region_id", _null("region_id")),
-    ("null expense_type", _null("expense_type")),
-    ("null amount", _null("expense_amount")),
-    ("negative amount", F.col("expense_amount") < 0),
-]
-
-# Batch expenses load: only the amount's sign is checked.
-EXPENSES_SIGN_RULES: Rules = [
-    ("null amount", _null("expense_amount")),
-    ("zero amount", F.col("expense_amount") == 0),
-    ("negative amount", F.col("expense_amount") < 0),
-]
+def sales_rules() -> Rules:
+    """Silver sales: ids, quantity and amount present, amount not negative.
+
+    A null product and a zero amount pass.
+    """
+    return [
+        ("null sales_id", _null("sales_id")),
+        ("null employee_id", _null("employee_id")),
+        ("null region_id", _null("region_id")),
+        ("null quantity", _null("quantity")),
+        ("null amount", _null("amount")),
+        ("negative amount", F.col("amount") < 0),
+    ]
+
+
+def sales_strict_rules() -> Rules:
+    """Batch sales load: all four ids present, quantity and amount positive."""
+    return [
+        ("null sales_id", _null("sales_id")),
+        ("null employee_id", _null("employee_id")),
+        ("null region_id", _null("region_id")),
+        ("null product_id", _null("product_id")),
+        ("null quantity", _null("quantity")),
+        ("null amount", _null("amount")),
+        ("quantity not positive", F.col("quantity") <= 0),
+        ("amount not positive", F.col("amount") <= 0),
+    ]
+
+
+def expenses_rules() -> Rules:
+    """Silver expenses: employee, region and type present, amount not negative."""
+    return [
+        ("null employee_id", _null("employee_id")),
+        ("null region_id", _null("region_id")),
+        ("null expense_type", _null("expense_type")),
+        ("null amount", _null("expense_amount")),
+        ("negative amount", F.col("expense_amount") < 0),
+    ]
+
+
+def expenses_sign_rules() -> Rules:
+    """Batch expenses load: only the amount's sign is checked."""
+    return [
+        ("null amount", _null("expense_amount")),
+        ("zero amount", F.col("expense_amount") == 0),
+        ("negative amount", F.col("expense_amount") < 0),
+    ]
