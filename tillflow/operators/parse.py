@@ -22,14 +22,15 @@ def payload(value: str | Column, schema: T.StructType) -> Column:
     return F.from_json(v.cast("string"), schema, JSON_OPTIONS)
 
 
-def parse_sales(messages: DataFrame, keep_envelope: bool = True) -> DataFrame:
-    """Sale payloads with ``sales_amount`` renamed to ``amount``."""
+def parse_sales(messages: DataFrame, keep_envelope: bool = True,
+                extra: tuple[str, ...] = ()) -> DataFrame:
+    """Sale payloads with ``sales_amount`` renamed to ``amount``; ``extra`` columns pass through."""
     p = payload("value", SALE)
     cols = [p["sales_id"].alias("sales_id"), p["employee_id"].alias("employee_id"),
             p["region_id"].alias("region_id"), p["product_id"].alias("product_id"),
             p["quantity"].alias("quantity"), p["sales_amount"].alias("amount"),
             p["event_time"].alias("event_time"), p["ingestion_time"].alias("ingestion_time")]
-    return messages.select(*cols, *(ENVELOPE if keep_envelope else []))
+    return messages.select(*cols, *(ENVELOPE if keep_envelope else []), *extra)
 
 
 def parse_expenses(messages: DataFrame, keep_envelope: bool = True) -> DataFrame:
