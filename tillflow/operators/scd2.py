@@ -50,8 +50,9 @@ def apply_changes(changes: DataFrame, order_by: Sequence[str | Column],
     first change of their key, so they are closed by the first U, I or D.
 
     Returns employee_id, the image fields, start_date, end_date, is_current,
-    is_deleted, plus ``_prior`` (true for a version that came from ``current``)
-    and ``_change`` (the change struct that opened the version).
+    is_deleted, plus ``_prior`` (true for a version that came from ``current``),
+    ``_was`` (that version's stored row), ``_change`` (the change struct that
+    opened the version) and ``_closed_by`` (the change that closed it).
     """
     rows = changes.select(
         F.col(KEY), F.col("operation").alias("_op"),
@@ -59,6 +60,8 @@ def apply_changes(changes: DataFrame, order_by: Sequence[str | Column],
         *[F.col(f"after_{f}").alias(f) for f in IMAGE_FIELDS],
         F.lit(False).alias("_prior"),
         F.lit(1).alias("_rank"),
+        *([F.lit(None).cast(current.select(F.struct(*current.columns)).schema[0].dataType).alias("_was")]
+          if current is not None else [F.lit(None).alias("_was")]),
         F.struct(*[(F.col(c) if isinstance(c, str) else c).alias(f"_o{i}")
                    for i, c in enumerate(order_by)]).alias("_order"),
         F.struct(*[F.col(c) for c in changes.columns]).alias("_change"))
@@ -66,6 +69,7 @@ def apply_changes(changes: DataFrame, order_by: Sequence[str | Column],
         prior = current.select(
             F.col(KEY), F.lit("C").alias("_op"), F.col("start_date").alias("_date"),
             *[F.col(f) for f in IMAGE_FIELDS], F.lit(True).alias("_prior"), F.lit(0).alias("_rank"),
+            F.struct(*[F.col(c) for c in current.columns]).alias("_was"),
             F.lit(None).cast(rows.schema["_order"].dataType).alias("_order"),
             F.lit(None).cast(rows.schema["_change"].dataType).alias("_change"))
         rows = prior.unionByName(rows)
@@ -78,7 +82,8 @@ def apply_changes(changes: DataFrame, order_by: Sequence[str | Column],
     by_seg = Window.partitionBy(KEY, "_seg").orderBy("_rank", "_order")
     rows = rows.withColumn("_eff", F.max("_date").over(by_seg.rowsBetween(Window.unboundedPreceding, 0)))
     rows = (rows.withColumn("_next_op", F.lead("_op").over(by_seg))
-                .withColumn("_next_eff", F.lead("_eff").over(by_seg)))
+                .withColumn("_next_eff", F.lead("_eff").over(by_seg))
+                .withColumn("_closed_by", F.lead("_change").over(by_seg)))
     versions = rows.filter(F.col("_op") != "D")
     return versions.select(
         KEY, *IMAGE_FIELDS,
@@ -86,7 +91,7 @@ def apply_changes(changes: DataFrame, order_by: Sequence[str | Column],
         F.col("_next_eff").alias("end_date"),
         F.col("_next_op").isNull().alias("is_current"),
         F.coalesce(F.col("_next_op") == "D", F.lit(False)).alias("is_deleted"),
-        "_prior", "_change")
+        "_prior", "_was", "_change", "_closed_by")
 
 
 def history_versions(flat: DataFrame) -> DataFrame:
