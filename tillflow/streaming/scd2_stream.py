@@ -56,30 +56,35 @@ class DimensionStore:
                 .parquet(self.versions_path))
 
     def current(self, before_batch: int | None = None) -> DataFrame:
-        """Open versions after the newest batch (before ``before_batch`` when given)."""
+        """Open versions after the newest batch (before ``before_batch`` when given).
+
+        A batch that leaves no open version writes no ``is_current=true``
+        folder, so the snapshot is always read from its batch folder as a whole.
+        """
         if before_batch == 0:
             return self.spark.createDataFrame([], DIMENSION_DDL)
         if before_batch is not None:
-            # Every applied batch writes its snapshot, so the predecessor of
-            # batch n is batch n - 1; look further back only when it is missing.
+            # Every applied batch writes its folder, so the predecessor of batch
+            # n is batch n - 1; look further back only when it is missing.
             try:
-                df = (self.spark.read.schema(STORED_DDL)
-                      .parquet(f"{self.versions_path}/batch_id={before_batch - 1}/is_current=true"))
+                df = (self.spark.read.schema(f"{STORED_DDL}, is_current boolean")
+                      .parquet(f"{self.versions_path}/batch_id={before_batch - 1}"))
                 df.schema
-                return df.withColumn("is_current", F.lit(True)).select(*DIMENSION_COLUMNS)
+                return df.filter(F.col("is_current")).select(*DIMENSION_COLUMNS)
             except Exception as exc:
                 if "PATH_NOT_FOUND" not in str(exc):
                     raise
         try:
-            snaps = self._stored().filter(F.col("is_current"))
+            stored = self._stored()
             if before_batch is not None:
-                snaps = snaps.filter(F.col("batch_id") < before_batch)
+                stored = stored.filter(F.col("batch_id") < before_batch)
+            newest = stored.agg(F.max("batch_id").alias("batch_id"))
+            return (stored.join(newest, "batch_id").filter(F.col("is_current"))
+                    .select(*DIMENSION_COLUMNS))
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc):
                 raise
             return self.spark.createDataFrame([], DIMENSION_DDL)
-        newest = snaps.agg(F.max("batch_id").alias("batch_id"))
-        return snaps.join(newest, "batch_id").select(*DIMENSION_COLUMNS)
 
     def versions(self) -> DataFrame:
         """Every version: those closed by any batch plus the newest open snapshot."""
