@@ -14,8 +14,8 @@ from tillflow.functions.text import title_case
 from tillflow.operators import quality
 from tillflow.operators.dedup import latest_per_key
 from tillflow.operators.parse import parse_expenses, parse_regions, parse_sales
-from tillflow.schemas import RECORD_KEY
 from tillflow.sources.control import newer_than_mark
+from tillflow.sources.topics import distinct_records
 
 SALES_COLUMNS = ["sales_id", "employee_id", "region_id", "product_id", "quantity", "amount",
                  "event_time", "hour", "event_date", "month", "day", "day_of_week", "is_weekend",
@@ -62,7 +62,7 @@ def classified_expenses(messages: DataFrame, now: Column | None = None,
     """
     exp = parse_expenses(messages, keep_envelope=distinct)
     if distinct:
-        exp = exp.dropDuplicates(RECORD_KEY)
+        exp = distinct_records(exp)
     exp = exp.withColumn("expense_type", title_case("expense_type"))
     exp = calendar_columns(exp).withColumn("processed_time", _now(now))
     return quality.classify(exp.select(*EXPENSES_COLUMNS), quality.expenses_rules())
@@ -83,7 +83,7 @@ def region_names(messages: DataFrame) -> DataFrame:
 
 def region_reload(messages: DataFrame) -> DataFrame:
     """Every distinct region record as (region_id, city, ingestion_time), nothing filtered."""
-    regions = parse_regions(messages).dropDuplicates(RECORD_KEY)
+    regions = distinct_records(parse_regions(messages))
     return regions.select("region_id", F.col("region_name").alias("city"), "ingestion_time")
 
 
@@ -103,7 +103,7 @@ def sales_load_outputs(classified: DataFrame, now: Column | None = None) -> tupl
 
 def classified_expenses_load(messages: DataFrame, mark: Column | None) -> DataFrame:
     """Incremental batch expenses: distinct records newer than the mark, sign rules only."""
-    exp = parse_expenses(messages).dropDuplicates(RECORD_KEY)
+    exp = distinct_records(parse_expenses(messages))
     exp = newer_than_mark(exp, "ingestion_time", mark)
     return quality.classify(exp.select(*LOAD_EXPENSES_COLUMNS), quality.expenses_sign_rules())
 

@@ -22,30 +22,42 @@ def payload(value: str | Column, schema: T.StructType) -> Column:
     return F.from_json(v.cast("string"), schema, JSON_OPTIONS)
 
 
+def _parsed(messages: DataFrame, schema: T.StructType, keep: list[str] | tuple[str, ...]) -> DataFrame:
+    """One ``from_json`` per row, kept as a struct column ``_p``.
+
+    Extracting several fields straight from one ``from_json`` expression would
+    parse the document once per field; a separate projection is parsed once
+    (Catalyst does not inline an expensive expression used more than once) and
+    still has its JSON schema pruned to the fields read later.
+    """
+    return messages.select(payload("value", schema).alias("_p"), *keep)
+
+
 def parse_sales(messages: DataFrame, keep_envelope: bool = True,
                 extra: tuple[str, ...] = ()) -> DataFrame:
     """Sale payloads with ``sales_amount`` renamed to ``amount``; ``extra`` columns pass through."""
-    p = payload("value", SALE)
+    keep = [*(ENVELOPE if keep_envelope else []), *extra]
+    p = F.col("_p")
     cols = [p["sales_id"].alias("sales_id"), p["employee_id"].alias("employee_id"),
             p["region_id"].alias("region_id"), p["product_id"].alias("product_id"),
             p["quantity"].alias("quantity"), p["sales_amount"].alias("amount"),
             p["event_time"].alias("event_time"), p["ingestion_time"].alias("ingestion_time")]
-    return messages.select(*cols, *(ENVELOPE if keep_envelope else []), *extra)
+    return _parsed(messages, SALE, keep).select(*cols, *keep)
 
 
 def parse_expenses(messages: DataFrame, keep_envelope: bool = True) -> DataFrame:
     """Expense payloads: id, employee, region, type, amount and times."""
-    p = payload("value", EXPENSE)
+    keep = ENVELOPE if keep_envelope else []
     names = ["expense_id", "employee_id", "region_id", "expense_type", "expense_amount",
              "event_time", "ingestion_time"]
-    return messages.select(*[p[n].alias(n) for n in names], *(ENVELOPE if keep_envelope else []))
+    return _parsed(messages, EXPENSE, keep).select(*[F.col(f"_p.{n}").alias(n) for n in names], *keep)
 
 
 def parse_regions(messages: DataFrame, keep_envelope: bool = True) -> DataFrame:
     """Region payloads: id, name, operation and times."""
-    p = payload("value", REGION)
+    keep = ENVELOPE if keep_envelope else []
     names = ["region_id", "region_name", "operation", "event_time", "ingestion_time"]
-    return messages.select(*[p[n].alias(n) for n in names], *(ENVELOPE if keep_envelope else []))
+    return _parsed(messages, REGION, keep).select(*[F.col(f"_p.{n}").alias(n) for n in names], *keep)
 
 
 def flatten_cdc(messages: DataFrame, now: Column | None = None, keep_envelope: bool = False,
@@ -55,14 +67,17 @@ def flatten_cdc(messages: DataFrame, now: Column | None = None, keep_envelope: b
     An absent or null image leaves its six columns null; text is not altered.
     ``processed_time`` is the processing time.
     """
-    p = payload("value", EMPLOYEE_CHANGE)
+    keep = list(ENVELOPE) if keep_envelope else []
+    if keep_payload:
+        keep.append("value")
+    p = F.col("_p")
     cols = [p["employee_id"].alias("employee_id")]
     cols += [p["before"][f].alias(f"before_{f}") for f in IMAGE_FIELDS]
     cols += [p["after"][f].alias(f"after_{f}") for f in IMAGE_FIELDS]
     cols += [p["operation"].alias("operation"), p["event_time"].alias("event_time"),
              p["ingestion_time"].alias("ingestion_time"),
              (now if now is not None else F.current_timestamp()).alias("processed_time")]
-    extra = ENVELOPE if keep_envelope else []
+    extra = [c for c in keep if c != "value"]
     if keep_payload:
-        extra = extra + [F.col("value").cast("string").alias("payload")]
-    return messages.select(*cols, *extra)
+        extra.append(F.col("value").cast("string").alias("payload"))
+    return _parsed(messages, EMPLOYEE_CHANGE, keep).select(*cols, *extra)

@@ -97,10 +97,12 @@ def apply_changes(changes: DataFrame, order_by: Sequence[str | Column],
 def history_versions(flat: DataFrame) -> DataFrame:
     """Every version from the whole change log, one change at a time.
 
-    The log is first reduced to one row per distinct payload; changes apply in
+    The log is first reduced to one row per distinct payload (a re-sent payload
+    parses to the same row, so whole-row ``distinct`` does it); changes apply in
     order of event time, then payload ingestion time (payload text breaks ties).
     """
-    changes = cdc_changes(flat).dropDuplicates(["payload"])
+    envelope = [c for c in ("topic", "partition", "offset", "timestamp") if c in flat.columns]
+    changes = cdc_changes(flat).drop(*envelope).distinct()
     return apply_changes(changes, ["event_time", "ingestion_time", "payload"])
 
 

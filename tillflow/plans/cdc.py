@@ -10,9 +10,9 @@ from tillflow.operators import scd2
 from tillflow.operators.keys import with_surrogate_key
 from tillflow.operators.parse import flatten_cdc
 from tillflow.plans.common import control, prepare
-from tillflow.schemas import IMAGE_FIELDS, RECORD_KEY
+from tillflow.schemas import IMAGE_FIELDS
 from tillflow.sources.control import mark_literal, newer_than_mark
-from tillflow.sources.topics import read_topic
+from tillflow.sources.topics import distinct_records, read_topic
 
 FLAT_COLUMNS = (["employee_id"] + [f"before_{f}" for f in IMAGE_FIELDS]
                 + [f"after_{f}" for f in IMAGE_FIELDS]
@@ -28,8 +28,9 @@ BATCH_DIMENSION_COLUMNS = ["emp_sk", "employee_id", *IMAGE_FIELDS, "from_date",
 def change_log(spark: SparkSession, root: str) -> DataFrame:
     """Flattened change log of the distinct employee records, with the payload text."""
     prepare(spark)
-    flat = flatten_cdc(read_topic(spark, root, "employees"), keep_envelope=True, keep_payload=True)
-    return flat.dropDuplicates(RECORD_KEY)
+    flat = flatten_cdc(read_topic(spark, root, "employees"), now=F.lit(None).cast("timestamp"),
+                       keep_envelope=True, keep_payload=True)
+    return distinct_records(flat).withColumn("processed_time", F.current_timestamp())
 
 
 def employee_cdc_flatten(spark: SparkSession, root: str) -> DataFrame:

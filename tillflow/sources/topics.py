@@ -66,8 +66,15 @@ def kafka_topic_stream(spark: SparkSession, servers: str, topic: str,
 
 
 def distinct_records(messages: DataFrame) -> DataFrame:
-    """One row per broker record: replayed deliveries are exact copies."""
-    return messages.dropDuplicates(RECORD_KEY)
+    """One row per broker record.
+
+    A replayed delivery is an exact copy of the record (same topic, partition
+    and offset, same bytes), so whole-row ``distinct`` removes it; unlike a
+    keyed ``dropDuplicates`` it plans as a hash aggregate with map-side
+    combining, whatever the column types.  Apply it after projecting the
+    columns a job needs, so that less data is shuffled.
+    """
+    return messages.distinct()
 
 
 def raw_envelope(messages: DataFrame, now: Column | None = None) -> DataFrame:

@@ -26,11 +26,23 @@ def distinct_records_stream(messages: DataFrame, replay_horizon: str = REPLAY_HO
     return messages.withWatermark("timestamp", replay_horizon).dropDuplicatesWithinWatermark(RECORD_KEY)
 
 
-def _write_split(clean_path: str, quarantine_path: str, clean_partition_by: tuple[str, ...] = ()):
+def _write_split(clean_path: str, quarantine_path: str, clean_partition_by: tuple[str, ...] = (),
+                 spread_by: tuple[str, ...] = ()):
+    """Write the clean and quarantined rows of one classified micro-batch.
+
+    Clean rows are range-partitioned on (partition columns, ``spread_by``)
+    first: each table partition is then written by one or a few tasks (few
+    files), while a partition too big for one task still spreads over several.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            if batch.isEmpty():
+                # Watermark-only batches carry no rows; nothing to write.
+                return
             good, bad = quality.split(batch)
+            if clean_partition_by:
+                good = good.repartitionByRange(*[F.col(c) for c in (*clean_partition_by, *spread_by)])
             overwrite_batch(good, clean_path, batch_id, clean_partition_by)
             overwrite_batch(bad, quarantine_path, batch_id)
         finally:
@@ -47,7 +59,8 @@ def sales_build(messages: DataFrame, clean_path: str, quarantine_path: str, chec
     id seen before is never emitted again.
     """
     classified = facts.classified_sales(messages, watermark=dedup_delay)
-    return batch_sink(classified, _write_split(clean_path, quarantine_path, ("event_date",)), checkpoint)
+    return batch_sink(classified, _write_split(clean_path, quarantine_path, ("event_date",), ("sales_id",)),
+                      checkpoint)
 
 
 def expenses_build(messages: DataFrame, clean_path: str, quarantine_path: str, checkpoint: str,
