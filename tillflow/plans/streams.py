@@ -19,7 +19,7 @@ from tillflow.plans.common import DEFAULT_AS_OF, prepare
 from tillflow.session import scratch_path
 from tillflow.sources.topics import stream_topic
 from tillflow.streaming import bronze, gold, silver
-from tillflow.streaming.runner import run_available_now
+from tillflow.streaming.runner import run_all_available_now, run_available_now
 
 SALES_DDL = ("sales_id bigint, employee_id bigint, region_id int, product_id int, quantity int, "
              "amount bigint, event_time timestamp, hour int, month string, day string, "
@@ -51,28 +51,50 @@ class Workspace:
         return f"{self.root}/checkpoints/{name}"
 
 
+def silver_sales_writer(ws: Workspace, root: str):
+    """Writer of the clean sales and sales quarantine tables of ``ws``."""
+    return silver.sales_build(stream_topic(ws.spark, root, "sales"), ws.table("sales"),
+                              ws.table("sales_quarantine"), ws.checkpoint("sales"))
+
+
+def silver_expenses_writer(ws: Workspace, root: str):
+    """Writer of the clean expenses and expenses quarantine tables of ``ws``."""
+    return silver.expenses_build(stream_topic(ws.spark, root, "expenses"), ws.table("expenses"),
+                                 ws.table("expenses_quarantine"), ws.checkpoint("expenses"))
+
+
+def regions_writer(ws: Workspace, root: str):
+    """Writer of the region table of ``ws``."""
+    return silver.regions_build(ws.spark, stream_topic(ws.spark, root, "regions"), ws.table("regions"),
+                                ws.checkpoint("regions"))
+
+
+def run_silver(ws: Workspace, root: str, sales: bool = True, expenses: bool = False,
+               regions: bool = False) -> None:
+    """Run the chosen silver streams of ``ws`` concurrently, each once with ``availableNow``."""
+    writers = {}
+    if sales:
+        writers["sales"] = silver_sales_writer(ws, root)
+    if expenses:
+        writers["expenses"] = silver_expenses_writer(ws, root)
+    if regions:
+        writers["regions"] = regions_writer(ws, root)
+    run_all_available_now(writers)
+
+
 def build_silver_sales(ws: Workspace, root: str) -> tuple[str, str]:
-    spark = ws.spark
-    clean, bad = ws.table("sales"), ws.table("sales_quarantine")
-    run_available_now(silver.sales_build(stream_topic(spark, root, "sales"), clean, bad,
-                                         ws.checkpoint("sales")))
-    return clean, bad
+    run_silver(ws, root, sales=True)
+    return ws.table("sales"), ws.table("sales_quarantine")
 
 
 def build_silver_expenses(ws: Workspace, root: str) -> tuple[str, str]:
-    spark = ws.spark
-    clean, bad = ws.table("expenses"), ws.table("expenses_quarantine")
-    run_available_now(silver.expenses_build(stream_topic(spark, root, "expenses"), clean, bad,
-                                            ws.checkpoint("expenses")))
-    return clean, bad
+    run_silver(ws, root, sales=False, expenses=True)
+    return ws.table("expenses"), ws.table("expenses_quarantine")
 
 
 def build_regions(ws: Workspace, root: str) -> DataFrame:
-    spark = ws.spark
-    table = ws.table("regions")
-    run_available_now(silver.regions_build(spark, stream_topic(spark, root, "regions"), table,
-                                           ws.checkpoint("regions")))
-    return silver.read_regions(spark, table)
+    run_silver(ws, root, sales=False, regions=True)
+    return silver.read_regions(ws.spark, ws.table("regions"))
 
 
 def _sales_rows(spark: SparkSession, path: str) -> DataFrame:
@@ -139,9 +161,9 @@ def bronze_topic_ingest(spark: SparkSession, root: str) -> DataFrame:
 def _gold_sales_run(spark: SparkSession, root: str, label: str, build) -> DataFrame:
     prepare(spark)
     ws = Workspace(spark, label)
-    clean, _ = build_silver_sales(ws, root)
-    regions = build_regions(ws, root)
-    sales = silver.stream_batches(spark, clean, SALES_DDL)
+    run_silver(ws, root, sales=True, regions=True)
+    regions = silver.read_regions(spark, ws.table("regions"))
+    sales = silver.stream_batches(spark, ws.table("sales"), SALES_DDL)
     out = ws.table(label)
     run_available_now(build(sales, regions, out, ws.checkpoint(label)))
     return spark.read.parquet(out)
@@ -161,9 +183,9 @@ def hourly_regional_expenses(spark: SparkSession, root: str) -> DataFrame:
     """Hourly regional spend as the stream publishes it: closed windows only."""
     prepare(spark)
     ws = Workspace(spark, "hourly_expenses")
-    clean, _ = build_silver_expenses(ws, root)
-    regions = build_regions(ws, root)
-    expenses = silver.stream_batches(spark, clean, EXPENSES_DDL)
+    run_silver(ws, root, sales=False, expenses=True, regions=True)
+    regions = silver.read_regions(spark, ws.table("regions"))
+    expenses = silver.stream_batches(spark, ws.table("expenses"), EXPENSES_DDL)
     out = ws.table("hourly_expenses")
     run_available_now(gold.hourly_expenses(expenses, regions, out, ws.checkpoint("hourly_expenses")))
     return spark.read.parquet(out)
@@ -173,11 +195,10 @@ def _profit_run(spark: SparkSession, root: str, label: str, size: str, delay: st
                 shared: bool) -> DataFrame:
     prepare(spark)
     ws = Workspace(spark, label)
-    sales_path, _ = build_silver_sales(ws, root)
-    expenses_path, _ = build_silver_expenses(ws, root)
-    regions = build_regions(ws, root)
-    sales = silver.stream_batches(spark, sales_path, SALES_DDL)
-    expenses = silver.stream_batches(spark, expenses_path, EXPENSES_DDL)
+    run_silver(ws, root, sales=True, expenses=True, regions=True)
+    regions = silver.read_regions(spark, ws.table("regions"))
+    sales = silver.stream_batches(spark, ws.table("sales"), SALES_DDL)
+    expenses = silver.stream_batches(spark, ws.table("expenses"), EXPENSES_DDL)
     out = ws.table(label)
     run_available_now(gold.profit(sales, expenses, regions, out, ws.checkpoint(label), size, delay,
                                   shared_watermark=shared))

@@ -18,9 +18,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def read_topic(spark: SparkSession, root: str, topic: str) -> DataFrame:
-    """Batch scan of the records of ``topic`` ('sales', 'expenses', ...)."""
-    return read_table(spark, root, TOPIC_TABLES[topic])
+def read_topic(spark: SparkSession, root: str, topic: str, spread: bool = True) -> DataFrame:
+    """Batch scan of the records of ``topic`` ('sales', 'expenses', ...).
+
+    Parsing JSON payloads is the CPU-heavy step.  When the table comes in fewer
+    splits than the cluster has cores (a few large files), ``spread`` deals the
+    records round-robin over all cores first; a table with many splits is read
+    as it is, with no extra shuffle.
+    """
+    df = read_table(spark, root, TOPIC_TABLES[topic])
+    return spread_for_cpu(df) if spread else df
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it has fewer partitions than cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def stream_path(path: str) -> str:
@@ -36,16 +51,20 @@ def stream_path(path: str) -> str:
 
 
 def stream_topic(spark: SparkSession, root: str, topic: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, spread: bool = True) -> DataFrame:
     """Stream the records of ``topic`` from the earliest one.
 
     The topic table stands in for a broker topic: it has the same envelope as a
-    Kafka source (key, value, topic, partition, offset, timestamp).
+    Kafka source (key, value, topic, partition, offset, timestamp).  A file
+    arrives as one split, so ``spread`` deals each micro-batch's records over
+    all cores before the CPU-heavy parse (with a broker source, its partitions
+    give that parallelism and ``spread`` can be turned off).
     """
     reader = spark.readStream.schema(MESSAGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_path(table_path(root, TOPIC_TABLES[topic])))
+    stream = reader.parquet(stream_path(table_path(root, TOPIC_TABLES[topic])))
+    return stream.repartition(spark.sparkContext.defaultParallelism) if spread else stream
 
 
 def kafka_topic_stream(spark: SparkSession, servers: str, topic: str,
