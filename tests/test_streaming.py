@@ -140,3 +140,38 @@ def test_ledger_union_keeps_one_sided_regions(spark):
     rows = metrics.windowed_profit(metrics.ledger_union(sales, expenses), regions, "1 hour", True).collect()
     assert sorted((r["city"], r["total_sales"], r["total_expenses"], r["profit_margin"]) for r in rows) == [
         ("A", 10, 0, 100.0), ("B", 0, 4, 0.0)]
+
+
+def test_daily_backfill_equals_streamed_dimension(spark):
+    from tillflow.operators import scd2
+    from tillflow.operators.parse import flatten_cdc
+    work = scratch_path(spark, "test-backfill")
+    store = DimensionStore(spark, f"{work}/dim")
+    inbox, ck = f"{work}/in", f"{work}/ck"
+
+    def change(i, emp, op, day, minute, name):
+        after = None if op == "D" else {"employee_name": name, "role": "r", "department": "d", "region_id": 1,
+                                        "joining_date": "2026-01-01", "salary": 1}
+        t = (DAY + dt.timedelta(days=day, minutes=minute)).strftime("%Y-%m-%d %H:%M:%S")
+        payload = {"employee_id": emp, "before": None, "after": after, "operation": op, "event_time": t,
+                   "ingestion_time": t}
+        arrival = DAY + dt.timedelta(days=day + (1 if minute < 0 else 0), hours=12)
+        return (str(emp).encode(), json.dumps(payload).encode(), "retail.employees", 0, i, arrival, 0)
+
+    # Made-up change events over four arrival days: same-day bursts, a late change that
+    # arrives a day after a newer one, an insert on a live key and a delete then re-insert.
+    days = [
+        [change(0, 1, "I", 0, 0, "a"), change(1, 1, "U", 0, 5, "a2"), change(2, 2, "I", 0, 1, "b")],
+        [change(3, 1, "U", 1, 0, "a3"), change(4, 2, "D", 1, 2, None), change(5, 3, "U", 1, 3, "c")],
+        [change(6, 1, "U", 1, -30, "late"), change(7, 2, "I", 2, 0, "b2"), change(8, 3, "I", 2, 1, "c2")],
+        [change(9, 1, "D", 3, 0, None), change(10, 4, "D", 3, 0, None)],
+    ]
+    for k, recs in enumerate(days):
+        spark.createDataFrame(recs, MESSAGE).write.mode("overwrite").parquet(f"{inbox}/run_date=2026-01-{5 + k:02d}")
+        run_available_now(scd2_upkeep(spark, runs.inbox_stream(spark, inbox), store, ck))
+    cols = ["employee_id", "employee_name", "start_date", "end_date", "is_current", "is_deleted"]
+    streamed = sorted(tuple(r) for r in store.versions().select(*cols).collect())
+    rows = spark.read.parquet(inbox)
+    flat = flatten_cdc(rows, keep_envelope=True).join(rows.select("offset", "run_date"), "offset")
+    rebuilt = sorted(tuple(r) for r in scd2.daily_run_versions(flat).select(*cols).collect())
+    assert streamed == rebuilt

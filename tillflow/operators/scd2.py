@@ -117,6 +117,19 @@ def batch_versions(flat: DataFrame) -> DataFrame:
     return apply_changes(latest, [op_rank])
 
 
+def daily_run_versions(flat: DataFrame, run_col: str = "run_date") -> DataFrame:
+    """Versions a micro-batch stream builds when each ``run_col`` value is one batch.
+
+    A batch applies only each employee's latest change (event time, then
+    payload ingestion time), in batch order, with the usual rules; so the whole
+    history is the latest change per (employee, batch) applied in batch order.
+    Computed in one job, it rebuilds the streaming dimension, for example after
+    its checkpoint or storage is lost.
+    """
+    latest = latest_change_per_key(cdc_changes(flat), [KEY, run_col])
+    return apply_changes(latest, [run_col])
+
+
 def current_state(flat: DataFrame) -> DataFrame:
     """Current attributes of every employee whose latest change is not a delete."""
     latest = latest_change_per_key(cdc_changes(flat))

@@ -79,3 +79,17 @@ def batch_employee_scd2(spark: SparkSession, root: str) -> DataFrame:
         "region_id", "joining_date", "salary", F.col("start_date").alias("from_date"),
         F.col("end_date").alias("to_date"), "is_current", "is_deleted",
         F.current_timestamp().alias("ingestion_time"))
+
+
+def employee_scd2_daily_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """The type-2 dimension the daily change stream builds, rebuilt in one batch job.
+
+    Each UTC day of broker time is one micro-batch of the stream; applying each
+    employee's latest change per day in day order gives the same versions, so a
+    lost stream state can be rebuilt without replaying every day.
+    """
+    flat = change_log(spark, root).withColumn("run_date", F.to_date("timestamp"))
+    versions = scd2.daily_run_versions(flat).select(
+        "*", F.col("_change.run_date").alias("_k1"))
+    keyed = with_surrogate_key(versions, "employee_sk", ["employee_id", "_k1"])
+    return keyed.withColumn("processed_time", F.current_timestamp()).select(*DIMENSION_COLUMNS)
