@@ -94,16 +94,41 @@ def apply_changes(changes: DataFrame, order_by: Sequence[str | Column],
         "_prior", "_was", "_change", "_closed_by")
 
 
-def history_versions(flat: DataFrame) -> DataFrame:
+def history_versions(flat: DataFrame, bucket: str = "hour") -> DataFrame:
     """Every version from the whole change log, one change at a time.
 
     The log is first reduced to one row per distinct payload (a re-sent payload
     parses to the same row, so whole-row ``distinct`` does it); changes apply in
     order of event time, then payload ingestion time (payload text breaks ties).
+
+    In that order change dates never decrease, so each I or U opens a version
+    that ends on the date of the key's next change (flagged deleted when that
+    change is a D), and stays open when there is none; a D opens nothing.
+    Finding the next change is split so that no key's whole history lands in
+    one task: a window over (employee, event-time ``bucket``) finds the next
+    change inside each bucket, and a per-(employee, bucket) summary, at most
+    one row per bucket, supplies the first change of the next non-empty bucket.
     """
     envelope = [c for c in ("topic", "partition", "offset", "timestamp") if c in flat.columns]
     changes = cdc_changes(flat).drop(*envelope).distinct()
-    return apply_changes(changes, ["event_time", "ingestion_time", "payload"])
+    order = ["event_time", "ingestion_time", "payload"]
+    rows = changes.select(
+        F.col(KEY), F.col("operation").alias("_op"), F.to_date("event_time").alias("_date"),
+        F.coalesce(F.date_trunc(bucket, "event_time"), F.lit("0001-01-01").cast("timestamp")).alias("_b"),
+        *[F.col(f"after_{f}").alias(f) for f in IMAGE_FIELDS],
+        F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)]).alias("_order"),
+        F.struct(*[F.col(c) for c in changes.columns]).alias("_change"))
+    step = F.struct(F.col("_op").alias("op"), F.col("_date").alias("date"))
+    in_bucket = Window.partitionBy(KEY, "_b").orderBy("_order")
+    rows = rows.withColumn("_next", F.lead(step).over(in_bucket))
+    firsts = (rows.groupBy(KEY, "_b").agg(F.min_by(step, F.col("_order")).alias("_first"))
+              .withColumn("_next_bucket", F.lead("_first").over(Window.partitionBy(KEY).orderBy("_b")))
+              .select(KEY, "_b", "_next_bucket"))
+    rows = rows.join(firsts, [KEY, "_b"]).withColumn("_next", F.coalesce("_next", "_next_bucket"))
+    return rows.filter(F.col("_op") != "D").select(
+        KEY, *IMAGE_FIELDS, F.col("_date").alias("start_date"), F.col("_next.date").alias("end_date"),
+        F.col("_next").isNull().alias("is_current"),
+        F.coalesce(F.col("_next.op") == "D", F.lit(False)).alias("is_deleted"), "_change")
 
 
 def batch_versions(flat: DataFrame) -> DataFrame:
