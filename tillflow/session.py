@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -58,3 +60,29 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/tillflow/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stream_partitions(spark: SparkSession) -> int:
+    """Shuffle partitions for streaming jobs: two per core of the cluster.
+
+    A stateful stream keeps the partition count of its first run for good, and
+    micro-batches run without adaptive coalescing, so the count is sized from
+    the cluster rather than left at a batch-oriented default.
+    """
+    return max(2, 2 * spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def session_conf(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
+    """Set SQL settings for the duration of a block, then restore the previous values."""
+    previous = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillflow.session import session_conf, stream_partitions
+
 
 def file_sink(df: DataFrame, path: str, checkpoint: str, partition_by: Sequence[str] = (),
               fmt: str = "parquet", output_mode: str = "append") -> DataStreamWriter:
@@ -25,13 +27,23 @@ def batch_sink(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint:
             .outputMode("append"))
 
 
-def run_available_now(writer: DataStreamWriter, timeout_s: float | None = None) -> StreamingQuery:
+def _partitions(partitions: int | None) -> dict[str, str]:
+    spark = SparkSession.getActiveSession()
+    n = partitions or (stream_partitions(spark) if spark is not None else None)
+    return {"spark.sql.shuffle.partitions": str(n)} if n else {}
+
+
+def run_available_now(writer: DataStreamWriter, timeout_s: float | None = None,
+                      partitions: int | None = None) -> StreamingQuery:
     """Process everything available now, then stop; the checkpoint resumes the next run.
 
-    Raises when the query fails, or when it has not finished within ``timeout_s``.
+    While it runs, shuffles use ``partitions`` (default: two per core), which a
+    new stateful query keeps in its checkpoint.  Raises when the query fails,
+    or when it has not finished within ``timeout_s``.
     """
-    query = writer.trigger(availableNow=True).start()
-    finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
+    with session_conf(SparkSession.getActiveSession(), _partitions(partitions)):
+        query = writer.trigger(availableNow=True).start()
+        finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
     if timeout_s and not finished:
         query.stop()
         raise TimeoutError(f"stream {query.id} did not finish within {timeout_s} s")
@@ -40,12 +52,19 @@ def run_available_now(writer: DataStreamWriter, timeout_s: float | None = None)
     return query
 
 
-def run_all_available_now(writers: dict[str, DataStreamWriter],
-                          timeout_s: float | None = None) -> dict[str, StreamingQuery]:
+def run_all_available_now(writers: dict[str, DataStreamWriter], timeout_s: float | None = None,
+                          partitions: int | None = None) -> dict[str, StreamingQuery]:
     """Start every stream, wait for all of them, then raise if any failed.
 
     One failing stream does not stop the others; the error names every failure.
     """
+    if not writers:
+        return {}
+    with session_conf(SparkSession.getActiveSession(), _partitions(partitions)):
+        return _run_all(writers, timeout_s)
+
+
+def _run_all(writers: dict[str, DataStreamWriter], timeout_s: float | None) -> dict[str, StreamingQuery]:
     queries = {name: w.trigger(availableNow=True).start() for name, w in writers.items()}
     failures = []
     for name, q in queries.items():
