@@ -135,13 +135,15 @@ def _in_dates(df: DataFrame, start: dt.date, end: dt.date, end_inclusive: bool)
 
 def period_summary(sales: DataFrame, expenses: DataFrame, regions: DataFrame,
                    start: dt.date, end: dt.date, end_inclusive: bool = True,
-                   round_avg: bool = True, exact: bool = False,
+                   round_avg: bool = True, exact: bool = True,
                    keep_one_sided: bool = False) -> DataFrame:
     """Per city over [start, end]: sales measures, expense sum and mean, profit and margin.
 
     Each fact is aggregated per region before the two are joined, so the join
     sees one row per region.  By default only regions with both sales and
     expenses appear; ``keep_one_sided`` keeps the others, with zero sums.
+    Distinct products are counted exactly unless ``exact`` is off (then with
+    HyperLogLog++).
     """
     s = (_in_dates(sales, start, end, end_inclusive).groupBy("region_id")
          .agg(F.count(F.lit(1)).alias("total_sales_orders"),
