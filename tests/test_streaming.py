@@ -11,7 +11,7 @@ from tillflow.operators import metrics
 from tillflow.plans import reports, streams
 from tillflow.schemas import MESSAGE
 from tillflow.session import scratch_path
-from tillflow.streaming import bronze, gold, runs, silver
+from tillflow.streaming import bronze, gold, runs
 from tillflow.streaming.runner import file_sink, run_available_now
 from tillflow.streaming.scd2_stream import DimensionStore, scd2_upkeep
 from tillflow.sources.topics import read_topic
@@ -175,3 +175,34 @@ def test_daily_backfill_equals_streamed_dimension(spark):
     flat = flatten_cdc(rows, keep_envelope=True).join(rows.select("offset", "run_date"), "offset")
     rebuilt = sorted(tuple(r) for r in scd2.daily_run_versions(flat).select(*cols).collect())
     assert streamed == rebuilt
+
+
+def _bag(df):
+    from collections import Counter
+    return Counter(tuple(r) for r in df.collect())
+
+
+def test_expense_and_change_log_streams_equal_their_batch_forms(spark, small):
+    from tillflow.plans import cdc
+    from tillflow.plans.common import silver_expenses
+    streamed = streams.silver_expenses_build(spark, small).drop("processed_time")
+    batch = silver_expenses(spark, small).filter("reject_reason IS NULL").drop("reject_reason", "processed_time")
+    assert _bag(streamed) == _bag(batch)
+    quarantined = streams.silver_expenses_quarantine(spark, small).drop("processed_time")
+    batch_bad = silver_expenses(spark, small).filter("reject_reason IS NOT NULL").drop("processed_time")
+    assert _bag(quarantined) == _bag(batch_bad)
+    flat_stream = streams.employee_cdc_flatten(spark, small).drop("processed_time")
+    flat_batch = cdc.employee_cdc_flatten(spark, small).drop("processed_time")
+    assert _bag(flat_stream) == _bag(flat_batch)
+
+
+def test_daily_stream_publishes_closed_days_of_the_batch_report(spark, small):
+    stream_rows = streams.daily_regional_sales(spark, small)
+    batch_rows = reports.daily_regional_sales_batch(spark, small)
+    cols = ["window_start", "city", "total_revenue", "total_units_sold", "total_orders", "max_order_val",
+            "min_order_val", "week_of_month", "day", "is_weekend"]
+    got = {tuple(r) for r in stream_rows.select(*cols).collect()}
+    want = {tuple(r) for r in batch_rows.select(*cols).collect()}
+    assert got and got <= want
+    last = max(r["window_start"] for r in batch_rows.select("window_start").collect())
+    assert all(r[0] < last for r in got)

@@ -62,14 +62,23 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/tillflow/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def stream_partitions(spark: SparkSession) -> int:
+def cluster_cores(spark: SparkSession) -> int | None:
+    """Cores available to the session's jobs, or None when the session cannot tell."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return None
+
+
+def stream_partitions(spark: SparkSession) -> int | None:
     """Shuffle partitions for streaming jobs: two per core of the cluster.
 
     A stateful stream keeps the partition count of its first run for good, and
     micro-batches run without adaptive coalescing, so the count is sized from
     the cluster rather than left at a batch-oriented default.
     """
-    return max(2, 2 * spark.sparkContext.defaultParallelism)
+    cores = cluster_cores(spark)
+    return max(2, 2 * cores) if cores else None
 
 
 @contextmanager

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.schemas import MESSAGE, RECORD_KEY, TOPIC_TABLES
+from tillflow.schemas import MESSAGE, TOPIC_TABLES
+from tillflow.session import cluster_cores
 
 
 def table_path(root: str, name: str) -> str:
@@ -32,8 +33,8 @@ def read_topic(spark: SparkSession, root: str, topic: str, spread: bool = True)
 
 def spread_for_cpu(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the cluster's cores when it has fewer partitions than cores."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    cores = cluster_cores(df.sparkSession)
+    if cores and df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 
@@ -64,7 +65,8 @@ def stream_topic(spark: SparkSession, root: str, topic: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(stream_path(table_path(root, TOPIC_TABLES[topic])))
-    return stream.repartition(spark.sparkContext.defaultParallelism) if spread else stream
+    cores = cluster_cores(spark) if spread else None
+    return stream.repartition(cores) if cores else stream
 
 
 def kafka_topic_stream(spark: SparkSession, servers: str, topic: str,
