@@ -74,3 +74,42 @@ def test_last_week_replaces_only_its_partition(spark, small):
     # A week with no data empties its partition and keeps the others.
     jobs.publish_last_week(spark, small, table, dt.date(2030, 1, 9))
     assert weeks() == first
+
+
+def test_compact_keeps_rows_and_writes_fewer_sorted_files(spark):
+    import glob
+    import os
+
+    import pyarrow.parquet as pq
+
+    from tillflow.sources.sinks import compact
+    work = scratch_path(spark, "test-compact")
+    rows = [(i, dt.date(2026, 1, 1 + i % 3), (i * 7) % 5) for i in range(600)]
+    df = spark.createDataFrame(rows, "sales_id bigint, event_date date, region_id int")
+    df.repartition(12).write.partitionBy("event_date").parquet(f"{work}/in")
+    before = {d: len(glob.glob(f"{work}/in/{d}/*.parquet")) for d in os.listdir(f"{work}/in") if d.startswith("event_date=")}
+    compact(spark.read.parquet(f"{work}/in"), f"{work}/out", "event_date", "region_id")
+    out = spark.read.parquet(f"{work}/out")
+    assert sorted(map(tuple, out.select("sales_id", "event_date", "region_id").collect())) == sorted(rows)
+    for d, n in before.items():
+        files = glob.glob(f"{work}/out/{d}/*.parquet")
+        assert 0 < len(files) < n
+        for f in files:
+            regions = pq.read_table(f, columns=["region_id"]).column(0).to_pylist()
+            assert regions == sorted(regions)
+
+
+def test_add_columns_and_insert_rows(spark):
+    from pyspark.sql import types as T
+
+    from tillflow.sources.sinks import add_columns, insert_rows
+    df = spark.createDataFrame([(1, dt.date(2026, 1, 2), 3)], "id bigint, event_date date, week int")
+    out = add_columns(df, [("month", F.date_format("event_date", "MMMM"), "event_date"),
+                           ("year", F.year("event_date").cast("bigint"), "week")])
+    assert out.columns == ["id", "event_date", "month", "week", "year"]
+    assert tuple(out.collect()[0]) == (1, dt.date(2026, 1, 2), "January", 3, 2026)
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
+                           T.StructField("amount", T.LongType())])
+    shaped = insert_rows(spark.createDataFrame([(5, 7)], "amount int, id int"), schema)
+    assert [f.name for f in shaped.schema.fields] == ["id", "name", "amount"]
+    assert tuple(shaped.collect()[0]) == (7, None, 5)

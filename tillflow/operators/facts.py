@@ -41,9 +41,9 @@ def classified_sales(messages: DataFrame, now: Column | None = None,
     """Parse, keep one row per sales_id, add calendar columns and a reject reason.
 
     One row per sales_id also removes replayed records (copies share the id), so
-    a single shuffle does both.  ``watermark`` makes the stream forget ids
-    behind the event-time watermark only for late-row dropping; ids stay
-    remembered, so a re-sent sale is never counted twice.
+    a single shuffle does both.  With ``watermark`` (streams), rows whose event
+    time is at or behind the watermark are dropped as late, while the ids seen
+    stay in state, so a re-sent sale is never emitted twice.
     """
     sales = parse_sales(messages, keep_envelope=False)
     if watermark:
