@@ -8,13 +8,18 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: business times are UTC, and AQE re-plans joins
-# and shuffle widths from measured sizes at run time.
+# Settings the jobs are built for: business times are UTC; AQE re-plans joins
+# and shuffle widths from measured sizes at run time; stream state (the sales
+# ids seen, open windows) lives in RocksDB off the JVM heap, with changelog
+# checkpoints so a micro-batch commit uploads only what changed.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
