@@ -76,14 +76,14 @@ def cluster_cores(spark: SparkSession) -> int | None:
 
 
 def stream_partitions(spark: SparkSession) -> int | None:
-    """Shuffle partitions for streaming jobs: two per core of the cluster.
+    """Shuffle partitions for streaming jobs: one per core of the cluster.
 
     A stateful stream keeps the partition count of its first run for good, and
     micro-batches run without adaptive coalescing, so the count is sized from
     the cluster rather than left at a batch-oriented default.
     """
     cores = cluster_cores(spark)
-    return max(2, 2 * cores) if cores else None
+    return max(2, cores) if cores else None
 
 
 @contextmanager

@@ -37,7 +37,7 @@ def run_available_now(writer: DataStreamWriter, timeout_s: float | None = None,
                       partitions: int | None = None) -> StreamingQuery:
     """Process everything available now, then stop; the checkpoint resumes the next run.
 
-    While it runs, shuffles use ``partitions`` (default: two per core), which a
+    While it runs, shuffles use ``partitions`` (default: one per core), which a
     new stateful query keeps in its checkpoint.  Raises when the query fails,
     or when it has not finished within ``timeout_s``.
     """

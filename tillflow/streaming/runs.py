@@ -30,12 +30,22 @@ def run_dates(messages: DataFrame) -> list[dt.date]:
 
 
 def deliver_daily(messages: DataFrame, inbox: str, run: Callable[[dt.date], None]) -> list[dt.date]:
-    """For each broker date, land its distinct records in ``inbox/run_date=<d>``, then ``run(d)``."""
-    dates = run_dates(messages)
-    day = F.to_date("timestamp")
+    """For each broker date, land its distinct records in ``inbox/run_date=<d>``, then ``run(d)``.
+
+    The distinct records are first sorted into one folder per day in a single
+    job (``<inbox>-by-day``), so each run only copies its own small folder.
+    """
+    staged = f"{inbox}-by-day"
+    records = distinct_records(messages).withColumn("run_date", F.to_date("timestamp"))
+    # Range-partitioned on (day, partition, offset): a day is written by one or
+    # a few tasks, so its folder holds few files even when the day is large.
+    (records.repartitionByRange(F.col("run_date"), F.col("partition"), F.col("offset"))
+     .write.mode("overwrite").partitionBy("run_date").parquet(staged))
+    spark = messages.sparkSession
+    dates = run_dates(spark.read.parquet(staged).select("timestamp"))
     for d in dates:
-        batch = distinct_records(messages.filter(day == F.lit(d)))
-        batch.write.mode("overwrite").parquet(f"{inbox}/run_date={d.isoformat()}")
+        day = spark.read.schema(messages.schema).parquet(f"{staged}/run_date={d.isoformat()}")
+        day.write.mode("overwrite").parquet(f"{inbox}/run_date={d.isoformat()}")
         run(d)
     return dates
 
