@@ -206,3 +206,14 @@ def test_daily_stream_publishes_closed_days_of_the_batch_report(spark, small):
     assert got and got <= want
     last = max(r["window_start"] for r in batch_rows.select("window_start").collect())
     assert all(r[0] < last for r in got)
+
+
+def test_week_to_date_from_silver_tables_prunes_dates_and_matches(spark, small, capsys):
+    ws = streams.Workspace(spark, "test-wtd-tables")
+    streams.run_silver(ws, small, sales=True, expenses=True, regions=True)
+    regions = streams.silver.read_regions(spark, ws.table("regions"))
+    from_tables = reports.week_to_date_from_tables(spark, ws.table("sales"), ws.table("expenses"), regions)
+    from_tables.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+    assert _bag(from_tables) == _bag(reports.week_to_date_regional_profit(spark, small))

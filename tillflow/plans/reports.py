@@ -89,3 +89,18 @@ def week_of_month_variants(spark: SparkSession, root: str) -> DataFrame:
                         week_of_month_prev_month(d).alias("wom_prev_month"),
                         week_of_month_month_end(d).alias("wom_month_end"))
 
+
+def week_to_date_from_tables(spark: SparkSession, sales_table: str, expenses_table: str,
+                             regions: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Week-to-date regional profit read from the clean fact tables the streams write.
+
+    Both tables are partitioned by event_date, so the week's date range is
+    applied as a partition filter: only that week's folders are read.
+    """
+    from tillflow.plans.streams import EXPENSES_DDL, SALES_DDL
+    monday = as_of - dt.timedelta(days=as_of.weekday())
+    sales = spark.read.schema(SALES_DDL).parquet(sales_table)
+    expenses = spark.read.schema(EXPENSES_DDL).parquet(expenses_table)
+    in_week = (F.col("event_date") >= F.lit(monday)) & (F.col("event_date") <= F.lit(as_of))
+    rep = metrics.period_summary(sales.filter(in_week), expenses.filter(in_week), regions, monday, as_of)
+    return rep.select(F.lit(as_of).alias("as_of_date"), *rep.columns)

@@ -65,10 +65,11 @@ def sales_build(messages: DataFrame, clean_path: str, quarantine_path: str, chec
 
 def expenses_build(messages: DataFrame, clean_path: str, quarantine_path: str, checkpoint: str,
                    replay_horizon: str = REPLAY_HORIZON):
-    """Stream writer for clean expenses and their quarantine (title-cased type)."""
+    """Stream writer for clean expenses (partitioned by event_date) and their quarantine."""
     classified = facts.classified_expenses(distinct_records_stream(messages, replay_horizon),
                                            distinct=False)
-    return batch_sink(classified, _write_split(clean_path, quarantine_path), checkpoint)
+    return batch_sink(classified, _write_split(clean_path, quarantine_path, ("event_date",), ("expense_id",)),
+                      checkpoint)
 
 
 def latest_snapshot(spark: SparkSession, table: str, schema_ddl: str,
