@@ -57,8 +57,18 @@ def test_ledger_merge_rewrites_ledger_and_records_feed(spark, odd):
     assert total(after) - total(before) == signed
     assert after.select("sale_id", "sale_date").distinct().count() == after.count()
     rows = after.count()
+    expected = spark.read.parquet(f"{odd}/sale_ledger.parquet").select("sale_id", "sale_date").union(
+        spark.read.parquet(f"{odd}/sale_updates.parquet").select("sale_id", "sale_date")).distinct()
+    assert rows <= expected.count()
     jobs.run_ledger_merge(spark, odd, target)
     assert spark.read.parquet(f"{target}/sale_ledger").count() == rows
+    # The merged ledger equals the one-shot upsert over the whole ledger.
+    from tillflow.plans import ledger as ledger_plans
+    whole = ledger_plans.ledger_upsert(spark, odd).select("sale_id", "product_id", "amount", "sale_date",
+                                                          "ingestion_time")
+    mine = spark.read.parquet(f"{target}/sale_ledger").select(*whole.columns)
+    from collections import Counter
+    assert Counter(map(tuple, mine.collect())) == Counter(map(tuple, whole.collect()))
 
 
 def test_last_week_replaces_only_its_partition(spark, small):

@@ -23,6 +23,7 @@ from tillflow.functions.text import title_case
 from tillflow.operators.keys import with_surrogate_key
 from tillflow.plans import cdc, reports
 from tillflow.plans.common import DEFAULT_AS_OF, prepare
+from tillflow.session import session_conf
 from tillflow.sources.control import advance_marks, mark_literal, newer_than_mark
 from tillflow.sources.sinks import batch_append, batch_overwrite, replace_partition
 from tillflow.sources.topics import read_table, read_topic
@@ -105,28 +106,35 @@ def run_employee_batch_scd2(spark: SparkSession, root: str, target: str) -> None
 def run_ledger_merge(spark: SparkSession, root: str, target: str) -> None:
     """Merge new sale rows into the ledger, record the merge's change feed, advance the mark.
 
-    The ledger lives at ``<target>/sale_ledger`` (first taken from ``root``);
-    each merge writes a new version folder and the feed is appended with the
-    version as ``_commit_version``.
+    The ledger lives at ``<target>/sale_ledger``, partitioned by sale_date (first
+    copied from ``root``).  Only the dates the new rows touch are read and
+    rewritten (partition filter, then a dynamic partition overwrite), so a merge
+    costs the size of the increment's dates, not of the whole ledger.  The feed
+    is appended with a commit version that grows with commit time.
     """
     prepare(spark)
     ctl = control_table(spark, root, target)
+    ledger_path = f"{target}/sale_ledger"
     try:
-        current = spark.read.parquet(f"{target}/sale_ledger")
-        current.schema
+        spark.read.parquet(ledger_path).schema
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc):
             raise
-        current = read_table(spark, root, "sale_ledger")
+        batch_overwrite(read_table(spark, root, "sale_ledger"), ledger_path, ("sale_date",))
     updates = newer_than_mark(read_table(spark, root, "sale_updates"), "ingestion_time",
                               mark_literal(ctl, "sale_ledger"))
     source = ledger.latest_updates(updates).checkpoint(eager=True)
+    # The increment's dates: bounded by the calendar, so they travel as a literal list.
+    dates = [r["sale_date"] for r in source.select("sale_date").distinct().collect()]
+    current = (spark.read.parquet(ledger_path).filter(F.col("sale_date").isin(dates))
+               .select(*ledger.LEDGER_COLUMNS))
     merged = ledger.upsert(current, source).checkpoint(eager=True)
     feed = ledger.merge_changes(current, source)
     version = int(dt.datetime.now().timestamp() * 1000)
     batch_append(feed.withColumn("_commit_version", F.lit(version).cast("bigint"))
                  .withColumn("_commit_timestamp", F.current_timestamp()), f"{target}/ledger_feed")
-    batch_overwrite(merged, f"{target}/sale_ledger")
+    with session_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        merged.write.mode("overwrite").partitionBy("sale_date").parquet(ledger_path)
     mark = source.agg(F.max("ingestion_time").alias("last_ingestion_time")).select(
         F.lit("sale_ledger").alias("topic_name"), "last_ingestion_time")
     save_control(advance_marks(ctl, mark), target)
