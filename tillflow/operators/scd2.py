@@ -173,3 +173,23 @@ def initial_versions(flat: DataFrame) -> DataFrame:
         F.col("after_region_id").alias("region_id"), F.col("after_joining_date").alias("joining_date"),
         F.to_date("event_time").alias("from_date"), F.lit(None).cast("date").alias("to_date"),
         F.lit(True).alias("is_current"))
+
+
+def attribute_to_versions(facts: DataFrame, versions: DataFrame, date_col: str = "event_date",
+                          attributes: Sequence[str] = ("role", "department")) -> DataFrame:
+    """Each fact row with the attributes of the employee version valid on its date.
+
+    A version is valid on dates ``start_date <= date < end_date`` (no end: still
+    open); versions of one employee never overlap, so a fact matches at most one.
+    Facts with no valid version (before the employee's first version, after a
+    delete, or without an employee) keep null attributes.  The join is an
+    equi-join on employee_id with the date range as a filter; a hot employee's
+    partition is split by adaptive skew-join handling.
+    """
+    v = versions.select(F.col(KEY).alias("_emp"), "start_date", "end_date",
+                        *[F.col(a).alias(f"_v_{a}") for a in attributes])
+    d = F.col(date_col)
+    cond = ((F.col(KEY) == F.col("_emp")) & (F.col("start_date") <= d)
+            & (F.col("end_date").isNull() | (d < F.col("end_date"))))
+    joined = facts.join(v, cond, "left")
+    return joined.select(*facts.columns, *[F.col(f"_v_{a}").alias(a) for a in attributes])

@@ -104,3 +104,19 @@ def week_to_date_from_tables(spark: SparkSession, sales_table: str, expenses_tab
     in_week = (F.col("event_date") >= F.lit(monday)) & (F.col("event_date") <= F.lit(as_of))
     rep = metrics.period_summary(sales.filter(in_week), expenses.filter(in_week), regions, monday, as_of)
     return rep.select(F.lit(as_of).alias("as_of_date"), *rep.columns)
+
+
+def sales_by_role_and_department(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and orders per employee role and department as they were on each sale's date.
+
+    Clean sales are matched to the employee's type-2 version valid on the sale's
+    event date (rebuilt from the whole change log); sales with no valid version
+    are reported under null role and department.
+    """
+    from tillflow.operators.scd2 import attribute_to_versions, history_versions
+    from tillflow.plans.cdc import change_log
+    versions = history_versions(change_log(spark, root))
+    sales = clean_sales(spark, root).select("sales_id", "employee_id", "amount", "event_date")
+    attributed = attribute_to_versions(sales, versions)
+    return attributed.groupBy("role", "department").agg(
+        F.count(F.lit(1)).alias("total_orders"), F.sum("amount").alias("total_revenue"))
