@@ -120,3 +120,35 @@ def sales_by_role_and_department(spark: SparkSession, root: str) -> DataFrame:
     attributed = attribute_to_versions(sales, versions)
     return attributed.groupBy("role", "department").agg(
         F.count(F.lit(1)).alias("total_orders"), F.sum("amount").alias("total_revenue"))
+
+
+def regional_profit_week_over_week(spark: SparkSession, root: str,
+                                   as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Per city: the last full week's revenue, expenses and profit next to the week before.
+
+    Both weeks are aggregated in one pass keyed by (region, week) and then put
+    side by side; a city with activity in either week appears, missing sums
+    are 0, and the changes are last week minus the week before.
+    """
+    from tillflow.functions.calendar import week_start
+    monday = as_of - dt.timedelta(days=as_of.weekday())
+    last, before = monday - dt.timedelta(days=7), monday - dt.timedelta(days=14)
+    ledger = metrics.ledger_union(clean_sales(spark, root), clean_expenses(spark, root))
+    d = F.to_date("event_time")
+    weekly = (ledger.filter((d >= F.lit(before)) & (d < F.lit(monday)))
+              .groupBy("region_id", week_start(d).alias("week"))
+              .agg(F.sum("sales").alias("revenue"), F.sum("expenses").alias("expenses")))
+    zero = F.lit(0).cast("bigint")
+    side = (weekly.groupBy("region_id").agg(
+        *[F.coalesce(F.sum(F.when(F.col("week") == F.lit(w), F.col(c))), zero).alias(f"{p}_{c}")
+          for p, w in (("this", last), ("prev", before)) for c in ("revenue", "expenses")]))
+    out = metrics.with_city(side, regions(spark, root))
+    this_profit = F.col("this_revenue") - F.col("this_expenses")
+    prev_profit = F.col("prev_revenue") - F.col("prev_expenses")
+    return out.select(
+        F.lit(last).alias("week_start"), "city",
+        F.col("this_revenue").alias("total_revenue"), F.col("prev_revenue").alias("prev_total_revenue"),
+        (F.col("this_revenue") - F.col("prev_revenue")).alias("revenue_change"),
+        F.col("this_expenses").alias("total_expenses"), F.col("prev_expenses").alias("prev_total_expenses"),
+        this_profit.alias("profit"), prev_profit.alias("prev_profit"),
+        (this_profit - prev_profit).alias("profit_change"))
