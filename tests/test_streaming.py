@@ -217,3 +217,16 @@ def test_week_to_date_from_silver_tables_prunes_dates_and_matches(spark, small,
     plan = capsys.readouterr().out
     assert "PartitionFilters: [isnotnull(event_date" in plan
     assert _bag(from_tables) == _bag(reports.week_to_date_regional_profit(spark, small))
+
+
+def test_hourly_expense_stream_equals_batch_on_published_windows(spark, small):
+    stream_rows = streams.hourly_regional_expenses(spark, small)
+    batch_rows = reports.hourly_regional_expenses_batch(spark, small)
+    cols = ["window_start", "window_end", "hour", "city", "total_spent", "avg_spent_per_event"]
+    got = {tuple(r) for r in stream_rows.select(*cols).collect()}
+    want = {tuple(r) for r in batch_rows.select(*cols).collect()}
+    assert got and got <= want
+    both = stream_rows.join(batch_rows.select("window_start", "city", F.col("uniq_employees").alias("exact")),
+                            ["window_start", "city"])
+    for r in both.select("uniq_employees", "exact").collect():
+        assert abs(r["uniq_employees"] - r["exact"]) <= max(1, 0.15 * r["exact"])
