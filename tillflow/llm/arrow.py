@@ -7,6 +7,7 @@ import tempfile
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,3 +56,27 @@ def with_computed(df: DataFrame, fields: str, compute: Callable[[pa.Array], Sequ
 def small_enough(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcasting if it has at most ``most`` rows; else as it is, so Spark shuffles it."""
     return F.broadcast(df) if df.count() <= most else df
+
+
+def groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.RecordBatch]:
+    """Split a partition sorted by its first ``keys`` columns, whole numbers, into one batch per key."""
+    rest: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = np.stack([batch.column(i).to_numpy(zero_copy_only=False) for i in range(keys)])
+        cuts = (np.flatnonzero((values[:, 1:] != values[:, :-1]).any(axis=0)) + 1).tolist()
+        if rest and last != values[:, 0].tolist():
+            yield pa.concat_batches(rest)
+            rest = []
+        for start, end in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
+            piece = batch.slice(start, end - start)
+            if end < batch.num_rows:
+                yield pa.concat_batches([*rest, piece]) if rest else piece
+                rest = []
+            else:
+                rest.append(piece)
+        last = values[:, -1].tolist()
+    if rest:
+        yield pa.concat_batches(rest)
