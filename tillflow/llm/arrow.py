@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillflow.llm.tokens import by_size
+from tillflow.session import checkpoint_root
 
 BROADCAST_ROWS = 1_000_000
 _package = Path(__file__).resolve().parents[1]
@@ -53,6 +54,12 @@ def with_computed(df: DataFrame, fields: str, compute: Callable[[pa.Array], Sequ
     return map_batches(source, run, schema)
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, so that lost executors cost no earlier step."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def small_enough(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcasting if it has at most ``most`` rows; else as it is, so Spark shuffles it."""
     return F.broadcast(df) if df.count() <= most else df

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.llm.arrow import saved
+
 
 def components(edges: DataFrame) -> DataFrame:
     """node and component, the smallest node that it reaches, for every node of the edges ``a``, ``b``.
@@ -13,7 +15,7 @@ def components(edges: DataFrame) -> DataFrame:
     neighbours and then the smaller ones, until all nodes hang on their component's smallest.
     Rounds grow with the logarithm of the longest path; no node's neighbours are gathered.
     """
-    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b").distinct().checkpoint()
+    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b").distinct().transform(saved)
     before = None
     while True:
         state = edges.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -25,4 +27,4 @@ def components(edges: DataFrame) -> DataFrame:
         edges = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = edges.groupBy("a").agg(F.min("b").alias("least"))
         edges = (edges.join(least, "a").select("a", "least", "b").select(F.inline(F.array(
-            F.struct(F.col("a"), F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b"))))).filter("a > b").distinct().checkpoint())
+            F.struct(F.col("a"), F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b"))))).filter("a > b").distinct().transform(saved))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.arrow import groups, map_batches
+from tillflow.llm.arrow import groups, map_batches, saved
 from tillflow.llm.packing import binaries, runs_of_equal
 from tillflow.llm.tokens import BLOCK_BYTES, by_size, mix, spans_hash, text_buffers
 
@@ -209,9 +209,9 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     source = docs.select(F.col(key).cast("long").alias("node"), F.col(text).alias("text")).filter("node is not null and text is not null")
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lines = map_batches(source, _occurrences, "node long, number int, line long").checkpoint()
+    lines = map_batches(source, _occurrences, "node long, number int, line long").transform(saved)
     place = F.struct("node", "number")
-    firsts = lines.groupBy("line").agg(F.min(place).alias("first")).checkpoint()
+    firsts = lines.groupBy("line").agg(F.min(place).alias("first")).transform(saved)
     posted = map_batches(source, _post(buckets), "bucket int, lines binary, keys binary")
     met = map_batches(posted.repartition(buckets, "bucket"), _meet, "line long, keys binary").groupBy("line").agg(F.collect_list("keys").alias("keys"))
     asked = met.join(firsts, "line").groupBy(F.col("first.node").alias("node")).agg(F.collect_list(F.struct("line", "keys")).alias("asked"))

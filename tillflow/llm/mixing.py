@@ -14,6 +14,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.llm.arrow import saved
+
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
@@ -109,7 +111,7 @@ def mix(docs: DataFrame, weights: Sequence[int] = WEIGHTS, key: str = "doc_id",
     sized = docs.select(F.col(key).alias("key"), pattern.alias("pattern"),
                         F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
                         F.xxhash64(F.col(key), F.lit(seed)).alias("draw"))
-    sized = sized.withColumn("bin", F.pmod("draw", F.lit(BINS)).cast("int")).checkpoint()
+    sized = sized.withColumn("bin", F.pmod("draw", F.lit(BINS)).cast("int")).transform(saved)
     rows = sized.groupBy("pattern").agg(F.sum("size").alias("size")).limit(MOST_PATTERNS + 1).collect()
     if len(rows) > MOST_PATTERNS:
         raise ValueError(f"more than {MOST_PATTERNS} combinations of sources")

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.arrow import groups, map_batches, small_enough, with_computed
+from tillflow.llm.arrow import groups, map_batches, saved, small_enough, with_computed
 from tillflow.llm.components import components
 from tillflow.llm.tokens import mix, shingles, words
 
@@ -125,10 +125,10 @@ def link_sets(sets: DataFrame, docs: DataFrame, key: str, text: str, similarity:
     """
     postings = sets.select("node", F.posexplode(F.slice("signature", 1, POSTED)).alias("coordinate", "value"))
     shared = postings.groupBy("coordinate", "value").agg(F.count("node").alias("rows"), F.min("node").alias("pivot")).filter("rows > 1")
-    members = postings.join(shared, ["coordinate", "value"]).checkpoint()
+    members = postings.join(shared, ["coordinate", "value"]).transform(saved)
 
     def full_sets(nodes: DataFrame) -> DataFrame:
-        wanted = small_enough(nodes.distinct().checkpoint())
+        wanted = small_enough(nodes.distinct().transform(saved))
         chosen = docs.select(F.col(key).cast("long").alias("node"), F.col(text).alias("text"))
         return with_computed(chosen.join(wanted, "node", "left_semi"), "shingles binary", _packed, keep=["node"])
 
@@ -136,8 +136,8 @@ def link_sets(sets: DataFrame, docs: DataFrame, key: str, text: str, similarity:
     stars = members.filter("node != pivot").groupBy("node", "pivot").count().groupBy("node").agg(F.max_by("pivot", F.struct("count", -F.col("pivot"))).alias("pivot"))
     other = sets.select(F.col("node").alias("pivot"), F.col("signature").alias("pivot_signature"))
     agree = F.aggregate(F.zip_with("signature", "pivot_signature", lambda a, b: (a == b).cast("int")), F.lit(0), lambda x, y: x + y)
-    stars = stars.join(sets, "node").join(other, "pivot").filter(agree >= MATCHES).select("node", "pivot").checkpoint()
-    found = full_sets(stars.select("node").union(stars.select("pivot"))).checkpoint()
+    stars = stars.join(sets, "node").join(other, "pivot").filter(agree >= MATCHES).select("node", "pivot").transform(saved)
+    found = full_sets(stars.select("node").union(stars.select("pivot"))).transform(saved)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,10 +145,10 @@ def link_sets(sets: DataFrame, docs: DataFrame, key: str, text: str, similarity:
             yield batch.select([0, 1]).filter(pa.array([bool(_alike(_unpacked(a.as_py()), [_unpacked(b.as_py())], similarity)[0]) for a, b in pairs], pa.bool_()))
 
     pairs = stars.join(found, "node").join(found.select(F.col("node").alias("pivot"), F.col("shingles").alias("pivot_shingles")), "pivot")
-    first = map_batches(pairs.select(F.col("node").alias("a"), F.col("pivot").alias("b"), "shingles", "pivot_shingles"), compare, "a long, b long").checkpoint()
+    first = map_batches(pairs.select(F.col("node").alias("a"), F.col("pivot").alias("b"), "shingles", "pivot_shingles"), compare, "a long, b long").transform(saved)
 
     # Second round: postings whose documents are in several components, in blocks.
-    known = components(first).checkpoint()
+    known = components(first).transform(saved)
     labelled = members.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_postings = labelled.groupBy("coordinate", "value").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
     blocks = F.ceil(F.col("rows") / BLOCK_ROWS).cast("int")
@@ -158,7 +158,7 @@ def link_sets(sets: DataFrame, docs: DataFrame, key: str, text: str, similarity:
              .select("coordinate", "value", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "node", "component", "block")
              .join(sets, "node").select(*_KEY, "node", "component", "block", "signature"))
     schema = dealt.schema
-    promising = map_batches(dealt.repartition(*_KEY).sortWithinPartitions(*_KEY), _promising, schema).checkpoint()
+    promising = map_batches(dealt.repartition(*_KEY).sortWithinPartitions(*_KEY), _promising, schema).transform(saved)
 
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, 4):
@@ -187,9 +187,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     share a key are expected to be copies.
     """
     signed = with_computed(docs.select(F.col(key).cast("long").alias("node"), F.col(text).alias("text")).filter("node is not null"),
-                           "n_shingles long, sum_a long, sum_b long, signature array<int>", _signatures, keep=["node"]).checkpoint()
+                           "n_shingles long, sum_a long, sum_b long, signature array<int>", _signatures, keep=["node"]).transform(saved)
     same = ["n_shingles", "sum_a", "sum_b"]
-    sets = signed.filter("n_shingles > 0").groupBy(*same).agg(F.min(F.struct("node", "signature")).alias("first")).select(*same, "first.*").checkpoint()
+    sets = signed.filter("n_shingles > 0").groupBy(*same).agg(F.min(F.struct("node", "signature")).alias("first")).select(*same, "first.*").transform(saved)
     edges = link_sets(sets.select("node", "signature"), docs, key, text, similarity)
     grouped = sets.select(*same, "node").join(components(edges), "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
     return (signed.drop("signature").join(grouped, same, "left").withColumn("component_id", F.coalesce("component_id", "node"))

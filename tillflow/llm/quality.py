@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.arrow import with_computed
+from tillflow.llm.arrow import saved, with_computed
 from tillflow.llm.language import fold
 from tillflow.llm.tokens import mix, spans_hash, text_buffers, word_spans
 
@@ -117,7 +117,7 @@ def fit(labelled: DataFrame, label: str = "label", key: str = "doc_id", sample_r
     if not count or mean in (0, 1):
         return (0.0 if not count else float(np.log(99)) * (1 if mean else -1)), []
     draw = F.pmod(F.xxhash64("key", F.lit("quality")), F.lit(1_000_000))
-    chosen = rows.filter(draw < int(1e6 * min(1.0, sample_rows / count))).checkpoint()
+    chosen = rows.filter(draw < int(1e6 * min(1.0, sample_rows / count))).transform(saved)
     forest = RandomForestClassifier(featuresCol="vector", labelCol="label", numTrees=TREES, maxDepth=DEPTH, seed=SEED)
     rules = paths(forest.fit(chosen.select("label", array_to_vector(F.array(*STATISTICS)).alias("vector"))).toDebugString)
     if not rules:
@@ -139,7 +139,7 @@ def quality_scores(spark, root: str) -> DataFrame:
     """The quality of every document, learned from four fifths of the labels."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    found = with_statistics(docs, keep=["doc_id"]).checkpoint()
+    found = with_statistics(docs, keep=["doc_id"]).transform(saved)
     model = fit(found.filter(fold("doc_id", 5) != 0).join(labels, "doc_id"))
     scored = found.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), score(*model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.arrow import map_batches
+from tillflow.llm.arrow import map_batches, saved
 
 MOST_TOOLS = 10_000
 _TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict, "null": type(None)}
@@ -72,12 +72,12 @@ def levels(calls: DataFrame) -> DataFrame:
     """
     edges = calls.select("conv_id", "call_id", F.explode(F.array_distinct("needs")).alias("need"))
     known = calls.select("conv_id", F.col("call_id").alias("need"))
-    waiting = edges.join(known, ["conv_id", "need"], "left_semi").checkpoint()
+    waiting = edges.join(known, ["conv_id", "need"], "left_semi").transform(saved)
     left = waiting.count()
     found = [calls.select("conv_id", "call_id", F.lit(0).alias("level")).limit(0)]
     while left:
         blocked = waiting.select("conv_id", F.col("call_id").alias("need")).distinct()
-        still = waiting.join(blocked, ["conv_id", "need"], "left_semi").checkpoint()
+        still = waiting.join(blocked, ["conv_id", "need"], "left_semi").transform(saved)
         after = still.count()
         if after == left:
             found.append(waiting.select("conv_id", "call_id", F.lit(-1).alias("level")).distinct())
@@ -101,7 +101,7 @@ def link(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
     named = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
     first = calls.filter(named).groupBy("conv_id", "call_id").agg(F.min(F.struct(
         F.col("turn").cast("long").alias("turn"), "arguments", "tool", F.coalesce("needs", F.array().cast("array<string>")).alias("needs"))).alias("call"))
-    first = first.select("conv_id", "call_id", "call.*").checkpoint()
+    first = first.select("conv_id", "call_id", "call.*").transform(saved)
     answers = results.filter(named).groupBy("conv_id", "call_id").agg(
         F.min(F.struct(F.col("turn").cast("long").alias("result_turn"), "content")).alias("result"))
     joined = (first.join(levels(first), ["conv_id", "call_id"], "left").withColumn("called", F.lit(True))
