@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -47,18 +48,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Stream checkpoints, scratch tables and lineage cuts all live below it, so
-    they survive the loss of any executor.
+    they survive the loss of any executor.  A local session, whose only machine
+    is this one, gets a temporary folder if it names none.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    used = context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or used
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an object-store prefix) before running tillflow jobs")
+        if not (context.master or "").startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(for example an object-store prefix) before running tillflow jobs")
+        root = tempfile.mkdtemp(prefix="tillflow-")
+    if not used:
+        context.setCheckpointDir(root)
+        root = context.getCheckpointDir() if not spark.conf.get("spark.checkpoint.dir", None) else root
     return root.rstrip("/")
 
 
