@@ -140,12 +140,14 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(nodes[first[some]]), binaries(tags, first[some], last[some])], ["node", "tags"])
 
 
-def _leading(data: np.ndarray) -> np.ndarray:
-    """The eight bytes from each position as a number that sorts as they do; zeros follow the last."""
-    x = np.concatenate([data, np.zeros(LENGTH + 8, np.uint8)]).astype(np.uint64)
-    for step in (1, 2, 4):
-        x = (x[:-step] << np.uint64(8 * step)) | x[step:]
-    return x
+def _eight_bytes(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place as a number that sorts as they do; zeros follow the last byte."""
+    out = np.zeros(len(places), np.uint64)
+    for k in range(8):
+        out <<= np.uint64(8)
+        inside = places + k < len(data)
+        out |= np.where(inside, data[np.where(inside, places + k, 0)], 0).astype(np.uint64) if not inside.all() else data[places + k]
+    return out
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +155,7 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in by_size(batches, most=CHUNK_BYTES):
         data, at = text_buffers(batch.column("text"))
         place = anchored(data, at)[3]
-        yield pa.RecordBatch.from_arrays([pa.array(_leading(data)[place[::max(1, len(place) // (8 * batch.num_rows))]].view(np.int64))], ["token"])
+        yield pa.RecordBatch.from_arrays([pa.array(_eight_bytes(data, place[::max(1, len(place) // (8 * batch.num_rows))]).view(np.int64))], ["token"])
 
 
 def _extract(splitters: np.ndarray):
@@ -167,7 +169,7 @@ def _extract(splitters: np.ndarray):
             both = np.concatenate([w.astype(np.uint64) | (np.uint64(i) << np.uint64(32)) for i, w in enumerate(wanted)])
             mine = ((hashes >> np.uint64(8)) & np.uint64(0xFFFFFFFF)) | (owner.astype(np.uint64) << np.uint64(32))
             keep = np.flatnonzero(np.isin(mine, both))
-            part = np.searchsorted(splitters, _leading(data)[place[keep]], side="right").astype(np.int32)
+            part = np.searchsorted(splitters, _eight_bytes(data, place[keep]), side="right").astype(np.int32)
             order = np.argsort(part, kind="stable")
             keep, part = keep[order], part[order]
             pieces = list(zip(*runs_of_equal(part), strict=True))
@@ -178,7 +180,7 @@ def _extract(splitters: np.ndarray):
                 sizes = ends[some] - starts[some] + LENGTH - 1
                 byte = np.repeat(starts[some] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
                 for column, value in zip(columns, (part[a], planes(nodes[owner[some]]), (starts[some] - at[owner[some]]).astype(np.int32).tobytes(),
-                                                   (ends[some] - starts[some]).astype(np.int32).tobytes(), data[byte].tobytes()), strict=True):
+                                                   (ends[some] - starts[some]).astype(np.int32).tobytes(), pa.compress(data[byte].tobytes(), "zstd", asbytes=True)), strict=True):
                     column.append(value)
             if pieces:
                 yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])],
@@ -191,11 +193,10 @@ def sorted_classes(data: np.ndarray, places: np.ndarray) -> np.ndarray:
 
     Strings are sorted by their first eight bytes; only those that tie are sorted by the next eight.
     """
-    leading = _leading(data)
     rank = np.zeros(len(places), np.int64)
     open_ = np.arange(len(places))
     for depth in range(0, LENGTH, 8):
-        key = leading[places[open_] + depth]
+        key = _eight_bytes(data, places[open_] + depth)
         if depth + 8 > LENGTH:
             key = key >> np.uint64(8 * (depth + 8 - LENGTH))
         order = np.lexsort((key, rank[open_]))
@@ -222,9 +223,10 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = parts.popitem()[1]
         nodes = np.concatenate([from_planes(r[0], np.int64) for r in rows])
         starts, counts = (np.frombuffer(b"".join(r[k] for r in rows), np.int32).astype(np.int64) for k in (1, 2))
-        data = np.frombuffer(b"".join(r[3] for r in rows), np.uint8)
-        del rows
         sizes = counts + LENGTH - 1
+        lengths = np.add.reduceat(sizes, np.cumsum([0, *(len(r[1]) // 4 for r in rows[:-1])])).tolist()
+        data = np.frombuffer(b"".join(pa.decompress(r[3], n, "zstd", asbytes=True) for r, n in zip(rows, lengths, strict=True)), np.uint8)
+        del rows
         at = np.cumsum(sizes) - sizes
         # Equal stretches are compared once, as the smallest document that holds them.
         names = _stretch_hashes(data, at, sizes)
@@ -263,10 +265,9 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _stretch_hashes(data: np.ndarray, at: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each stretch of bytes."""
     total = np.zeros(len(at), np.uint64)
-    leading = _leading(data)
     for step in range(0, int(sizes.max(initial=0)), 8):
         some = np.flatnonzero(sizes > step)
-        word = leading[at[some] + step]
+        word = _eight_bytes(data, at[some] + step)
         short = np.maximum(0, step + 8 - sizes[some]).astype(np.uint64) * np.uint64(8)
         total[some] = mix(total[some] * np.uint64(_BASE) + (word >> short) + np.uint64(1))
     return mix(total + sizes.astype(np.uint64))
