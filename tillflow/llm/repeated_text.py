@@ -23,13 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.arrow import map_batches
-from tillflow.llm.packing import binaries, from_planes, planes, runs_of_equal
+from tillflow.llm.packing import POSTED, by_node, from_planes, planes, post_to_nodes, runs_of_equal
 from tillflow.llm.tokens import by_size, mix, text_buffers
 
 LENGTH = 50
 GRAM = 20
 SPAN = LENGTH - GRAM + 1
 CHUNK_BYTES = 2 << 20
+CACHED_BYTES = 128 << 10
 SAMPLE_ROWS = 2_000
 _BASE = 0x9E3779B97F4A7C15
 
@@ -61,7 +62,20 @@ def _windows_least(x: np.ndarray) -> np.ndarray:
 
 
 def anchored(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of neighbouring strings that share an anchor: first start, end of starts, anchor's hash and place."""
+    """Runs of neighbouring strings that share an anchor: first start, end of starts, anchor's hash and place.
+
+    Works through a few texts at a time, so that the hashes stay in the processor's cache.
+    """
+    parts, i = [], 0
+    while i < len(at) - 1:
+        j = max(i + 1, int(np.searchsorted(at, at[i] + CACHED_BYTES, side="right")) - 1)
+        starts, ends, hashes, place = _anchored(data[at[i]:at[j]], at[i:j + 1] - at[i])
+        parts.append((starts + at[i], ends + at[i], hashes, place + at[i]))
+        i = j
+    return tuple(np.concatenate([p[k] for p in parts]) for k in range(4))
+
+
+def _anchored(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     if len(data) < LENGTH:
         return (*np.zeros((2, 0), np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))
     grams = _gram_hashes(data)
@@ -116,38 +130,30 @@ def _post(buckets: int):
     return run
 
 
-def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The anchors of a bucket that several documents hold, by document."""
-    parts: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
-    known: list[tuple[np.ndarray, np.ndarray]] = []
-    for batch in batches:
-        for bucket, sure, nodes, tags in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            (known if sure else parts.setdefault(bucket, [])).append((from_planes(nodes, np.int64), np.frombuffer(tags, np.uint32)))
-    for part in parts.values():
-        nodes, tags = (np.concatenate([p[k] for p in part]) for k in (0, 1))
-        order = np.argsort(tags, kind="stable")
-        nodes, tags = nodes[order], tags[order]
-        first, last = runs_of_equal(tags)
-        several = np.repeat(last - first > 1, last - first)
-        known.append((nodes[several], tags[several]))
-    if known:
-        nodes, tags = (np.concatenate([p[k] for p in known]) for k in (0, 1))
-        order = np.argsort(nodes, kind="stable")
-        nodes, tags = nodes[order], tags[order]
-        first, last = runs_of_equal(nodes)
-        for k in range(0, len(first), 10_000):
-            some = slice(k, k + 10_000)
-            yield pa.RecordBatch.from_arrays([pa.array(nodes[first[some]]), binaries(tags, first[some], last[some])], ["node", "tags"])
+def _answer(buckets: int):
+    """The anchors of a bucket that several documents hold, sent to those documents."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        known: list[tuple[np.ndarray, np.ndarray]] = []
+        for batch in batches:
+            for bucket, sure, nodes, tags in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                (known if sure else parts.setdefault(bucket, [])).append((from_planes(nodes, np.int64), np.frombuffer(tags, np.uint32)))
+        for part in parts.values():
+            nodes, tags = (np.concatenate([p[k] for p in part]) for k in (0, 1))
+            order = np.argsort(tags, kind="stable")
+            nodes, tags = nodes[order], tags[order]
+            first, last = runs_of_equal(tags)
+            several = np.repeat(last - first > 1, last - first)
+            known.append((nodes[several], tags[several]))
+        if known:
+            yield post_to_nodes(*(np.concatenate([p[k] for p in known]) for k in (0, 1)), buckets)
+    return run
 
 
 def _eight_bytes(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     """The eight bytes from each place as a number that sorts as they do; zeros follow the last byte."""
-    out = np.zeros(len(places), np.uint64)
-    for k in range(8):
-        out <<= np.uint64(8)
-        inside = places + k < len(data)
-        out |= np.where(inside, data[np.where(inside, places + k, 0)], 0).astype(np.uint64) if not inside.all() else data[places + k]
-    return out
+    padded = np.concatenate([data, np.zeros(LENGTH + 16, np.uint8)])
+    return np.ndarray(len(padded) - 7, ">u8", padded, strides=(1,))[places].astype(np.uint64)
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,7 +171,7 @@ def _extract(splitters: np.ndarray):
             data, at = text_buffers(batch.column("text"))
             starts, ends, hashes, place = anchored(data, at)
             owner = np.searchsorted(at, starts, side="right") - 1
-            wanted = [np.frombuffer(b"".join(x), np.uint32) for x in batch.column("tags").to_pylist()]
+            wanted = [np.frombuffer(x, np.uint32) for x in batch.column("values").to_pylist()]
             both = np.concatenate([w.astype(np.uint64) | (np.uint64(i) << np.uint64(32)) for i, w in enumerate(wanted)])
             mine = ((hashes >> np.uint64(8)) & np.uint64(0xFFFFFFFF)) | (owner.astype(np.uint64) << np.uint64(32))
             keep = np.flatnonzero(np.isin(mine, both))
@@ -199,8 +205,13 @@ def sorted_classes(data: np.ndarray, places: np.ndarray) -> np.ndarray:
         key = _eight_bytes(data, places[open_] + depth)
         if depth + 8 > LENGTH:
             key = key >> np.uint64(8 * (depth + 8 - LENGTH))
-        order = np.lexsort((key, rank[open_]))
-        open_, key = open_[order], key[order]
+        if not len(open_):
+            break
+        first, last = runs_of_equal(rank[open_])
+        uneven = ~np.logical_and.reduceat(key == np.repeat(key[first], last - first), first)
+        some = np.flatnonzero(np.repeat(uneven, last - first))  # the others tie here too
+        order = some[np.lexsort((key[some], rank[open_[some]]))]
+        open_[some], key[some] = open_[order], key[order]
         before = rank[open_]
         first, last = runs_of_equal(before)
         new = np.append(True, (before[1:] != before[:-1]) | (key[1:] != key[:-1])) if len(before) else np.zeros(0, bool)
@@ -213,8 +224,8 @@ def sorted_classes(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     return rank
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of strings that a smaller document holds too, by document: first start and end of starts."""
+def _compare(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Runs of strings that a smaller document holds too, sent to their documents: first start and end of starts."""
     parts: dict[int, list[list]] = {}
     for batch in batches:
         for part, *values in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -255,11 +266,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             breaks = np.append(True, (np.diff(gone) != 1) | (np.diff(row[gone]) != 0))
             head = np.flatnonzero(breaks)
             tail = np.append(head[1:], len(gone)) - 1
-            node = nodes[some][row[gone[head]]]
             runs = np.stack([offset[head], offset[tail] + 1], axis=1).astype(np.int32)
-            order = np.argsort(node, kind="stable")
-            a, b = runs_of_equal(node[order])
-            yield pa.RecordBatch.from_arrays([pa.array(node[order][a]), binaries(runs[order], a, b)], ["node", "runs"])
+            yield post_to_nodes(nodes[some][row[gone[head]]], runs, buckets)
 
 
 def _stretch_hashes(data: np.ndarray, at: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -278,11 +286,11 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in by_size(batches):
         out = []
         data, at = text_buffers(batch.column("text"))
-        for i, runs in enumerate(batch.column("runs").to_pylist()):
+        for i, runs in enumerate(batch.column("values").to_pylist()):
             text = data[at[i]:at[i + 1]]
             removed = spans = 0
             if runs:
-                cover = np.frombuffer(b"".join(runs), np.int32).reshape(-1, 2)
+                cover = np.frombuffer(runs, np.int32).reshape(-1, 2)
                 edges = np.bincount(cover[:, 0], minlength=len(text) + 1) - np.bincount(cover[:, 1] + LENGTH - 1, minlength=len(text) + 1)
                 gone = np.cumsum(edges[:len(text)]) > 0
                 removed, spans = int(gone.sum()), int((gone[1:] & ~gone[:-1]).sum() + gone[0])
@@ -304,15 +312,14 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     source = docs.select(F.col(key).cast("long").alias("node"), F.coalesce(F.col(text), F.lit("")).alias("text")).filter("node is not null")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     posted = map_batches(source, _post(buckets), "bucket int, known boolean, nodes binary, tags binary")
-    answers = map_batches(posted.repartition(buckets, "bucket"), _answer, "node long, tags binary")
+    answers = map_batches(posted.repartition(buckets, "bucket"), _answer(buckets), POSTED)
     share = min(1.0, SAMPLE_ROWS / max(1, source.select("node").count()))
     sample = source.filter(F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < int(share * 1_000_000))
     tokens = np.sort(np.array([r.token for r in map_batches(sample, _tokens, "token long").collect()], np.int64).view(np.uint64))
     splitters = np.unique(tokens[np.linspace(0, len(tokens) - 1, buckets + 1).astype(int)[1:-1]]) if len(tokens) else tokens
-    asked = answers.groupBy("node").agg(F.collect_list("tags").alias("tags"))
-    strings = map_batches(source.join(asked, "node"), _extract(splitters), "part int, nodes binary, starts binary, counts binary, strings binary")
-    covered = map_batches(strings.repartition(buckets, "part"), _compare, "node long, runs binary")
-    removed = source.join(covered.groupBy("node").agg(F.collect_list("runs").alias("runs")), "node", "left")
+    strings = map_batches(source.join(by_node(answers, buckets, "u4"), "node"), _extract(splitters), "part int, nodes binary, starts binary, counts binary, strings binary")
+    covered = map_batches(strings.repartition(buckets, "part"), lambda batches: _compare(batches, buckets), POSTED)
+    removed = source.join(by_node(covered, buckets, "i4", 2), "node", "left")
     return map_batches(removed, _remove, "node long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("node", key)
 
 
