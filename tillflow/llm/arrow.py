@@ -42,7 +42,10 @@ def with_computed(df: DataFrame, fields: str, compute: Callable[[pa.Array], Sequ
     new = T.StructType.fromDDL(fields)
     kept = [c for c in (df.columns if keep is None else keep) if c not in new.names]
     position = len(kept)
-    source = df.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text}`").cast("string").alias("computed_from"))
+    last = "text"
+    while last in kept:
+        last += "_"
+    source = df.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text}`").cast("string").alias(last))
     schema = T.StructType([source.schema[i] for i in range(position)] + new.fields)
     names = schema.names
 

@@ -237,10 +237,11 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     """The documents without their repeated lines, other columns as they are; those left without any text go."""
     gone = repeated_lines(docs, key, text)
     others = [c for c in docs.columns if c != text]
-    table = docs.alias("d").join(gone.alias("g"), F.col(f"d.{key}") == F.col("g.node"), "left").select(*[F.col(f"d.`{c}`") for c in others], F.col(f"d.`{text}`"), F.col("g.repeated"))
-    schema = table.drop("repeated").schema if "repeated" not in docs.columns else docs.select(*others, text).schema
-    left = map_batches(table, lambda batches: _drop(batches, len(others)), schema)
-    return left.filter(F.length(text) > 0).select(*docs.columns)
+    names = {c: f"column_{i}" for i, c in enumerate(others)} | {text: "text"}
+    table = (docs.select(*[F.col(f"`{c}`").alias(n) for c, n in names.items()], F.col(f"`{key}`").cast("long").alias("node"))
+             .join(gone, "node", "left").select(*names.values(), "repeated"))
+    left = map_batches(table, lambda batches: _drop(batches, len(others)), table.drop("repeated").schema)
+    return left.filter(F.length("text") > 0).select(*[F.col(names[c]).alias(c) for c in docs.columns])
 
 
 def repeated_line_numbers(spark, root: str) -> DataFrame:

@@ -32,6 +32,7 @@ SPAN = LENGTH - GRAM + 1
 CHUNK_BYTES = 2 << 20
 CACHED_BYTES = 128 << 10
 SAMPLE_ROWS = 2_000
+STRETCHES = 20_000
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -253,8 +254,8 @@ def _compare(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Rec
         np.minimum.at(least, rank, np.repeat(nodes[one], counts[one]))
         least = least[rank]
         # Back to every document's stretch, a bounded number of strings at a time.
-        for low in range(0, len(nodes), 100_000):
-            some = slice(low, low + 100_000)
+        for low in range(0, len(nodes), STRETCHES):
+            some = slice(low, low + STRETCHES)
             n = counts[some]
             until = np.cumsum(n)
             string = np.repeat(begin[of[some]] - until + n, n) + np.arange(until[-1])
