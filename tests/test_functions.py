@@ -88,3 +88,8 @@ def test_week_of_month_matches_formula_on_every_day(spark):
     for r in rows:
         first = r["d"].replace(day=1)
         assert r["w"] == (r["d"].day - 1 + first.weekday()) // 7 + 1
+
+
+def test_title_case_after_any_white_space(spark):
+    row = spark.createDataFrame([("aB cd\tef\ngh iJ  k", None)], "a string, b string").select(text.title_case("a"), text.title_case("b")).first()
+    assert tuple(row) == ("Ab Cd\tEf\nGh Ij  K", None)

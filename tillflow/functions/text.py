@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 
 def title_case(c: str | Column) -> Column:
-    """Upper first letter and lower rest of each space-separated word; spacing kept."""
-    return F.initcap(F.col(c) if isinstance(c, str) else c)
+    """Upper first letter and lower rest of each word, whatever white space parts them; spacing kept."""
+    words = F.split(F.col(c) if isinstance(c, str) else c, r"(?<=[\s\u0085\u00A0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000])")
+    return F.array_join(F.transform(words, F.initcap), "")
 
 
 def normalize_case(df: DataFrame, columns: list[str], style: str = "title") -> DataFrame:

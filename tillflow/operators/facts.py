@@ -6,6 +6,8 @@ bound the deduplication of a stream by event time.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,16 +38,25 @@ def _now(now: Column | None) -> Column:
     return now if now is not None else F.current_timestamp()
 
 
-def classified_sales(messages: DataFrame, now: Column | None = None,
-                     watermark: str | None = None) -> DataFrame:
+def within_days(df: DataFrame, days: tuple[dt.date, dt.date] | None) -> DataFrame:
+    """Rows whose event date lies between two days, both included (all rows without ``days``)."""
+    if days is None:
+        return df
+    first, last = days
+    return df.filter((F.col("event_time") >= F.lit(first)) & (F.col("event_time") < F.lit(last + dt.timedelta(days=1))))
+
+
+def classified_sales(messages: DataFrame, now: Column | None = None, watermark: str | None = None,
+                     days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
     """Parse, keep one row per sales_id, add calendar columns and a reject reason.
 
     One row per sales_id also removes replayed records (copies share the id), so
     a single shuffle does both.  With ``watermark`` (streams), rows whose event
     time is at or behind the watermark are dropped as late, while the ids seen
-    stay in state, so a re-sent sale is never emitted twice.
+    stay in state, so a re-sent sale is never emitted twice.  ``days`` keeps a
+    range of event dates, before anything is shuffled.
     """
-    sales = parse_sales(messages, keep_envelope=False)
+    sales = within_days(parse_sales(messages, keep_envelope=False), days)
     if watermark:
         sales = sales.withWatermark("event_time", watermark)
     sales = sales.dropDuplicates(["sales_id"])
@@ -53,14 +64,14 @@ def classified_sales(messages: DataFrame, now: Column | None = None,
     return quality.classify(sales.select(*SALES_COLUMNS), quality.sales_rules())
 
 
-def classified_expenses(messages: DataFrame, now: Column | None = None,
-                        distinct: bool = True) -> DataFrame:
+def classified_expenses(messages: DataFrame, now: Column | None = None, distinct: bool = True,
+                        days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
     """Parse expenses, title-case the type, add calendar columns and a reject reason.
 
     Re-sent payloads in new records are kept (no business-key deduplication);
     only replayed copies of one record are dropped when ``distinct``.
     """
-    exp = parse_expenses(messages, keep_envelope=distinct)
+    exp = within_days(parse_expenses(messages, keep_envelope=distinct), days)
     if distinct:
         exp = distinct_records(exp)
     exp = exp.withColumn("expense_type", title_case("expense_type"))

@@ -17,9 +17,12 @@ from tillflow.functions.calendar import week_of_month, weekday_name
 from tillflow.functions.money import profit_margin, ratio_2dp
 
 
+DISTINCT_ERROR = 0.02
+
+
 def distinct_count(c: str, exact: bool) -> Column:
-    """Exact distinct count, or HyperLogLog++ at the default 5% relative error."""
-    return F.count_distinct(F.col(c)) if exact else F.approx_count_distinct(F.col(c))
+    """Exact distinct count, or HyperLogLog++ with a standard error of 2%."""
+    return F.count_distinct(F.col(c)) if exact else F.approx_count_distinct(F.col(c), DISTINCT_ERROR)
 
 
 def _windowed(df: DataFrame, size: str, watermark: str | None) -> DataFrame:

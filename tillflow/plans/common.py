@@ -19,24 +19,24 @@ def prepare(spark: SparkSession) -> None:
     use_utc(spark)
 
 
-def silver_sales(spark: SparkSession, root: str) -> DataFrame:
+def silver_sales(spark: SparkSession, root: str, days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
     """Sales classified with reject reasons, as the sales build computes them in batch."""
     prepare(spark)
-    return facts.classified_sales(read_topic(spark, root, "sales"))
+    return facts.classified_sales(read_topic(spark, root, "sales"), days=days)
 
 
-def silver_expenses(spark: SparkSession, root: str) -> DataFrame:
+def silver_expenses(spark: SparkSession, root: str, days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
     """Expenses classified with reject reasons, as the expenses build computes them in batch."""
     prepare(spark)
-    return facts.classified_expenses(read_topic(spark, root, "expenses"))
+    return facts.classified_expenses(read_topic(spark, root, "expenses"), days=days)
 
 
-def clean_sales(spark: SparkSession, root: str) -> DataFrame:
-    return quality.split(silver_sales(spark, root))[0]
+def clean_sales(spark: SparkSession, root: str, days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    return quality.split(silver_sales(spark, root, days))[0]
 
 
-def clean_expenses(spark: SparkSession, root: str) -> DataFrame:
-    return quality.split(silver_expenses(spark, root))[0]
+def clean_expenses(spark: SparkSession, root: str, days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    return quality.split(silver_expenses(spark, root, days))[0]
 
 
 def regions(spark: SparkSession, root: str) -> DataFrame:

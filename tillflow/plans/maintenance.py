@@ -23,5 +23,5 @@ def silver_sales_compact(spark: SparkSession, root: str) -> DataFrame:
     clean, _ = build_silver_sales(ws, root)
     table = silver.read_batches(spark, clean, SALES_DDL).select(*SALES_COLUMNS)
     target = ws.table("sales_compacted")
-    compact(table, target, "event_date", "region_id")
+    compact(table, target, "event_date", "region_id", "sales_id")
     return spark.read.parquet(target).select(*SALES_COLUMNS)

@@ -48,7 +48,7 @@ def week_to_date_regional_profit(spark: SparkSession, root: str,
     Only cities with both sales and expenses in the period appear.
     """
     monday = as_of - dt.timedelta(days=as_of.weekday())
-    rep = metrics.period_summary(clean_sales(spark, root), clean_expenses(spark, root),
+    rep = metrics.period_summary(clean_sales(spark, root, (monday, as_of)), clean_expenses(spark, root, (monday, as_of)),
                                  regions(spark, root), monday, as_of)
     return rep.select(F.lit(as_of).alias("as_of_date"), *rep.columns)
 
@@ -57,7 +57,7 @@ def week_to_date_profit_all_regions(spark: SparkSession, root: str,
                                     as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Week-to-date regional profit keeping cities with only sales or only expenses."""
     monday = as_of - dt.timedelta(days=as_of.weekday())
-    rep = metrics.period_summary(clean_sales(spark, root), clean_expenses(spark, root),
+    rep = metrics.period_summary(clean_sales(spark, root, (monday, as_of)), clean_expenses(spark, root, (monday, as_of)),
                                  regions(spark, root), monday, as_of, keep_one_sided=True)
     return rep.select(F.lit(as_of).alias("as_of_date"), *rep.columns)
 
@@ -67,7 +67,8 @@ def last_week_regional_summary(spark: SparkSession, root: str,
     """Per city over the last full Monday-to-Sunday week before as_of's week."""
     monday = as_of - dt.timedelta(days=as_of.weekday())
     prev = monday - dt.timedelta(days=7)
-    rep = metrics.period_summary(clean_sales(spark, root), clean_expenses(spark, root),
+    week = (prev, monday - dt.timedelta(days=1))
+    rep = metrics.period_summary(clean_sales(spark, root, week), clean_expenses(spark, root, week),
                                  regions(spark, root), prev, monday, end_inclusive=False,
                                  round_avg=False)
     return rep.select(F.lit(prev).alias("week_start"), *rep.columns)
@@ -133,7 +134,8 @@ def regional_profit_week_over_week(spark: SparkSession, root: str,
     from tillflow.functions.calendar import week_start
     monday = as_of - dt.timedelta(days=as_of.weekday())
     last, before = monday - dt.timedelta(days=7), monday - dt.timedelta(days=14)
-    ledger = metrics.ledger_union(clean_sales(spark, root), clean_expenses(spark, root))
+    weeks = (before, monday - dt.timedelta(days=1))
+    ledger = metrics.ledger_union(clean_sales(spark, root, weeks), clean_expenses(spark, root, weeks))
     d = F.to_date("event_time")
     weekly = (ledger.filter((d >= F.lit(before)) & (d < F.lit(monday)))
               .groupBy("region_id", week_start(d).alias("week"))

@@ -63,15 +63,18 @@ def add_columns(df: DataFrame, columns: Sequence[tuple[str, Column, str]]) -> Da
     return out.select(*order)
 
 
-def compact(df: DataFrame, path: str, partition_by: str, cluster_by: str) -> None:
+def compact(df: DataFrame, path: str, partition_by: str, *cluster_by: str) -> None:
     """Rewrite a table into few large files per partition, clustered by ``cluster_by``.
 
+    End ``cluster_by`` with a column of many values: a partition that holds much
+    of one value of the others is then dealt to several tasks.
+
     Rows are range-partitioned on (partition_by, cluster_by), so each output
     file covers a narrow range of ``cluster_by`` within one partition, and
     sorted within each file; adaptive execution merges small ranges up to its
     advisory size, so a busy partition still gets several files rather than one
     huge task.
     """
-    (df.repartitionByRange(F.col(partition_by), F.col(cluster_by))
-       .sortWithinPartitions(partition_by, cluster_by)
+    (df.repartitionByRange(partition_by, *cluster_by)
+       .sortWithinPartitions(partition_by, *cluster_by)
        .write.mode("overwrite").partitionBy(partition_by).parquet(path))

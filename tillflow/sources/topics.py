@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.schemas import MESSAGE, TOPIC_TABLES
-from tillflow.session import cluster_cores
 
 
 def table_path(root: str, name: str) -> str:
@@ -19,24 +19,25 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def read_topic(spark: SparkSession, root: str, topic: str, spread: bool = True) -> DataFrame:
+def read_topic(spark: SparkSession, root: str, topic: str, partitions: int | None = None) -> DataFrame:
     """Batch scan of the records of ``topic`` ('sales', 'expenses', ...).
 
-    Parsing JSON payloads is the CPU-heavy step.  When the table comes in fewer
-    splits than the cluster has cores (a few large files), ``spread`` deals the
-    records round-robin over all cores first; a table with many splits is read
-    as it is, with no extra shuffle.
+    ``partitions`` deals the records to so many tasks first, for a table that
+    comes in a few files too large to parse in one task each.
     """
     df = read_table(spark, root, TOPIC_TABLES[topic])
-    return spread_for_cpu(df) if spread else df
+    return df.repartition(partitions) if partitions else df
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when it has fewer partitions than cores."""
-    cores = cluster_cores(df.sparkSession)
-    if cores and df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def topic_exists(spark: SparkSession, root: str, topic: str) -> bool:
+    """Whether the table of ``topic`` can be read."""
+    try:
+        read_table(spark, root, TOPIC_TABLES[topic])
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return False
+    return True
 
 
 def stream_path(path: str) -> str:
@@ -52,21 +53,19 @@ def stream_path(path: str) -> str:
 
 
 def stream_topic(spark: SparkSession, root: str, topic: str,
-                 max_files_per_trigger: int | None = None, spread: bool = True) -> DataFrame:
+                 max_files_per_trigger: int | None = None, partitions: int | None = None) -> DataFrame:
     """Stream the records of ``topic`` from the earliest one.
 
     The topic table stands in for a broker topic: it has the same envelope as a
-    Kafka source (key, value, topic, partition, offset, timestamp).  A file
-    arrives as one split, so ``spread`` deals each micro-batch's records over
-    all cores before the CPU-heavy parse (with a broker source, its partitions
-    give that parallelism and ``spread`` can be turned off).
+    Kafka source (key, value, topic, partition, offset, timestamp).  Records are
+    parsed where they are read; ``partitions`` deals each micro-batch to so many
+    tasks first, for a topic that comes in a few large files.
     """
     reader = spark.readStream.schema(MESSAGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(stream_path(table_path(root, TOPIC_TABLES[topic])))
-    cores = cluster_cores(spark) if spread else None
-    return stream.repartition(cores) if cores else stream
+    return stream.repartition(partitions) if partitions else stream
 
 
 def kafka_topic_stream(spark: SparkSession, servers: str, topic: str,

@@ -7,23 +7,15 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.schemas import RECORD_KEY
-from tillflow.sources.topics import raw_envelope, stream_topic
+from tillflow.sources.topics import raw_envelope, stream_topic, topic_exists
 from tillflow.streaming.runner import file_sink, run_all_available_now
 
 RAW_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "ingestion_ts"]
 
 
-def raw_records(messages: DataFrame, replay_horizon: str = "1 day") -> DataFrame:
-    """Decoded records, each (topic, partition, offset) once.
-
-    A replayed delivery is an exact copy, broker time included, and arrives
-    within ``replay_horizon`` of the original; the dedup state is bounded by
-    that horizon instead of growing with the topic.
-    """
-    return (raw_envelope(messages)
-            .withWatermark("timestamp", replay_horizon)
-            .dropDuplicatesWithinWatermark(RECORD_KEY)
-            .select(*RAW_COLUMNS))
+def raw_records(messages: DataFrame) -> DataFrame:
+    """Decoded records, each (topic, partition, offset) once, whenever it or a copy of it arrives."""
+    return raw_envelope(messages).dropDuplicates(RECORD_KEY).select(*RAW_COLUMNS)
 
 
 def land_topics(spark: SparkSession, root: str, raw_root: str, checkpoint_root: str,
@@ -35,10 +27,19 @@ def land_topics(spark: SparkSession, root: str, raw_root: str, checkpoint_root:
     not stop the others, and the call raises afterwards.  Returns the raw table
     path of each topic.
     """
-    writers, paths = {}, {}
+    writers, paths, missing = {}, {}, []
     for topic in topics:
+        if not topic_exists(spark, root, topic):
+            missing.append(topic)
+            continue
         paths[topic] = f"{raw_root}/{topic}"
         writers[topic] = file_sink(raw_records(stream_topic(spark, root, topic)), paths[topic],
                                    f"{checkpoint_root}/{topic}")
-    run_all_available_now(writers, timeout_s)
+    failures = [f"topic not found: {topic}" for topic in missing]
+    try:
+        run_all_available_now(writers, timeout_s)
+    except RuntimeError as exc:
+        failures.append(str(exc))
+    if failures:
+        raise RuntimeError("; ".join(failures))
     return paths

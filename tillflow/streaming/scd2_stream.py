@@ -36,7 +36,6 @@ STORED_DDL = (DIMENSION_DDL.replace(", is_current boolean", "")
               + f", changed boolean, previous {_ROW_STRUCT}, opened_at timestamp, closed_at timestamp")
 # Hash partitions used to number the new versions of one batch; positions stay
 # below 2^39, so keys of different batches never collide.
-KEY_PARTITIONS = 64
 KEY_BATCH_SHIFT = 40
 
 
@@ -123,7 +122,7 @@ def apply_batch(store: DimensionStore, batch: DataFrame, batch_id: int) -> None:
     versions = scd2.apply_changes(changes, ["event_time", "ingestion_time"], current=prior)
 
     new = (versions.filter(~F.col("_prior"))
-           .repartition(KEY_PARTITIONS, "employee_id").sortWithinPartitions("employee_id")
+           .repartition("employee_id").sortWithinPartitions("employee_id")
            .withColumn("employee_sk", F.lit(batch_id << KEY_BATCH_SHIFT).cast("bigint")
                        + F.monotonically_increasing_id())
            .select(*DIMENSION_COLUMNS[:1], *[c for c in versions.columns if c in DIMENSION_COLUMNS],

@@ -18,12 +18,15 @@ from tillflow.streaming.runner import batch_sink, file_sink, overwrite_batch
 from tillflow.sources.topics import stream_path
 
 SALES_DEDUP_DELAY = "10 minutes"
-REPLAY_HORIZON = "1 day"
 
 
-def distinct_records_stream(messages: DataFrame, replay_horizon: str = REPLAY_HORIZON) -> DataFrame:
-    """Drop replayed copies of a record; state is kept only for ``replay_horizon`` of broker time."""
-    return messages.withWatermark("timestamp", replay_horizon).dropDuplicatesWithinWatermark(RECORD_KEY)
+def distinct_records_stream(messages: DataFrame) -> DataFrame:
+    """Drop replayed copies of a record, however late they or the record arrive.
+
+    The state keeps the key of every record (topic, partition, offset), so that
+    no record is ever dropped for its age.
+    """
+    return messages.dropDuplicates(RECORD_KEY)
 
 
 def _write_split(clean_path: str, quarantine_path: str, clean_partition_by: tuple[str, ...] = (),
@@ -63,11 +66,9 @@ def sales_build(messages: DataFrame, clean_path: str, quarantine_path: str, chec
                       checkpoint)
 
 
-def expenses_build(messages: DataFrame, clean_path: str, quarantine_path: str, checkpoint: str,
-                   replay_horizon: str = REPLAY_HORIZON):
+def expenses_build(messages: DataFrame, clean_path: str, quarantine_path: str, checkpoint: str):
     """Stream writer for clean expenses (partitioned by event_date) and their quarantine."""
-    classified = facts.classified_expenses(distinct_records_stream(messages, replay_horizon),
-                                           distinct=False)
+    classified = facts.classified_expenses(distinct_records_stream(messages), distinct=False)
     return batch_sink(classified, _write_split(clean_path, quarantine_path, ("event_date",), ("expense_id",)),
                       checkpoint)
 
@@ -115,10 +116,9 @@ def read_regions(spark: SparkSession, table: str) -> DataFrame:
     return latest_snapshot(spark, table, REGION_SNAPSHOT_DDL).select("region_id", "region_name")
 
 
-def cdc_flatten(messages: DataFrame, path: str, checkpoint: str,
-                replay_horizon: str = REPLAY_HORIZON):
+def cdc_flatten(messages: DataFrame, path: str, checkpoint: str):
     """Stream writer appending flattened employee changes to the raw change log."""
-    flat = flatten_cdc(distinct_records_stream(messages, replay_horizon), keep_payload=True)
+    flat = flatten_cdc(distinct_records_stream(messages), keep_payload=True)
     return file_sink(flat, path, checkpoint)
 
 
