@@ -92,14 +92,14 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc
         if totals:
             yield pa.RecordBatch.from_arrays([
                 pa.array(list(totals)), pa.array([documents[x] for x in totals], pa.int64()),
-                pa.array([x.astype(np.int64).tobytes() for x in totals.values()], pa.binary())], ["lang", "documents", "counts"])
+                pa.array([pa.compress(x.astype(np.int64).tobytes(), "zstd", asbytes=True) for x in totals.values()], pa.binary())], ["lang", "documents", "counts"])
 
     parts = map_batches(chosen.repartition(SAMPLE_PARTS, "key"), count, "lang string, documents long, counts binary").collect()
     languages = sorted({p.lang for p in parts})
     counts = np.zeros((len(languages), BUCKETS))
     documents = np.zeros(len(languages))
     for p in parts:
-        counts[languages.index(p.lang)] += np.frombuffer(p.counts, np.int64)
+        counts[languages.index(p.lang)] += np.frombuffer(pa.decompress(bytes(p.counts), 8 * BUCKETS, "zstd", asbytes=True), np.int64)
         documents[languages.index(p.lang)] += p.documents
     smoothed = counts + 0.1
     return LanguageModel(languages, np.log(smoothed / smoothed.sum(axis=1, keepdims=True)).astype(np.float32),
