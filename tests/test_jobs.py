@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from tillflow.plans import jobs
+from tillflow.plans import cdc, jobs
+from tillflow.schemas import EMPLOYEE_IMAGE
 from tillflow.session import scratch_path
 
 
 def _marks(spark, target):
     return {r["topic_name"]: (r["last_ingestion_time"], r["last_version"])
-            for r in spark.read.parquet(f"{target}/progress_marks").collect()}
+            for r in jobs.control_table(spark, "", target).collect()}
 
 
 def test_sales_and_expense_loads_append_then_rerun_adds_nothing(spark, odd):
@@ -35,14 +37,55 @@ def test_sales_and_expense_loads_append_then_rerun_adds_nothing(spark, odd):
     assert rows.filter((F.col("quantity") <= 0) | (F.col("amount") <= 0) | F.col("product_id").isNull()).count() == 0
 
 
-def test_employee_batch_update_keys_stay_unique_across_runs(spark, odd):
+def test_interrupted_load_is_repeated_without_adding_rows(spark, odd, monkeypatch):
+    target = scratch_path(spark, "test-interrupted")
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs, "save_control", stop)
+        for job in (jobs.run_sales_load, jobs.run_employee_merge):
+            with pytest.raises(KeyboardInterrupt):
+                job(spark, odd, target)
+    clean = spark.read.parquet(f"{target}/sales").count()
+    jobs.run_sales_load(spark, odd, target)
+    jobs.run_employee_merge(spark, odd, target)
+    assert spark.read.parquet(f"{target}/sales").count() == clean > 0
+    assert jobs.employee_dimension(spark, odd, target).count() == cdc.employee_dimension_merge(spark, odd).count()
+
+
+def test_employee_merge_keeps_keys_unique_and_reruns_change_nothing(spark, odd):
     target = scratch_path(spark, "test-emp")
-    jobs.run_employee_batch_scd2(spark, odd, target)
-    n = spark.read.parquet(f"{target}/employees_dimension").count()
-    jobs.run_employee_batch_scd2(spark, odd, target)
-    dim = spark.read.parquet(f"{target}/employees_dimension")
-    assert dim.count() == n
-    assert dim.select("emp_sk").distinct().count() == n
+    jobs.run_employee_merge(spark, odd, target)
+    first = jobs.employee_dimension(spark, odd, target)
+    assert first.count() > spark.read.parquet(f"{odd}/employee_dimension.parquet").count()
+    jobs.run_employee_merge(spark, odd, target)
+    dim = jobs.employee_dimension(spark, odd, target)
+    assert sorted(map(str, dim.collect())) == sorted(map(str, first.collect()))
+    assert dim.select("emp_sk").distinct().count() == dim.count()
+
+
+def _changes(spark, *rows):
+    """A change log of made-up changes: (employee, operation, day of January, salary after it)."""
+    images = [f"cast(null as {f.dataType.simpleString()}) as after_{f.name}" for f in EMPLOYEE_IMAGE.fields if f.name != "salary"]
+    made = spark.createDataFrame([(e, o, dt.datetime(2026, 1, d), s) for e, o, d, s in rows],
+                                 "employee_id bigint, operation string, event_time timestamp, after_salary bigint")
+    return made.selectExpr("*", "event_time as ingestion_time", *images)
+
+
+def test_separate_loads_leave_at_most_one_current_version(spark):
+    dim = spark.createDataFrame([], "emp_sk bigint, employee_id bigint, employee_name string, role string, department string, region_id int, "
+                                "joining_date date, salary bigint, from_date date, to_date date, is_current boolean, is_deleted boolean, ingestion_time timestamp")
+    for load in ([(1, "I", 2, 10), (2, "I", 2, 20), (3, "D", 2, None)], [(1, "U", 5, 11), (2, "U", 1, 21)],
+                 [(1, "D", 7, None), (2, "I", 8, 22), (2, "U", 9, 23), (4, "I", 3, 40), (4, "D", 4, None)]):
+        dim = cdc.merged_dimension(dim, _changes(spark, *load)).checkpoint()
+    found = dim.selectExpr("employee_id", "salary", "day(from_date)", "day(to_date)", "is_current", "is_deleted").collect()
+    assert sorted(map(tuple, found), key=lambda r: r[:2]) == [
+        (1, 10, 2, 5, False, False), (1, 11, 5, 7, False, True),
+        (2, 20, 2, 2, False, False), (2, 21, 2, 8, False, False), (2, 22, 8, 9, False, False), (2, 23, 9, None, True, False),
+        (4, 40, 3, 4, False, True)]
+    assert dim.select("emp_sk").distinct().count() == dim.count()
 
 
 def test_ledger_merge_rewrites_ledger_and_records_feed(spark, odd):

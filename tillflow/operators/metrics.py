@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.calendar import week_of_month, weekday_name
+from tillflow.functions.calendar import week_of_month, week_start, weekday_name
 from tillflow.functions.money import profit_margin, ratio_2dp
+from tillflow.functions.text import title_case
 
 
 DISTINCT_ERROR = 0.02
@@ -210,3 +211,33 @@ def hourly_outer(hourly_sales_rows: DataFrame, hourly_expense_rows: DataFrame) -
     return j.select("window_start", F.coalesce("s_end", "e_end").alias("window_end"), "city",
                     F.coalesce("total_revenue", zero).alias("total_revenue"),
                     F.coalesce("total_spent", zero).alias("total_spent"))
+
+
+def canonical_expense_type(c: Column) -> Column:
+    """An expense type without case, padding or synonyms."""
+    space = r"[\s\u0085\u00A0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]+"
+    name = title_case(F.regexp_replace(c, f"^{space}|{space}$", ""))
+    return F.when(name == "Ads", "Advertising").when(name == "Hosting", "Cloud Hosting").when(name == "Incentive", "Commission").otherwise(name)
+
+
+def expense_type_totals(expenses: DataFrame, regions: DataFrame) -> DataFrame:
+    """Count and sum of expenses per region and canonical type."""
+    totals = expenses.groupBy("region_id", canonical_expense_type(F.col("expense_type")).alias("expense_type")).agg(
+        F.count(F.lit(1)).alias("expense_count"), F.sum("expense_amount").alias("total_spent"))
+    return with_city(totals, regions).select("region_id", "city", "expense_type", "expense_count", "total_spent")
+
+
+def weekly_product_ranking(sales: DataFrame, regions: DataFrame) -> DataFrame:
+    """Products by revenue per region and Monday-based week, with the rank of the week before.
+
+    Equal revenue shares a rank.  Windows run over totals only: one row per product within a
+    region's week, and one per week within a region's product.
+    """
+    totals = (sales.filter("product_id is not null and event_time is not null")
+              .groupBy(week_start(F.col("event_date")).alias("week_start"), "region_id", "product_id")
+              .agg(F.count(F.lit(1)).alias("total_orders"), F.sum("quantity").cast("bigint").alias("total_units_sold"), F.sum("amount").alias("total_revenue")))
+    ranked = totals.withColumn("revenue_rank", F.rank().over(Window.partitionBy("week_start", "region_id").orderBy(F.desc("total_revenue"))))
+    by_week = Window.partitionBy("region_id", "product_id").orderBy("week_start")
+    before = F.when(F.lag("week_start").over(by_week) == F.date_sub("week_start", 7), F.lag("revenue_rank").over(by_week))
+    return with_city(ranked.withColumn("previous_rank", before), regions).select(
+        "week_start", "region_id", "city", "product_id", "total_orders", "total_units_sold", "total_revenue", "revenue_rank", "previous_rank")

@@ -142,6 +142,46 @@ def batch_versions(flat: DataFrame) -> DataFrame:
     return apply_changes(latest, [op_rank])
 
 
+def merge_changes(stored: DataFrame, flat: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One batch of changes against the stored dimension: (stored rows, versions to add).
+
+    The latest change per (employee, operation) counts; all inserts apply first, then all
+    updates, then all deletes.  Inserts and updates end the employee's current versions and
+    add one; deletes only end them, and mark them deleted.  A version never ends before it
+    began.  All other stored rows come back as they are.
+
+    ``stored`` has employee_id, from_date, to_date, is_current and is_deleted.  The added
+    versions have these, the image fields and the operation that opened them.
+    """
+    latest = latest_change_per_key(cdc_changes(flat), [KEY, "operation"])
+    image = F.struct(F.to_date("event_time").alias("date"), *[F.col(f"after_{f}").alias(f) for f in IMAGE_FIELDS])
+    changes = latest.groupBy(KEY).agg(*[F.max(F.when(F.col("operation") == op, image)).alias(op) for op in OPERATIONS])
+    begun = stored.filter("is_current").groupBy(KEY).agg(F.max("from_date").alias("begun"))
+    # greatest() skips nulls, so an operation's date counts only where the operation occurs.
+    dates = (changes.join(begun, KEY, "left")
+             .withColumn("i_date", F.when(F.col("I").isNotNull(), F.greatest("I.date", "begun")))
+             .withColumn("u_date", F.when(F.col("U").isNotNull(), F.greatest("U.date", "i_date", "begun")))
+             .withColumn("d_date", F.when(F.col("D").isNotNull(), F.greatest("D.date", "u_date", "i_date", "begun"))))
+    inserted, updated, deleted = (F.col(op).isNotNull() for op in OPERATIONS)
+
+    ends = dates.select(F.col(KEY).alias("_key"), (~inserted & ~updated).alias("_deleted"),
+                        F.when(inserted, F.col("i_date")).when(updated, F.col("u_date")).otherwise(F.col("d_date")).alias("_end"))
+    ended = F.col("is_current") & F.col("_key").isNotNull()
+    kept = stored.join(ends, F.col(KEY) == F.col("_key"), "left").withColumns({
+        "to_date": F.when(ended, F.col("_end")).otherwise(F.col("to_date")),
+        "is_deleted": F.when(ended & F.col("_deleted"), True).otherwise(F.col("is_deleted")),
+        "is_current": F.when(ended, False).otherwise(F.col("is_current"))}).select(*stored.columns)
+
+    def opened(op: str, start: str, end: Column, replaced: Column) -> DataFrame:
+        return dates.filter(F.col(op).isNotNull()).select(
+            KEY, *[F.col(f"{op}.{f}").alias(f) for f in IMAGE_FIELDS], F.col(start).alias("from_date"), end.alias("to_date"),
+            (~replaced & ~deleted).alias("is_current"), (~replaced & deleted).alias("is_deleted"), F.lit(op).alias("operation"))
+
+    added = opened("I", "i_date", F.when(updated, F.col("u_date")).otherwise(F.col("d_date")), updated).unionByName(
+        opened("U", "u_date", F.col("d_date"), F.lit(False)))
+    return kept, added
+
+
 def daily_run_versions(flat: DataFrame, run_col: str = "run_date") -> DataFrame:
     """Versions a micro-batch stream builds when each ``run_col`` value is one batch.
 

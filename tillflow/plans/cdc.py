@@ -12,7 +12,7 @@ from tillflow.operators.parse import flatten_cdc
 from tillflow.plans.common import control, prepare
 from tillflow.schemas import IMAGE_FIELDS
 from tillflow.sources.control import mark_literal, newer_than_mark
-from tillflow.sources.topics import distinct_records, read_topic
+from tillflow.sources.topics import distinct_records, read_table, read_topic
 
 FLAT_COLUMNS = (["employee_id"] + [f"before_{f}" for f in IMAGE_FIELDS]
                 + [f"after_{f}" for f in IMAGE_FIELDS]
@@ -81,6 +81,22 @@ def batch_employee_scd2(spark: SparkSession, root: str) -> DataFrame:
         F.current_timestamp().alias("ingestion_time"))
 
 
+def merged_dimension(stored: DataFrame, flat: DataFrame) -> DataFrame:
+    """The stored batch dimension after one batch of changes; stored keys stay, new ones follow them."""
+    kept, added = scd2.merge_changes(stored, flat)
+    top = stored.agg(F.max("emp_sk")).first()[0]
+    added = with_surrogate_key(added, "emp_sk", ["employee_id", "operation"], base=0 if top is None else top + 1)
+    added = added.withColumns({c: title_case(c) for c in ("employee_name", "role", "department")})
+    return kept.select(*BATCH_DIMENSION_COLUMNS).unionByName(
+        added.withColumn("ingestion_time", F.current_timestamp()).select(*BATCH_DIMENSION_COLUMNS))
+
+
+def employee_dimension_merge(spark: SparkSession, root: str) -> DataFrame:
+    """The whole batch dimension after the changes newer than the 'employees' mark."""
+    flat = newer_than_mark(change_log(spark, root), "ingestion_time", mark_literal(control(spark, root), "employees"))
+    return merged_dimension(read_table(spark, root, "employee_dimension"), flat)
+
+
 def employee_scd2_daily_backfill(spark: SparkSession, root: str) -> DataFrame:
     """The type-2 dimension the daily change stream builds, rebuilt in one batch job.
 

@@ -3,24 +3,25 @@
 Each job reads the raw tables from ``root`` and writes below ``target``:
 
 * ``<target>/progress_marks``: the control table.  It starts as a copy of the
-  one in ``root`` and is rewritten after every load; a new state is check-
-  pointed first, so the job can replace the table it read from.
+  one in ``root``; every load adds a new state as one file, and the newest
+  state counts, so an interrupted write leaves the one before it valid.
 * ``<target>/<table>``: appended or replaced output tables.
 
-Rerunning a load after its mark advanced adds nothing; rerunning a publish
-leaves the table unchanged.
+A load writes to a folder named after the mark it started from.  Interrupted
+before its mark advances, it starts from the same mark again and replaces that
+folder.  Rerunning a load after its mark advanced adds nothing; rerunning a
+publish leaves the table unchanged.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.operators import facts, ledger, marks, scd2
-from tillflow.functions.text import title_case
-from tillflow.operators.keys import with_surrogate_key
+from tillflow.operators import facts, ledger, marks
 from tillflow.plans import cdc, reports
 from tillflow.plans.common import DEFAULT_AS_OF, prepare
 from tillflow.session import session_conf
@@ -30,35 +31,39 @@ from tillflow.sources.topics import read_table, read_topic
 
 
 def control_table(spark: SparkSession, root: str, target: str) -> DataFrame:
-    """The current control table: ``<target>/progress_marks`` once it exists, else the given one."""
-    try:
-        df = spark.read.parquet(f"{target}/progress_marks")
-        df.schema
-        return df
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
+    """The current control table: the newest state below ``target`` once there is one, else the given table."""
+    states = _stored(spark, f"{target}/progress_marks")
+    newest = None if states is None else states.agg(F.max("state")).first()[0]
+    if newest is None:
         return read_table(spark, root, "progress_marks")
+    return states.filter(F.col("state") == newest).drop("state")
 
 
 def save_control(new_control: DataFrame, target: str) -> None:
-    """Replace the control table; the new state is checkpointed (lineage cut) first."""
-    batch_overwrite(new_control.checkpoint(eager=True).coalesce(1), f"{target}/progress_marks")
-
-
-def _batch_mark(topic: str, records: DataFrame) -> DataFrame:
-    return marks.batch_mark_row(topic, records)
+    """Add a new state of the control table, in one file, so that readers see all of it or nothing."""
+    states = _stored(new_control.sparkSession, f"{target}/progress_marks")
+    newest = None if states is None else states.agg(F.max("state")).first()[0]
+    batch_append(new_control.withColumn("state", F.lit((newest or 0) + 1).cast("bigint")).coalesce(1), f"{target}/progress_marks")
 
 
-def _next_key(spark: SparkSession, table: str, column: str) -> int:
-    """One more than the greatest key stored in ``table`` (0 for a new table)."""
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None where nothing has been written."""
     try:
-        top = spark.read.parquet(table).agg(F.max(column)).collect()[0][0]
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
-        top = None
-    return 0 if top is None else top + 1
+        return None
+
+
+def _since(control: DataFrame, topic: str) -> str:
+    """The folder of the load that starts from the topic's mark."""
+    row = control.filter(F.col("topic_name") == topic).select(F.date_format("last_ingestion_time", "yyyy-MM-dd'T'HHmmss.SSSSSS")).first()
+    return f"since={row[0] if row and row[0] else 'start'}"
+
+
+def _batch_mark(topic: str, records: DataFrame) -> DataFrame:
+    return marks.batch_mark_row(topic, records)
 
 
 def run_sales_load(spark: SparkSession, root: str, target: str) -> None:
@@ -68,8 +73,9 @@ def run_sales_load(spark: SparkSession, root: str, target: str) -> None:
     classified = facts.classified_sales_load(read_topic(spark, root, "sales"),
                                              mark_literal(ctl, "sales")).checkpoint(eager=True)
     good, bad = facts.sales_load_outputs(classified)
-    batch_append(good, f"{target}/sales")
-    batch_append(bad, f"{target}/sales_quarantine")
+    since = _since(ctl, "sales")
+    batch_overwrite(good, f"{target}/sales/{since}")
+    batch_overwrite(bad, f"{target}/sales_quarantine/{since}")
     save_control(advance_marks(ctl, _batch_mark("sales", classified)), target)
 
 
@@ -80,27 +86,34 @@ def run_expenses_load(spark: SparkSession, root: str, target: str) -> None:
     classified = facts.classified_expenses_load(read_topic(spark, root, "expenses"),
                                                 mark_literal(ctl, "expenses")).checkpoint(eager=True)
     good, bad = facts.expenses_load_outputs(classified)
-    batch_append(good, f"{target}/expenses")
-    batch_append(bad, f"{target}/expenses_quarantine")
+    since = _since(ctl, "expenses")
+    batch_overwrite(good, f"{target}/expenses/{since}")
+    batch_overwrite(bad, f"{target}/expenses_quarantine/{since}")
     save_control(advance_marks(ctl, _batch_mark("expenses", classified)), target)
 
 
-def run_employee_batch_scd2(spark: SparkSession, root: str, target: str) -> None:
-    """Append the batch type-2 update from changes newer than the 'employees' mark; advance it."""
+def employee_dimension(spark: SparkSession, root: str, target: str) -> DataFrame:
+    """The employee dimension as of the 'employees' mark: the one stored below ``target``, else the given one."""
+    stored = _stored(spark, f"{target}/employees_dimension/{_since(control_table(spark, root, target), 'employees')}")
+    return read_table(spark, root, "employee_dimension") if stored is None else stored
+
+
+def run_employee_merge(spark: SparkSession, root: str, target: str) -> None:
+    """Merge the changes newer than the 'employees' mark into the stored dimension; advance the mark.
+
+    The merged dimension goes to a folder named after the new mark, and readers take the
+    folder of the current mark: advancing it switches to the new dimension as one unit.
+    Without new changes nothing is written.
+    """
     prepare(spark)
     ctl = control_table(spark, root, target)
-    flat = newer_than_mark(cdc.change_log(spark, root), "ingestion_time",
-                           mark_literal(ctl, "employees")).checkpoint(eager=True)
-    versions = scd2.batch_versions(flat).select("*", F.col("_change.operation").alias("_k1"))
-    keyed = with_surrogate_key(versions, "emp_sk", ["employee_id", "_k1"],
-                               base=_next_key(spark, f"{target}/employees_dimension", "emp_sk"))
-    rows = keyed.select(
-        "emp_sk", "employee_id", *[title_case(c).alias(c) for c in ("employee_name", "role", "department")],
-        "region_id", "joining_date", "salary", F.col("start_date").alias("from_date"),
-        F.col("end_date").alias("to_date"), "is_current", "is_deleted",
-        F.current_timestamp().alias("ingestion_time"))
-    batch_append(rows, f"{target}/employees_dimension")
-    save_control(advance_marks(ctl, _batch_mark("employees", flat)), target)
+    flat = newer_than_mark(cdc.change_log(spark, root), "ingestion_time", mark_literal(ctl, "employees")).checkpoint(eager=True)
+    if flat.isEmpty():
+        return
+    advanced = advance_marks(ctl, _batch_mark("employees", flat)).checkpoint(eager=True)
+    merged = cdc.merged_dimension(employee_dimension(spark, root, target), flat)
+    batch_overwrite(merged, f"{target}/employees_dimension/{_since(advanced, 'employees')}")
+    save_control(advanced, target)
 
 
 def run_ledger_merge(spark: SparkSession, root: str, target: str) -> None:

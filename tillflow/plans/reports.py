@@ -154,3 +154,13 @@ def regional_profit_week_over_week(spark: SparkSession, root: str,
         F.col("this_expenses").alias("total_expenses"), F.col("prev_expenses").alias("prev_total_expenses"),
         this_profit.alias("profit"), prev_profit.alias("prev_profit"),
         (this_profit - prev_profit).alias("profit_change"))
+
+
+def expense_type_canonical_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Expense totals per city and type, with case, padding and synonyms mapped to one name."""
+    return metrics.expense_type_totals(clean_expenses(spark, root), regions(spark, root))
+
+
+def weekly_product_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Per city and week, every product sold by revenue, with its rank of the week before."""
+    return metrics.weekly_product_ranking(clean_sales(spark, root), regions(spark, root))
