@@ -251,3 +251,17 @@ def test_missing_topic_fails_after_the_others_landed(spark, small, tmp_path):
     with pytest.raises(RuntimeError, match="expenses"):
         bronze.land_topics(spark, str(tmp_path), f"{tmp_path}/raw", f"{tmp_path}/state", ("regions", "expenses"))
     assert spark.read.parquet(f"{tmp_path}/raw/regions").count() > 0
+
+
+def test_replayed_batch_reaches_later_streams_once(spark, tmp_path):
+    from tillflow.streaming import silver
+    from tillflow.streaming.runner import file_sink, run_available_now
+    clean, bad, out = (f"{tmp_path}/{name}" for name in ("clean", "bad", "out"))
+    write = silver._write_split(clean, bad)
+    batch = spark.createDataFrame([(1, 10, None), (2, -5, "negative")], "id bigint, amount bigint, reject_reason string")
+    for rows, batch_id in ((batch, 0), (batch, 0), (batch.filter("id = 1"), 1)):
+        write(rows, batch_id)
+        stream = silver.stream_batches(spark, clean, "id bigint, amount bigint, batch_id bigint")
+        run_available_now(file_sink(stream, out, f"{tmp_path}/checkpoint"))
+    assert sorted(map(tuple, spark.read.parquet(out).select("batch_id", "id", "amount").collect())) == [(0, 1, 10), (1, 1, 10)]
+    assert spark.read.parquet(bad).count() == 1

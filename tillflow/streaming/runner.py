@@ -94,3 +94,14 @@ def overwrite_batch(df: DataFrame, table: str, batch_id: int, partition_by: Sequ
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(f"{table}/batch_id={batch_id}")
+
+
+def batch_written(spark: SparkSession, table: str, batch_id: int) -> bool:
+    """Whether ``<table>/batch_id=<n>`` was written to its end.
+
+    Streams that read the table take a rewritten file for a new one, so a replayed batch
+    must leave a finished folder alone.  A table therefore belongs to one checkpoint.
+    """
+    context = spark.sparkContext
+    done = context._jvm.org.apache.hadoop.fs.Path(f"{table}/batch_id={batch_id}/_SUCCESS")
+    return done.getFileSystem(context._jsc.hadoopConfiguration()).exists(done)

@@ -2,7 +2,8 @@
 
 Sales and expenses are classified once per micro-batch and both outputs are
 written from that one classification (``foreachBatch``).  Each batch lands in
-``batch_id=<n>`` folders that a replay overwrites, so a restart adds no row twice.
+``batch_id=<n>`` folders; a replay writes only those that were not finished, so a
+restart adds no row twice, neither to the tables nor to the streams that read them.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from tillflow.operators import facts, quality
 from tillflow.operators.dedup import latest_per_key
 from tillflow.operators.parse import flatten_cdc, parse_regions
 from tillflow.schemas import RECORD_KEY
-from tillflow.streaming.runner import batch_sink, file_sink, overwrite_batch
+from tillflow.streaming.runner import batch_sink, batch_written, file_sink, overwrite_batch
 from tillflow.sources.topics import stream_path
 
 SALES_DEDUP_DELAY = "10 minutes"
@@ -46,8 +47,10 @@ def _write_split(clean_path: str, quarantine_path: str, clean_partition_by: tupl
             good, bad = quality.split(batch)
             if clean_partition_by:
                 good = good.repartitionByRange(*[F.col(c) for c in (*clean_partition_by, *spread_by)])
-            overwrite_batch(good, clean_path, batch_id, clean_partition_by)
-            overwrite_batch(bad, quarantine_path, batch_id)
+            if not batch_written(batch.sparkSession, clean_path, batch_id):
+                overwrite_batch(good, clean_path, batch_id, clean_partition_by)
+            if not batch_written(batch.sparkSession, quarantine_path, batch_id):
+                overwrite_batch(bad, quarantine_path, batch_id)
         finally:
             batch.unpersist()
     return write
