@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tillflow.plans import cdc, jobs
+from tillflow.plans import cdc, jobs, ledger, loads
 from tillflow.schemas import EMPLOYEE_IMAGE
 from tillflow.session import scratch_path
 
@@ -114,6 +114,44 @@ def test_ledger_merge_rewrites_ledger_and_records_feed(spark, odd):
     assert Counter(map(tuple, mine.collect())) == Counter(map(tuple, whole.collect()))
 
 
+def test_employee_initial_load_adds_only_unknown_employees(spark, odd):
+    target = scratch_path(spark, "test-initial")
+    known = {r[0] for r in jobs.employee_dimension(spark, odd, target).select("employee_id").collect()}
+    first = {r[0] for r in cdc.employee_initial_load(spark, odd).select("employee_id").collect()}
+    for _ in range(2):
+        jobs.run_employee_initial_load(spark, odd, target)
+        rows = jobs.employee_dimension(spark, odd, target)
+        assert {r[0] for r in rows.select("employee_id").collect()} == known | first
+        assert rows.count() == spark.read.parquet(f"{odd}/employee_dimension.parquet").count() + len(first - known)
+
+
+def test_replaced_tables_and_id_marks_are_the_same_after_a_rerun(spark, odd):
+    target = scratch_path(spark, "test-replaced")
+    for _ in range(2):
+        jobs.run_regions_load(spark, odd, target)
+        jobs.run_employee_history_rebuild(spark, odd, target)
+        jobs.run_id_marks(spark, odd, target)
+        assert spark.read.parquet(f"{target}/regions").exceptAll(loads.batch_regions_load(spark, odd)).isEmpty()
+        assert spark.read.parquet(f"{target}/regions").count() == loads.batch_regions_load(spark, odd).count()
+        assert spark.read.parquet(f"{target}/employee_history").count() == cdc.employee_scd2_history_rebuild(spark, odd).count()
+        stored = {r["topic"]: r["last_id"] for r in jobs.id_marks(spark, target).collect()}
+        assert stored == {r["topic"]: r["last_id"] for r in loads.id_high_water_marks(spark, odd).collect()}
+        assert set(stored) == {"sales", "expenses", "employees", "regions"}
+
+
+def test_ledger_feed_is_consumed_once(spark, odd):
+    target = scratch_path(spark, "test-feed")
+    jobs.run_ledger_feed(spark, odd, target)
+    changes = spark.read.parquet(f"{target}/ledger_net_change")
+    expected = ledger.ledger_net_change_by_date(spark, odd)
+    assert sorted(map(tuple, changes.select(*expected.columns).collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+    after = _marks(spark, target)
+    assert after["sale_ledger"][1] == spark.read.parquet(f"{odd}/ledger_feed.parquet").agg(F.max("_commit_version")).first()[0]
+    jobs.run_ledger_feed(spark, odd, target)
+    assert _marks(spark, target) == after
+    assert spark.read.parquet(f"{target}/ledger_net_change").count() == expected.count()
+
+
 def test_last_week_replaces_only_its_partition(spark, small):
     table = f"{scratch_path(spark, 'test-weekly')}/weekly"
     jobs.publish_last_week(spark, small, table, dt.date(2026, 1, 28))

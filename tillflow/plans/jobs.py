@@ -22,28 +22,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators import facts, ledger, marks
-from tillflow.plans import cdc, reports
+from tillflow.operators.keys import with_surrogate_key
+from tillflow.plans import cdc, loads, reports
 from tillflow.plans.common import DEFAULT_AS_OF, prepare
+from tillflow.plans.ledger import consumed_feed_mark
 from tillflow.session import session_conf
 from tillflow.sources.control import advance_marks, mark_literal, newer_than_mark
-from tillflow.sources.sinks import batch_append, batch_overwrite, replace_partition
+from tillflow.sources.sinks import batch_append, batch_overwrite, insert_rows, replace_partition
 from tillflow.sources.topics import read_table, read_topic
 
 
 def control_table(spark: SparkSession, root: str, target: str) -> DataFrame:
     """The current control table: the newest state below ``target`` once there is one, else the given table."""
-    states = _stored(spark, f"{target}/progress_marks")
-    newest = None if states is None else states.agg(F.max("state")).first()[0]
-    if newest is None:
-        return read_table(spark, root, "progress_marks")
-    return states.filter(F.col("state") == newest).drop("state")
+    newest = _newest_state(spark, f"{target}/progress_marks")
+    return read_table(spark, root, "progress_marks") if newest is None else newest
 
 
 def save_control(new_control: DataFrame, target: str) -> None:
-    """Add a new state of the control table, in one file, so that readers see all of it or nothing."""
-    states = _stored(new_control.sparkSession, f"{target}/progress_marks")
+    """Add a new state of the control table."""
+    _add_state(new_control, f"{target}/progress_marks")
+
+
+def _newest_state(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest state of a small table kept as numbered states, or None where there is none."""
+    states = _stored(spark, path)
     newest = None if states is None else states.agg(F.max("state")).first()[0]
-    batch_append(new_control.withColumn("state", F.lit((newest or 0) + 1).cast("bigint")).coalesce(1), f"{target}/progress_marks")
+    return None if newest is None else states.filter(F.col("state") == newest).drop("state")
+
+
+def _add_state(table: DataFrame, path: str) -> None:
+    """Add a state in one file, so that readers see all of it or nothing."""
+    states = _stored(table.sparkSession, path)
+    newest = None if states is None else states.agg(F.max("state")).first()[0]
+    batch_append(table.withColumn("state", F.lit((newest or 0) + 1).cast("bigint")).coalesce(1), path)
 
 
 def _stored(spark: SparkSession, path: str) -> DataFrame | None:
@@ -116,6 +127,65 @@ def run_employee_merge(spark: SparkSession, root: str, target: str) -> None:
     save_control(advanced, target)
 
 
+def run_employee_initial_load(spark: SparkSession, root: str, target: str) -> None:
+    """Append the first version of every employee that the stored dimension doesn't know yet.
+
+    Columns that a first version lacks are null.  Rerunning adds nothing.
+    """
+    prepare(spark)
+    current = employee_dimension(spark, root, target)
+    path = f"{target}/employees_dimension/{_since(control_table(spark, root, target), 'employees')}"
+    new = cdc.employee_initial_load(spark, root).join(current.select("employee_id"), "employee_id", "left_anti")
+    top = current.agg(F.max("emp_sk")).first()[0]
+    keyed = with_surrogate_key(new, "emp_sk", ["employee_id"], base=0 if top is None else top + 1)
+    rows = insert_rows(keyed, current.schema).checkpoint(eager=True)
+    if _stored(spark, path) is None:
+        batch_overwrite(current.unionByName(rows), path)
+    elif not rows.isEmpty():
+        batch_append(rows, path)
+
+
+def run_employee_history_rebuild(spark: SparkSession, root: str, target: str) -> None:
+    """Replace the full-history employee dimension."""
+    batch_overwrite(cdc.employee_scd2_history_rebuild(spark, root), f"{target}/employee_history")
+
+
+def run_regions_load(spark: SparkSession, root: str, target: str) -> None:
+    """Replace the region table."""
+    batch_overwrite(loads.batch_regions_load(spark, root), f"{target}/regions")
+
+
+def id_marks(spark: SparkSession, target: str) -> DataFrame | None:
+    """The greatest id of each topic as last stored, or None before the first run."""
+    return _newest_state(spark, f"{target}/id_marks")
+
+
+def run_id_marks(spark: SparkSession, root: str, target: str) -> None:
+    """Store the greatest id of each topic; topics that this run doesn't cover keep theirs."""
+    new = loads.id_high_water_marks(spark, root)
+    old = id_marks(spark, target)
+    _add_state(new if old is None else marks.upsert_by_key(old, new, "topic"), f"{target}/id_marks")
+
+
+def run_ledger_feed(spark: SparkSession, root: str, target: str) -> None:
+    """Write the net change per sale date of the feed rows not consumed yet, then advance the ledger's feed mark.
+
+    The rows go to a folder named after the version they start from, which an interrupted run replaces.
+    """
+    prepare(spark)
+    ctl = control_table(spark, root, target)
+    feed = read_table(spark, root, "ledger_feed")
+    merged = _stored(spark, f"{target}/ledger_feed")
+    if merged is not None:
+        feed = feed.unionByName(merged.select(*feed.columns))
+    fresh = ledger.feed_after(feed, mark_literal(ctl, "sale_ledger", "last_version")).checkpoint(eager=True)
+    if fresh.isEmpty():
+        return
+    version = ctl.filter("topic_name = 'sale_ledger'").select("last_version").first()
+    batch_overwrite(ledger.net_change_by_date(fresh), f"{target}/ledger_net_change/after={version[0] if version and version[0] is not None else 'start'}")
+    save_control(consumed_feed_mark(ctl, fresh), target)
+
+
 def run_ledger_merge(spark: SparkSession, root: str, target: str) -> None:
     """Merge new sale rows into the ledger, record the merge's change feed, advance the mark.
 

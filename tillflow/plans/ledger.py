@@ -40,12 +40,14 @@ def ledger_net_change_by_date(spark: SparkSession, root: str) -> DataFrame:
     return ledger.net_change_by_date(_unconsumed_feed(spark, root))
 
 
-def ledger_version_mark(spark: SparkSession, root: str) -> DataFrame:
-    """Control table with the ledger's feed mark moved to the newest consumed version and time."""
-    feed = _unconsumed_feed(spark, root)
+def consumed_feed_mark(marks: DataFrame, feed: DataFrame) -> DataFrame:
+    """The control table after ``feed`` was consumed: the ledger's newest version and ingestion time."""
     batch = feed.agg(F.max("_commit_version").alias("last_version"),
                      F.max("ingestion_time").alias("last_ingestion_time")).select(
         F.lit("sale_ledger").alias("topic_name"), "last_ingestion_time", "last_version")
-    return advance_marks(control(spark, root), batch, ("last_ingestion_time", "last_version"))
+    return advance_marks(marks, batch, ("last_ingestion_time", "last_version"))
 
 
+def ledger_version_mark(spark: SparkSession, root: str) -> DataFrame:
+    """Control table with the ledger's feed mark moved to the newest consumed version and time."""
+    return consumed_feed_mark(control(spark, root), _unconsumed_feed(spark, root))
