@@ -45,9 +45,10 @@ def parse_sales(messages: DataFrame, keep_envelope: bool = True,
     return _parsed(messages, SALE, keep).select(*cols, *keep)
 
 
-def parse_expenses(messages: DataFrame, keep_envelope: bool = True) -> DataFrame:
-    """Expense payloads: id, employee, region, type, amount and times."""
-    keep = ENVELOPE if keep_envelope else []
+def parse_expenses(messages: DataFrame, keep_envelope: bool = True,
+                   extra: tuple[str, ...] = ()) -> DataFrame:
+    """Expense payloads: id, employee, region, type, amount and times; ``extra`` columns pass through."""
+    keep = [*(ENVELOPE if keep_envelope else []), *extra]
     names = ["expense_id", "employee_id", "region_id", "expense_type", "expense_amount",
              "event_time", "ingestion_time"]
     return _parsed(messages, EXPENSE, keep).select(*[F.col(f"_p.{n}").alias(n) for n in names], *keep)

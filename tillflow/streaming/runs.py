@@ -15,8 +15,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.operators.parse import parse_sales
-from tillflow.schemas import MESSAGE
+from tillflow.operators import quality
+from tillflow.operators.parse import parse_expenses, parse_sales
+from tillflow.schemas import MESSAGE, RECORD_KEY
 from tillflow.sources.topics import distinct_records
 
 SALE_COLUMNS = ["sales_id", "employee_id", "region_id", "product_id", "quantity", "amount",
@@ -69,3 +70,19 @@ def sales_dedup(records: DataFrame, delay: str = "10 minutes", bounded: bool = F
     kept = (sales.dropDuplicatesWithinWatermark(["sales_id"]) if bounded
             else sales.dropDuplicates(["sales_id"]))
     return kept.select(*SALE_COLUMNS, "run_date")
+
+
+def valid_expenses(records: DataFrame) -> DataFrame:
+    """Expenses that pass the clean table's rules: their record key, event_time and run_date."""
+    parsed = parse_expenses(records, extra=("run_date",))
+    return quality.split(quality.classify(parsed, quality.expenses_rules()))[0].select(*RECORD_KEY, "event_time", "run_date")
+
+
+def expenses_in_open_hours(records: DataFrame, delay: str = "30 minutes") -> DataFrame:
+    """Valid expenses whose hour the watermark of ``delay`` has not closed.
+
+    Deduplicating on the hour and the record key passes every record on, but drops those of
+    a closed hour one by one, so the stream's metrics count them.  State is cleared as hours close.
+    """
+    hours = valid_expenses(records).withWatermark("event_time", delay)
+    return hours.select(F.window("event_time", "1 hour").alias("hour"), *RECORD_KEY, "run_date").dropDuplicates(["hour", *RECORD_KEY])
