@@ -105,10 +105,10 @@ def test_repeated_lines_equal_all_pairs(spark, docs, empty):
         line = list(texts[draw.randrange(40)].split("\n")[0])
         line[draw.randrange(len(line))] = draw.choice(["", "x", "yz"])
         texts[i] = "".join(line) + "\nshort"
-    places = [(i, k, line.encode()) for i, t in texts.items() for k, line in enumerate(t.split("\n")) if len(line) >= 20]
+    places = [(i, k, line.encode()) for i, t in texts.items() for k, line in enumerate(t.split("\n"))]
     expected: dict[int, list[int]] = {}
     for n, (i, k, line) in enumerate(places):
-        if any(_edits(line, other) <= 2 for _, _, other in places[:n]):
+        if any(line == other or min(len(line), len(other)) >= 20 and _edits(line, other) <= 2 for _, _, other in places[:n]):
             expected.setdefault(i, []).append(k)
     table = spark.createDataFrame([(i, t, "keep") for i, t in texts.items()], "doc_id long, text string, repeated string")
     assert {r.node: r.repeated for r in lines.repeated_lines(table).collect()} == expected
@@ -119,6 +119,13 @@ def test_repeated_lines_equal_all_pairs(spark, docs, empty):
     assert lines.drop_repeated_lines(empty).count() == 0
 
 
+def test_short_lines_repeat_only_if_equal(spark):
+    texts = {1: "Contents\n\nPage 1\nthe river rose slowly that spring", 2: "Contents\n\nPage 2\n \t\nPage 2", 3: "Contents\n\nPage 1\nthe river rose slowly that spring", 4: "é\né"}
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.node: r.repeated for r in lines.repeated_lines(table).collect()} == {2: [0, 4], 3: [0, 2, 3], 4: [1]}
+    assert {r.doc_id: r.text for r in lines.drop_repeated_lines(table).collect()} == {1: texts[1], 2: "\nPage 2\n \t", 4: "é"}
+
+
 def test_base_patterns_equal_plain_search():
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
                 "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}

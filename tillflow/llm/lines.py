@@ -1,10 +1,12 @@
 """Remove lines that stand, with at most two edits, earlier in the corpus.
 
-Lines of at least 20 bytes are compared by edit distance over UTF-8 bytes.  A line is cut into
-three segments, one more than the edits allowed, so a similar line holds one of them unchanged,
-at a place that the lengths confine.  The segments of all lines and the substrings where a
-similar line's segment could stand are hashed and meet in buckets; lines that meet another one
-there are fetched, and a banded bit-parallel edit distance decides.
+Lines of at least 20 bytes are compared by edit distance over UTF-8 bytes.  In shorter ones two
+edits can change the meaning, so these have to be equal; blank ones stay, as they part paragraphs.
+
+A long line is cut into three segments, one more than the edits allowed, so a similar line holds
+one of them unchanged, at a place that the lengths confine.  The segments of all long lines and the
+substrings where a similar line's segment could stand are hashed and meet in buckets; lines that
+meet another one there are fetched, and a banded bit-parallel edit distance decides.
 
 A line only has to know the earliest line it resembles.  It is compared in that order up to the
 first hit, so thousands of variants of one line need few comparisons each, and no pairs are kept.
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.arrow import groups, map_batches, saved
 from tillflow.llm.packing import binaries, runs_of_equal
-from tillflow.llm.tokens import BLOCK_BYTES, by_size, mix, spans_hash, text_buffers
+from tillflow.llm.tokens import BLOCK_BYTES, by_size, mix, spans_hash, text_buffers, word_spans
 
 EDITS = 2
 LEAST_BYTES = 20
@@ -80,8 +82,14 @@ def _long_lines(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Place and hash of every line that is long or holds a word."""
     for batch in by_size(batches):
-        *_, owner, number, hashes = _long_lines(batch)
+        data, at = text_buffers(batch.column("text"))
+        starts, ends, owner, number = line_spans(data, at)
+        words = word_spans(data, at)[0]
+        counts = (ends - starts >= LEAST_BYTES) | (np.searchsorted(words, ends) > np.searchsorted(words, starts))
+        starts, ends, owner, number = (x[counts] for x in (starts, ends, owner, number))
+        hashes = spans_hash(data, starts, ends)
         yield pa.RecordBatch.from_arrays([batch.column("node").take(pa.array(owner)), pa.array(number.astype(np.int32)), pa.array(hashes.view(np.int64))], ["node", "number", "line"])
 
 
@@ -204,8 +212,8 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     A line is repeated if the same line, or one within two edits, stands earlier: in a document
     with a smaller key, or before it in its own.  Lines are judged on the input, not on what is
-    left.  Lines under 20 bytes are never repeated.  Keys are whole numbers; rows with a null key
-    have no lines.
+    left.  Lines under 20 bytes are repeated only if the same line stands earlier, and never if
+    they are blank.  Keys are whole numbers; rows with a null key have no lines.
     """
     source = docs.select(F.col(key).cast("long").alias("node"), F.col(text).alias("text")).filter("node is not null and text is not null")
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -234,14 +242,14 @@ def _drop(batches: Iterator[pa.RecordBatch], columns: int) -> Iterator[pa.Record
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without their repeated lines, other columns as they are; those left without any text go."""
+    """The documents without their repeated lines, other columns as they are; those left without any word go."""
     gone = repeated_lines(docs, key, text)
     others = [c for c in docs.columns if c != text]
     names = {c: f"column_{i}" for i, c in enumerate(others)} | {text: "text"}
     table = (docs.select(*[F.col(f"`{c}`").alias(n) for c, n in names.items()], F.col(f"`{key}`").cast("long").alias("node"))
              .join(gone, "node", "left").select(*names.values(), "repeated"))
     left = map_batches(table, lambda batches: _drop(batches, len(others)), table.drop("repeated").schema)
-    return left.filter(F.length("text") > 0).select(*[F.col(names[c]).alias(c) for c in docs.columns])
+    return left.filter(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*[F.col(names[c]).alias(c) for c in docs.columns])
 
 
 def repeated_line_numbers(spark, root: str) -> DataFrame:
