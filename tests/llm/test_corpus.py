@@ -144,6 +144,17 @@ def test_personal_data_in_odd_texts(spark, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_rare_kinds_of_personal_data_are_found(spark):
+    # The token, the numbers and the addresses are made up for the test.
+    few = ["token = q7Rk2mZp9Xw4Lt8Vb3Nc6Hd1", "order 12 4111111111111111 7"]
+    many = [f"write to user{i}@mail.example.org about order 1234 5678 {i:04}" for i in range(400)]
+    for texts in (few, few + many):
+        table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+        found = {r.doc_id: r.spans for r in personal_data.find_personal_data(table).filter("doc_id < 2").collect()}
+        assert found[0] == "secret:8:32"
+        assert texts != few or found[1] == "card:9:25"
+
+
 def test_language_is_learned_and_odd_texts_are_unknown(spark, docs, empty):
     draw = random.Random(4)
     rows = [(i, " ".join("".join(draw.choice(letters) for _ in range(5)) for _ in range(30)), name, "s", 0.0, "n", 1)
