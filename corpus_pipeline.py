@@ -17,8 +17,14 @@ LEAST_SCORE = 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that can be told; texts without letters go."""
-    found = identify(docs, fit(docs))
+    """Documents in a language that can be told; texts without letters go.
+
+    If no document names its language, none can be learned, and all texts with letters stay.
+    """
+    model = fit(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = identify(docs, model)
     return found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(*docs.columns)
 
 

@@ -13,6 +13,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tillflow.llm import decontamination, language, lines, mixing, near_duplicates, neighbours, personal_data, quality, repeated_text, tool_calls
 
 SCHEMA = "doc_id long, text string, lang string, source string, score double, node string, computed_from int"
@@ -167,6 +168,11 @@ def test_language_is_learned_and_odd_texts_are_unknown(spark, docs, empty):
     assert {r.lang_pred for r in language.identify(docs, language.fit(empty)).collect()} == {"und"}
 
 
+def test_texts_stay_if_no_language_is_named(spark, docs):
+    unnamed = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, unnamed, "").collect()} == set(TEXTS) - {0, 1, 2, 5}
+
+
 def test_quality_rules_separate_held_out_rows(spark, docs):
     draw = random.Random(6)
     rows = [(i, " ".join(draw.choice(["Then", "the", "river", "rose,", "slowly"]) + ("&&&" if i % 3 == 0 else "") for _ in range(40)), int(i % 3 > 0)) for i in range(300)]
