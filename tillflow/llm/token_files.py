@@ -103,6 +103,13 @@ class Encoder:
         return self.ids[np.repeat(start - before[:-1], size) + np.arange(before[-1])], np.diff(before[first])
 
 
+def _with(places: np.ndarray, others: np.ndarray, size: int) -> np.ndarray:
+    """Both lists of places up to ``size`` in one, in order and without repeats."""
+    marked = np.zeros(size + 1, bool)
+    marked[places] = marked[others] = True
+    return np.flatnonzero(marked)
+
+
 def word_pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The pieces of texts that :class:`Encoder` encodes apart, and the index of each text's first one (one more at the end)."""
     data, at = text_buffers(texts)
@@ -110,8 +117,7 @@ def word_pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     upper, letter = (data >= 65) & (data <= 90), ((data | 32) >= 97) & ((data | 32) <= 122)
     following = np.append(data[1:], 0)
     cuts = np.flatnonzero(letter & (following < 128) & (following > 32) & ~np.append(letter[1:], False)) + 1
-    cuts = cuts[cuts < len(data)]
-    starts, ends = np.union1d(starts, cuts), np.union1d(ends, cuts)
+    starts, ends = (_with(places, cuts[cuts < len(data)], len(data)) for places in (starts, ends))
     data = np.where(upper & (following < 128), data | 32, data)
     offsets = np.concatenate([[0], np.cumsum(ends - starts)])
     inside = np.repeat(starts - offsets[:-1], ends - starts) + np.arange(offsets[-1])
