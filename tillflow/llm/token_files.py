@@ -49,7 +49,7 @@ END_OF_DOCUMENT = 2
 SHARDS = ("part int, shard int, n_tokens long, keys array<long>, ends array<long>, base long, width int, "
           "pairs binary, lengths binary, sequence binary")
 
-_tokenizers: dict[str, Tokenizer] = {}
+_encoders: dict[tuple[str, bool], Encoder] = {}
 
 
 class Encoder:
@@ -63,9 +63,7 @@ class Encoder:
 
     def __init__(self, definition: str, by_words: bool):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core
-        if definition not in _tokenizers:
-            _tokenizers[definition] = Tokenizer.from_str(definition)
-        self.tokenizer = _tokenizers[definition]
+        self.tokenizer = Tokenizer.from_str(definition)
         self.by_words = by_words
         self.special = "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
         self._forget()
@@ -110,6 +108,14 @@ def _with(places: np.ndarray, others: np.ndarray, size: int) -> np.ndarray:
     return np.flatnonzero(marked)
 
 
+def encoder(definition: str, by_words: bool) -> Encoder:
+    """The encoder of this process, which keeps what it knows from task to task."""
+    if (definition, by_words) not in _encoders:
+        _encoders.clear()
+        _encoders[definition, by_words] = Encoder(definition, by_words)
+    return _encoders[definition, by_words]
+
+
 def word_pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The pieces of texts that :class:`Encoder` encodes apart, and the index of each text's first one (one more at the end)."""
     data, at = text_buffers(texts)
@@ -136,32 +142,24 @@ def compress(ids: np.ndarray, base: int, least: int = LEAST_USES) -> tuple[np.nd
     pairs, lengths = [np.zeros((0, 2), np.int64)], np.ones(base, np.int64)
     while len(sequence) > 1:
         keys = (sequence[:-1] << 32) | sequence[1:]
-        # Rare pairs mostly fall out by a cheap count of hashes, before the exact one.
+        # Counts of hashes, which are cheap, decide which pairs to try; what is taken is then counted exactly.
         hashed = ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
-        places = np.flatnonzero(np.bincount(hashed, minlength=1 << 20)[hashed] >= least)
-        different, which, counts = np.unique(keys[places], return_inverse=True, return_counts=True)
-        order = np.argsort(-counts, kind="stable")
-        rank_of = np.empty(len(order), np.int64)
-        rank_of[order] = np.arange(len(order))
-        none = len(order)
-        rank = np.full(len(keys) + 2, none)
-        rank[places + 1] = np.where(counts[which] >= least, rank_of[which], none)
-        starts, ends = runs_of_equal(rank)  # in a run of one pair, such as a a a a, every other place counts
-        rank[(np.arange(len(rank)) - np.repeat(starts, ends - starts)) % 2 == 1] = none
-        inner = rank[1:-1]
-        taken = np.flatnonzero((inner < rank[:-2]) & (inner < rank[2:]))
-        uses = np.bincount(inner[taken], minlength=none + 1)
-        new = np.flatnonzero(uses >= least)
-        number = np.full(none + 1, -1)
-        number[new] = len(lengths) + np.arange(len(new))
-        taken = taken[number[inner[taken]] >= 0]
+        counts = np.bincount(hashed, minlength=1 << 20)
+        priority = np.where(counts >= least, (counts << 20) + np.arange(1 << 20), 0)
+        weight = np.zeros(len(keys) + 2, np.int64)
+        weight[1:-1] = priority[hashed]
+        starts, ends = runs_of_equal(weight)  # in a run of one pair, such as a a a a, every other place counts
+        weight[(np.arange(len(weight)) - np.repeat(starts, ends - starts)) % 2 == 1] = 0
+        taken = np.flatnonzero((weight[1:-1] > weight[:-2]) & (weight[1:-1] > weight[2:]))
+        found, which, uses = np.unique(keys[taken], return_inverse=True, return_counts=True)
+        often = uses >= least
+        taken, which = taken[often[which]], which[often[which]]
         if len(taken) * 100 < len(sequence):
             break
-        found = different[order[new]]
-        pairs.append(np.stack([found >> 32, found & 0xFFFFFFFF], axis=1))
-        lengths = np.concatenate([lengths, lengths[pairs[-1]].sum(axis=1)])
-        sequence[taken] = number[inner[taken]]
+        sequence[taken] = (len(lengths) + np.cumsum(often) - 1)[which]
         sequence = np.delete(sequence, taken + 1)
+        pairs.append(np.stack([found[often] >> 32, found[often] & 0xFFFFFFFF], axis=1))
+        lengths = np.concatenate([lengths, lengths[pairs[-1]].sum(axis=1)])
     return sequence, np.concatenate(pairs), lengths[base:]
 
 
@@ -216,7 +214,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end: int = END
         definition = f.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = Encoder(definition, by_words)
+        encode = encoder(definition, by_words)
         part, shard = TaskContext.get().partitionId(), 0
         keys, sizes, ids, held = [], [], [], 0
         for batch in by_size(batches):
