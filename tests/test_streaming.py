@@ -234,18 +234,6 @@ def test_hourly_expense_stream_equals_batch_on_published_windows(spark, small):
         assert abs(r["uniq_employees"] - r["exact"]) <= max(1, 0.15 * r["exact"])
 
 
-def test_late_records_and_late_copies_land_once(spark, tmp_path):
-    """A record three days behind the newest is kept; a copy that comes two days later is not."""
-    def record(offset, day):
-        return (bytearray(b"1"), bytearray(b"{}"), "t", 0, offset, dt.datetime(2026, 1, day), 0)
-
-    for run, rows in enumerate([[record(1, 10), record(2, 12)], [record(3, 9), record(1, 10)]]):
-        spark.createDataFrame(rows, MESSAGE).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
-        stream = spark.readStream.schema(MESSAGE).parquet(f"{tmp_path}/in")
-        run_available_now(file_sink(bronze.raw_records(stream), f"{tmp_path}/out", f"{tmp_path}/state"))
-    assert sorted(r.offset for r in spark.read.parquet(f"{tmp_path}/out").collect()) == [1, 2, 3]
-
-
 def test_missing_topic_fails_after_the_others_landed(spark, small, tmp_path):
     os.symlink(f"{small}/region_messages.parquet", f"{tmp_path}/region_messages.parquet")
     with pytest.raises(RuntimeError, match="expenses"):

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillflow.schemas import JSON_OPTIONS
+from tillflow.operators.parse import payload, text
 
 
 def json_array_explode(df: DataFrame, column: str, schema: T.StructType, array_field: str,
@@ -15,7 +15,14 @@ def json_array_explode(df: DataFrame, column: str, schema: T.StructType, array_f
 
     A document whose array is empty, null or missing (or that does not parse)
     still gives one row, with a null element; other fields come along as parsed.
+    A value of another JSON type than the schema's is null.
     """
-    parsed = df.select(F.from_json(F.col(column), schema, JSON_OPTIONS).alias("_doc"))
-    others = [F.col(f"_doc.{f.name}").alias(f.name) for f in schema.fields if f.name != array_field]
-    return parsed.select(*others, F.explode_outer(F.col(f"_doc.{array_field}")).alias(element_name))
+    parsed = df.select(payload(column, schema).alias("_doc"))
+
+    def typed(value: Column, kind: T.DataType) -> Column:
+        return text(value) if isinstance(kind, T.StringType) else value
+
+    others = [typed(F.col("_doc")[f.name], f.dataType).alias(f.name) for f in schema.fields if f.name != array_field]
+    exploded = parsed.select(*others, F.explode_outer(F.col("_doc")[array_field]).alias("_element"))
+    return exploded.select(*[f.name for f in schema.fields if f.name != array_field],
+                           typed(F.col("_element"), schema[array_field].dataType.elementType).alias(element_name))

@@ -16,6 +16,7 @@ from tillflow.functions.text import title_case
 from tillflow.operators import quality
 from tillflow.operators.dedup import latest_per_key
 from tillflow.operators.parse import parse_expenses, parse_regions, parse_sales
+from tillflow.schemas import RECORD_KEY
 from tillflow.sources.control import newer_than_mark
 from tillflow.sources.topics import distinct_records
 
@@ -64,6 +65,20 @@ def classified_sales(messages: DataFrame, now: Column | None = None, watermark:
     return quality.classify(sales.select(*SALES_COLUMNS), quality.sales_rules())
 
 
+def accounted_sales(records: DataFrame, now: Column | None = None) -> DataFrame:
+    """Sales as :func:`classified_sales` gives them, with ``record_count``, how many records each stands for.
+
+    ``records`` holds each broker record once.  Of the records with one sales_id the first by
+    topic, partition and offset is kept, so the same records always give the same rows; all
+    null ids are one id.
+    """
+    parsed = parse_sales(records)
+    sale = F.struct(*[c for c in parsed.columns if c not in ("sales_id", *RECORD_KEY, "timestamp")])
+    kept = parsed.groupBy("sales_id").agg(F.min_by(sale, F.struct(*RECORD_KEY)).alias("_sale"), F.count(F.lit(1)).alias("record_count"))
+    sales = calendar_columns(kept.select("sales_id", "_sale.*", "record_count")).withColumn("processed_time", _now(now))
+    return quality.classify(sales.select(*SALES_COLUMNS, "record_count"), quality.sales_rules())
+
+
 def classified_expenses(messages: DataFrame, now: Column | None = None, distinct: bool = True,
                         days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
     """Parse expenses, title-case the type, add calendar columns and a reject reason.

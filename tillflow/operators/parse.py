@@ -10,16 +10,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillflow.schemas import (EMPLOYEE_CHANGE, EXPENSE, IMAGE_FIELDS, JSON_OPTIONS, RECORD_KEY,
+from tillflow.schemas import (EMPLOYEE_CHANGE, EMPLOYEE_IMAGE, EXPENSE, IMAGE_FIELDS, JSON_OPTIONS, RECORD_KEY,
                               REGION, SALE)
 
 ENVELOPE = RECORD_KEY + ["timestamp"]
 
 
+def _with_raw_text(kind: T.DataType) -> T.DataType:
+    """The type with every text as a variant, which keeps the JSON type that was sent."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _with_raw_text(f.dataType)) for f in kind.fields])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_with_raw_text(kind.elementType))
+    return T.VariantType() if isinstance(kind, T.StringType) else kind
+
+
+def _is_one_document(v: Column) -> Column:
+    """Whether a text holds one JSON value and nothing behind it, which ``from_json`` alone lets pass.
+
+    Where the first closing brace ends the text, nothing can follow.  Any other text is parsed as
+    the element of an array: more text after the first value then breaks the array or adds to it.
+    """
+    as_array = F.from_json(F.concat(F.lit("["), v, F.lit("]")), "array<struct<none:int>>", JSON_OPTIONS)
+    return (F.instr(v, "}") == F.length(v)) | (F.size(as_array) == 1)
+
+
 def payload(value: str | Column, schema: T.StructType) -> Column:
-    """``from_json`` of a UTF-8 payload; bad fields are null, bad documents all-null."""
-    v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v.cast("string"), schema, JSON_OPTIONS)
+    """The JSON object in a UTF-8 payload; bad fields are null, bad documents all-null.
+
+    Text fields are variants: read them with :func:`text`.
+    """
+    v = (F.col(value) if isinstance(value, str) else value).cast("string")
+    return F.from_json(F.when(_is_one_document(v), v), _with_raw_text(schema), JSON_OPTIONS)
+
+
+def text(field: Column) -> Column:
+    """A text field of a payload; a number, a boolean or an object in its place is null."""
+    return F.when(F.schema_of_variant(field) == "STRING", field.cast("string"))
+
+
+def _fields(parent: Column, schema: T.StructType, names: list[str], prefix: str = "") -> list[Column]:
+    """Fields of a parsed object as columns of their own."""
+    return [(text(parent[n]) if isinstance(schema[n].dataType, T.StringType) else parent[n]).alias(prefix + n) for n in names]
 
 
 def _parsed(messages: DataFrame, schema: T.StructType, keep: list[str] | tuple[str, ...]) -> DataFrame:
@@ -51,14 +83,14 @@ def parse_expenses(messages: DataFrame, keep_envelope: bool = True,
     keep = [*(ENVELOPE if keep_envelope else []), *extra]
     names = ["expense_id", "employee_id", "region_id", "expense_type", "expense_amount",
              "event_time", "ingestion_time"]
-    return _parsed(messages, EXPENSE, keep).select(*[F.col(f"_p.{n}").alias(n) for n in names], *keep)
+    return _parsed(messages, EXPENSE, keep).select(*_fields(F.col("_p"), EXPENSE, names), *keep)
 
 
 def parse_regions(messages: DataFrame, keep_envelope: bool = True) -> DataFrame:
     """Region payloads: id, name, operation and times."""
     keep = ENVELOPE if keep_envelope else []
     names = ["region_id", "region_name", "operation", "event_time", "ingestion_time"]
-    return _parsed(messages, REGION, keep).select(*[F.col(f"_p.{n}").alias(n) for n in names], *keep)
+    return _parsed(messages, REGION, keep).select(*_fields(F.col("_p"), REGION, names), *keep)
 
 
 def flatten_cdc(messages: DataFrame, now: Column | None = None, keep_envelope: bool = False,
@@ -73,9 +105,8 @@ def flatten_cdc(messages: DataFrame, now: Column | None = None, keep_envelope: b
         keep.append("value")
     p = F.col("_p")
     cols = [p["employee_id"].alias("employee_id")]
-    cols += [p["before"][f].alias(f"before_{f}") for f in IMAGE_FIELDS]
-    cols += [p["after"][f].alias(f"after_{f}") for f in IMAGE_FIELDS]
-    cols += [p["operation"].alias("operation"), p["event_time"].alias("event_time"),
+    cols += _fields(p["before"], EMPLOYEE_IMAGE, IMAGE_FIELDS, "before_") + _fields(p["after"], EMPLOYEE_IMAGE, IMAGE_FIELDS, "after_")
+    cols += [text(p["operation"]).alias("operation"), p["event_time"].alias("event_time"),
              p["ingestion_time"].alias("ingestion_time"),
              (now if now is not None else F.current_timestamp()).alias("processed_time")]
     extra = [c for c in keep if c != "value"]

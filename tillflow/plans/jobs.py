@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,42 +28,19 @@ from tillflow.plans.ledger import consumed_feed_mark
 from tillflow.session import session_conf
 from tillflow.sources.control import advance_marks, mark_literal, newer_than_mark
 from tillflow.sources.sinks import batch_append, batch_overwrite, insert_rows, replace_partition
+from tillflow.sources.states import add_state, newest_state, stored
 from tillflow.sources.topics import read_table, read_topic
 
 
 def control_table(spark: SparkSession, root: str, target: str) -> DataFrame:
     """The current control table: the newest state below ``target`` once there is one, else the given table."""
-    newest = _newest_state(spark, f"{target}/progress_marks")
+    newest = newest_state(spark, f"{target}/progress_marks")
     return read_table(spark, root, "progress_marks") if newest is None else newest
 
 
 def save_control(new_control: DataFrame, target: str) -> None:
     """Add a new state of the control table."""
-    _add_state(new_control, f"{target}/progress_marks")
-
-
-def _newest_state(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest state of a small table kept as numbered states, or None where there is none."""
-    states = _stored(spark, path)
-    newest = None if states is None else states.agg(F.max("state")).first()[0]
-    return None if newest is None else states.filter(F.col("state") == newest).drop("state")
-
-
-def _add_state(table: DataFrame, path: str) -> None:
-    """Add a state in one file, so that readers see all of it or nothing."""
-    states = _stored(table.sparkSession, path)
-    newest = None if states is None else states.agg(F.max("state")).first()[0]
-    batch_append(table.withColumn("state", F.lit((newest or 0) + 1).cast("bigint")).coalesce(1), path)
-
-
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None where nothing has been written."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as exc:
-        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return None
+    add_state(new_control, f"{target}/progress_marks")
 
 
 def _since(control: DataFrame, topic: str) -> str:
@@ -105,8 +81,8 @@ def run_expenses_load(spark: SparkSession, root: str, target: str) -> None:
 
 def employee_dimension(spark: SparkSession, root: str, target: str) -> DataFrame:
     """The employee dimension as of the 'employees' mark: the one stored below ``target``, else the given one."""
-    stored = _stored(spark, f"{target}/employees_dimension/{_since(control_table(spark, root, target), 'employees')}")
-    return read_table(spark, root, "employee_dimension") if stored is None else stored
+    merged = stored(spark, f"{target}/employees_dimension/{_since(control_table(spark, root, target), 'employees')}")
+    return read_table(spark, root, "employee_dimension") if merged is None else merged
 
 
 def run_employee_merge(spark: SparkSession, root: str, target: str) -> None:
@@ -139,7 +115,7 @@ def run_employee_initial_load(spark: SparkSession, root: str, target: str) -> No
     top = current.agg(F.max("emp_sk")).first()[0]
     keyed = with_surrogate_key(new, "emp_sk", ["employee_id"], base=0 if top is None else top + 1)
     rows = insert_rows(keyed, current.schema).checkpoint(eager=True)
-    if _stored(spark, path) is None:
+    if stored(spark, path) is None:
         batch_overwrite(current.unionByName(rows), path)
     elif not rows.isEmpty():
         batch_append(rows, path)
@@ -157,14 +133,14 @@ def run_regions_load(spark: SparkSession, root: str, target: str) -> None:
 
 def id_marks(spark: SparkSession, target: str) -> DataFrame | None:
     """The greatest id of each topic as last stored, or None before the first run."""
-    return _newest_state(spark, f"{target}/id_marks")
+    return newest_state(spark, f"{target}/id_marks")
 
 
 def run_id_marks(spark: SparkSession, root: str, target: str) -> None:
     """Store the greatest id of each topic; topics that this run doesn't cover keep theirs."""
     new = loads.id_high_water_marks(spark, root)
     old = id_marks(spark, target)
-    _add_state(new if old is None else marks.upsert_by_key(old, new, "topic"), f"{target}/id_marks")
+    add_state(new if old is None else marks.upsert_by_key(old, new, "topic"), f"{target}/id_marks")
 
 
 def run_ledger_feed(spark: SparkSession, root: str, target: str) -> None:
@@ -175,7 +151,7 @@ def run_ledger_feed(spark: SparkSession, root: str, target: str) -> None:
     prepare(spark)
     ctl = control_table(spark, root, target)
     feed = read_table(spark, root, "ledger_feed")
-    merged = _stored(spark, f"{target}/ledger_feed")
+    merged = stored(spark, f"{target}/ledger_feed")
     if merged is not None:
         feed = feed.unionByName(merged.select(*feed.columns))
     fresh = ledger.feed_after(feed, mark_literal(ctl, "sale_ledger", "last_version")).checkpoint(eager=True)

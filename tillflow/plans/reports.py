@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 from tillflow.functions.calendar import (week_of_month, week_of_month_first_day,
                                          week_of_month_month_end, week_of_month_prev_month)
 from tillflow.operators import metrics
+from tillflow.operators.payroll import payroll_exceptions
+from tillflow.operators.scd2 import attribute_to_versions, history_versions
+from tillflow.operators.summaries import SUMMARY_DDL, distinct_by_period, store_summaries
+from tillflow.plans.cdc import change_log
 from tillflow.plans.common import (DEFAULT_AS_OF, clean_expenses, clean_sales, regions)
 from tillflow.plans.loads import sales_load_clean
+from tillflow.session import scratch_path
+from tillflow.sources.topics import read_or_empty
 
 
 def hourly_regional_sales_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -114,8 +120,6 @@ def sales_by_role_and_department(spark: SparkSession, root: str) -> DataFrame:
     event date (rebuilt from the whole change log); sales with no valid version
     are reported under null role and department.
     """
-    from tillflow.operators.scd2 import attribute_to_versions, history_versions
-    from tillflow.plans.cdc import change_log
     versions = history_versions(change_log(spark, root))
     sales = clean_sales(spark, root).select("sales_id", "employee_id", "amount", "event_date")
     attributed = attribute_to_versions(sales, versions)
@@ -164,3 +168,15 @@ def expense_type_canonical_totals(spark: SparkSession, root: str) -> DataFrame:
 def weekly_product_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Per city and week, every product sold by revenue, with its rank of the week before."""
     return metrics.weekly_product_ranking(clean_sales(spark, root), regions(spark, root))
+
+
+def payroll_staff_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Employees unpaid on a pay day, paid while not on staff, or paid more than once."""
+    return payroll_exceptions(clean_expenses(spark, root), history_versions(change_log(spark, root)))
+
+
+def distinct_sellers_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct sellers and products per city for days, weeks and months, from stored hourly summaries."""
+    path = scratch_path(spark, "hourly-summaries")
+    store_summaries(clean_sales(spark, root), path)
+    return distinct_by_period(read_or_empty(spark, path, SUMMARY_DDL), regions(spark, root))

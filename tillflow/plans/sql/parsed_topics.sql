@@ -30,7 +30,7 @@ expenses_parsed AS (
         CASE WHEN json_type(j, '$.expense_id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$.expense_id') AS BIGINT) END AS expense_id,
         CASE WHEN json_type(j, '$.employee_id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$.employee_id') AS BIGINT) END AS employee_id,
         CASE WHEN json_type(j, '$.region_id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$.region_id') AS INTEGER) END AS region_id,
-        CASE WHEN json_type(j, '$.expense_type') NOT IN ('NULL') THEN json_extract_string(j, '$.expense_type') END AS expense_type,
+        CASE WHEN json_type(j, '$.expense_type') = 'VARCHAR' THEN json_extract_string(j, '$.expense_type') END AS expense_type,
         CASE WHEN json_type(j, '$.expense_amount') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$.expense_amount') AS BIGINT) END AS expense_amount,
         CASE WHEN json_type(j, '$.event_time') = 'VARCHAR' THEN try_strptime(json_extract_string(j, '$.event_time'), ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S']) END AS event_time,
         CASE WHEN json_type(j, '$.ingestion_time') = 'VARCHAR' THEN try_strptime(json_extract_string(j, '$.ingestion_time'), ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S']) END AS ingestion_time
@@ -45,7 +45,7 @@ regions_src AS (
 regions_parsed AS (
     SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", broker_time,
         CASE WHEN json_type(j, '$.region_id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$.region_id') AS INTEGER) END AS region_id,
-        CASE WHEN json_type(j, '$.region_name') NOT IN ('NULL') THEN json_extract_string(j, '$.region_name') END AS region_name,
+        CASE WHEN json_type(j, '$.region_name') = 'VARCHAR' THEN json_extract_string(j, '$.region_name') END AS region_name,
         CASE WHEN json_type(j, '$.event_time') = 'VARCHAR' THEN try_strptime(json_extract_string(j, '$.event_time'), ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S']) END AS event_time,
         CASE WHEN json_type(j, '$.ingestion_time') = 'VARCHAR' THEN try_strptime(json_extract_string(j, '$.ingestion_time'), ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S']) END AS ingestion_time
     FROM regions_src
@@ -60,16 +60,16 @@ employees_parsed AS (
     SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", broker_time, payload,
         CASE WHEN json_type(j, '$.employee_id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$.employee_id') AS BIGINT) END AS employee_id,
         CASE WHEN json_type(j, '$.after') = 'OBJECT' THEN json_extract(j, '$.after') END AS aft,
-        CASE WHEN json_type(j, '$.operation') NOT IN ('NULL') THEN json_extract_string(j, '$.operation') END AS operation,
+        CASE WHEN json_type(j, '$.operation') = 'VARCHAR' THEN json_extract_string(j, '$.operation') END AS operation,
         CASE WHEN json_type(j, '$.event_time') = 'VARCHAR' THEN try_strptime(json_extract_string(j, '$.event_time'), ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S']) END AS event_time,
         CASE WHEN json_type(j, '$.ingestion_time') = 'VARCHAR' THEN try_strptime(json_extract_string(j, '$.ingestion_time'), ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S']) END AS ingestion_time
     FROM employees_src
 ),
 employees_flat AS (
     SELECT *,
-        CASE WHEN json_type(aft, '$.employee_name') NOT IN ('NULL') THEN json_extract_string(aft, '$.employee_name') END AS after_employee_name,
-        CASE WHEN json_type(aft, '$.role') NOT IN ('NULL') THEN json_extract_string(aft, '$.role') END AS after_role,
-        CASE WHEN json_type(aft, '$.department') NOT IN ('NULL') THEN json_extract_string(aft, '$.department') END AS after_department,
+        CASE WHEN json_type(aft, '$.employee_name') = 'VARCHAR' THEN json_extract_string(aft, '$.employee_name') END AS after_employee_name,
+        CASE WHEN json_type(aft, '$.role') = 'VARCHAR' THEN json_extract_string(aft, '$.role') END AS after_role,
+        CASE WHEN json_type(aft, '$.department') = 'VARCHAR' THEN json_extract_string(aft, '$.department') END AS after_department,
         CASE WHEN json_type(aft, '$.region_id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(aft, '$.region_id') AS INTEGER) END AS after_region_id,
         CASE WHEN json_type(aft, '$.joining_date') = 'VARCHAR' THEN CAST(try_strptime(json_extract_string(aft, '$.joining_date'), '%Y-%m-%d') AS DATE) END AS after_joining_date,
         CASE WHEN json_type(aft, '$.salary') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(aft, '$.salary') AS BIGINT) END AS after_salary

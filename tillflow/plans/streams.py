@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillflow.operators import metrics
 from tillflow.operators.facts import EXPENSES_COLUMNS, SALES_COLUMNS
+from tillflow.operators.offsets import with_gaps
 from tillflow.plans.cdc import FLAT_COLUMNS
 from tillflow.plans.common import DEFAULT_AS_OF, prepare
 from tillflow.session import scratch_path
@@ -153,11 +154,22 @@ def bronze_topic_ingest(spark: SparkSession, root: str) -> DataFrame:
     paths = bronze.land_topics(spark, root, ws.table("raw"), ws.checkpoint("raw"))
     out = None
     for path in paths.values():
-        part = spark.read.parquet(path).select(*bronze.RAW_COLUMNS)
+        part = bronze.read_raw(spark, path)
         out = part if out is None else out.unionByName(part)
     return out
 
 
+def landed_offset_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic and partition, the unbroken offset ranges landed in the raw tables and the gaps between them."""
+    prepare(spark)
+    ws = Workspace(spark, "landed_offsets")
+    out = None
+    for path in bronze.land_topics(spark, root, ws.table("raw"), ws.checkpoint("raw")).values():
+        part = bronze.landed_ranges(spark, path)
+        out = part if out is None else out.unionByName(part)
+    return with_gaps(out)
+
+
 def _gold_sales_run(spark: SparkSession, root: str, label: str, build) -> DataFrame:
     prepare(spark)
     ws = Workspace(spark, label)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillflow.schemas import MESSAGE, TOPIC_TABLES
 
@@ -29,6 +30,16 @@ def read_topic(spark: SparkSession, root: str, topic: str, partitions: int | Non
     return df.repartition(partitions) if partitions else df
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """Batch read of a table; one that no job has written yet has no rows."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def topic_exists(spark: SparkSession, root: str, topic: str) -> bool:
     """Whether the table of ``topic`` can be read."""
     try:

@@ -105,3 +105,10 @@ def batch_written(spark: SparkSession, table: str, batch_id: int) -> bool:
     context = spark.sparkContext
     done = context._jvm.org.apache.hadoop.fs.Path(f"{table}/batch_id={batch_id}/_SUCCESS")
     return done.getFileSystem(context._jsc.hadoopConfiguration()).exists(done)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists, so that a stream can start before its first file arrives."""
+    context = spark.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(context._jsc.hadoopConfiguration()).mkdirs(folder)

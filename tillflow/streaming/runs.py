@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from tillflow.operators import quality
 from tillflow.operators.parse import parse_expenses, parse_sales
 from tillflow.schemas import MESSAGE, RECORD_KEY
-from tillflow.sources.topics import distinct_records
+from tillflow.sources.topics import distinct_records, read_or_empty
 
 SALE_COLUMNS = ["sales_id", "employee_id", "region_id", "product_id", "quantity", "amount",
                 "event_time"]
+KEPT_DDL = ("sales_id bigint, employee_id bigint, region_id int, product_id int, quantity int, "
+            "amount bigint, event_time timestamp, run_date date")
 
 
 def run_dates(messages: DataFrame) -> list[dt.date]:
@@ -43,7 +45,7 @@ def deliver_daily(messages: DataFrame, inbox: str, run: Callable[[dt.date], None
     (records.repartitionByRange(F.col("run_date"), F.col("partition"), F.col("offset"))
      .write.mode("overwrite").partitionBy("run_date").parquet(staged))
     spark = messages.sparkSession
-    dates = run_dates(spark.read.parquet(staged).select("timestamp"))
+    dates = run_dates(read_or_empty(spark, staged, messages.schema).select("timestamp"))
     for d in dates:
         day = spark.read.schema(messages.schema).parquet(f"{staged}/run_date={d.isoformat()}")
         day.write.mode("overwrite").parquet(f"{inbox}/run_date={d.isoformat()}")

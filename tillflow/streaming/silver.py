@@ -15,8 +15,8 @@ from tillflow.operators import facts, quality
 from tillflow.operators.dedup import latest_per_key
 from tillflow.operators.parse import flatten_cdc, parse_regions
 from tillflow.schemas import RECORD_KEY
-from tillflow.streaming.runner import batch_sink, batch_written, file_sink, overwrite_batch
-from tillflow.sources.topics import stream_path
+from tillflow.sources.topics import read_or_empty, stream_path
+from tillflow.streaming.runner import batch_sink, batch_written, file_sink, make_folder, overwrite_batch
 
 SALES_DEDUP_DELAY = "10 minutes"
 
@@ -82,16 +82,11 @@ def latest_snapshot(spark: SparkSession, table: str, schema_ddl: str,
 
     An absent table reads as empty.
     """
-    try:
-        snaps = spark.read.schema(f"{schema_ddl}, batch_id bigint").parquet(table)
-        if before_batch is not None:
-            snaps = snaps.filter(F.col("batch_id") < before_batch)
-        newest = snaps.agg(F.max("batch_id").alias("batch_id"))
-        return snaps.join(newest, "batch_id").drop("batch_id")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        return spark.createDataFrame([], schema_ddl)
+    snaps = read_or_empty(spark, table, f"{schema_ddl}, batch_id bigint")
+    if before_batch is not None:
+        snaps = snaps.filter(F.col("batch_id") < before_batch)
+    newest = snaps.agg(F.max("batch_id").alias("batch_id"))
+    return snaps.join(newest, "batch_id").drop("batch_id")
 
 
 REGION_SNAPSHOT_DDL = ("region_id int, region_name string, event_time timestamp, "
@@ -126,10 +121,11 @@ def cdc_flatten(messages: DataFrame, path: str, checkpoint: str):
 
 
 def read_batches(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
-    """Batch read of a table written in ``batch_id=<n>`` folders."""
-    return spark.read.schema(schema_ddl).parquet(path)
+    """Batch read of a table written in ``batch_id=<n>`` folders; no rows before the first batch."""
+    return read_or_empty(spark, path, schema_ddl)
 
 
 def stream_batches(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
     """Stream read of a table written in ``batch_id=<n>`` folders (new batches only)."""
+    make_folder(spark, path)
     return spark.readStream.schema(schema_ddl).parquet(stream_path(path))
