@@ -24,4 +24,4 @@ def silver_sales_compact(spark: SparkSession, root: str) -> DataFrame:
     table = silver.read_batches(spark, clean, SALES_DDL).select(*SALES_COLUMNS)
     target = ws.table("sales_compacted")
     compact(table, target, "event_date", "region_id", "sales_id")
-    return spark.read.parquet(target).select(*SALES_COLUMNS)
+    return spark.read.schema(table.schema).parquet(target).select(*SALES_COLUMNS)

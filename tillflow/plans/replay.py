@@ -15,6 +15,7 @@ from tillflow.operators import facts
 from tillflow.plans.common import prepare
 from tillflow.plans.streams import Workspace
 from tillflow.sources.states import add_state, newest_state, state_number
+from tillflow.sources.topics import read_or_empty
 from tillflow.streaming import bronze
 
 ID_COLUMNS = {"sales": "sales_id", "expenses": "expense_id"}
@@ -29,7 +30,7 @@ def _classified(topic: str, raw: DataFrame) -> DataFrame:
 
 def _rows(spark: SparkSession, target: str, topic: str, replay: int) -> DataFrame:
     schema = _classified(topic, spark.createDataFrame([], bronze.RAW_DDL)).schema
-    return spark.read.schema(schema).parquet(f"{target}/replay={replay}/{topic}")
+    return read_or_empty(spark, f"{target}/replay={replay}/{topic}", schema)
 
 
 def _outcomes(topic: str, rows: DataFrame) -> DataFrame:
@@ -56,9 +57,10 @@ def replay_clean_tables(spark: SparkSession, raw_root: str, target: str) -> None
     add_state(counts, outcomes)
 
 
-def outcomes(spark: SparkSession, target: str) -> DataFrame | None:
-    """Records per topic and outcome of the newest finished replay, or None before the first."""
-    return newest_state(spark, f"{target}/outcomes")
+def outcomes(spark: SparkSession, target: str) -> DataFrame:
+    """Records per topic and outcome of the newest finished replay; no rows before the first."""
+    newest = newest_state(spark, f"{target}/outcomes")
+    return spark.createDataFrame([], "topic string, outcome string, record_count bigint") if newest is None else newest
 
 
 def clean_table(spark: SparkSession, target: str, topic: str) -> DataFrame:

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from tillflow.operators import metrics
 from tillflow.operators.facts import EXPENSES_COLUMNS, SALES_COLUMNS
 from tillflow.operators.offsets import with_gaps
-from tillflow.plans.cdc import FLAT_COLUMNS
+from tillflow.plans.cdc import FLAT_COLUMNS, change_log
 from tillflow.plans.common import DEFAULT_AS_OF, prepare
 from tillflow.session import scratch_path
-from tillflow.sources.topics import stream_topic
+from tillflow.sources.topics import read_or_empty, stream_topic
 from tillflow.streaming import bronze, gold, silver
 from tillflow.streaming.runner import run_all_available_now, run_available_now
 
@@ -38,6 +38,11 @@ EXPENSES_DDL = ("expense_id bigint, employee_id bigint, region_id int, expense_t
 EXPENSES_QUARANTINE_DDL = EXPENSES_DDL.replace(", batch_id bigint", ", reject_reason string, batch_id bigint")
 
 
+def _published(spark: SparkSession, path: str, batch_form: DataFrame) -> DataFrame:
+    """What a stream wrote, with the columns of its batch form, as a stream without rows writes no file."""
+    return read_or_empty(spark, path, batch_form.schema)
+
+
 class Workspace:
     """Folders of one end-to-end run: tables and checkpoints side by side."""
 
@@ -144,7 +149,7 @@ def employee_cdc_flatten(spark: SparkSession, root: str) -> DataFrame:
     path = ws.table("employee_changes")
     run_available_now(silver.cdc_flatten(stream_topic(spark, root, "employees"), path,
                                          ws.checkpoint("employee_changes")))
-    return spark.read.parquet(path).select(*FLAT_COLUMNS)
+    return _published(spark, path, change_log(spark, root)).select(*FLAT_COLUMNS)
 
 
 def bronze_topic_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -170,7 +175,7 @@ def landed_offset_ranges(spark: SparkSession, root: str) -> DataFrame:
     return with_gaps(out)
 
 
-def _gold_sales_run(spark: SparkSession, root: str, label: str, build) -> DataFrame:
+def _gold_sales_run(spark: SparkSession, root: str, label: str, build, batch_form) -> DataFrame:
     prepare(spark)
     ws = Workspace(spark, label)
     run_silver(ws, root, sales=True, regions=True)
@@ -178,17 +183,17 @@ def _gold_sales_run(spark: SparkSession, root: str, label: str, build) -> DataFr
     sales = silver.stream_batches(spark, ws.table("sales"), SALES_DDL)
     out = ws.table(label)
     run_available_now(build(sales, regions, out, ws.checkpoint(label)))
-    return spark.read.parquet(out)
+    return _published(spark, out, batch_form(silver.read_batches(spark, ws.table("sales"), SALES_DDL), regions))
 
 
 def hourly_regional_sales(spark: SparkSession, root: str) -> DataFrame:
     """Hourly regional sales as the stream publishes them: closed windows only."""
-    return _gold_sales_run(spark, root, "hourly_sales", gold.hourly_sales)
+    return _gold_sales_run(spark, root, "hourly_sales", gold.hourly_sales, metrics.hourly_sales)
 
 
 def daily_regional_sales(spark: SparkSession, root: str) -> DataFrame:
     """Daily regional sales as the stream publishes them: closed days only."""
-    return _gold_sales_run(spark, root, "daily_sales", gold.daily_sales)
+    return _gold_sales_run(spark, root, "daily_sales", gold.daily_sales, metrics.daily_sales)
 
 
 def hourly_regional_expenses(spark: SparkSession, root: str) -> DataFrame:
@@ -200,7 +205,7 @@ def hourly_regional_expenses(spark: SparkSession, root: str) -> DataFrame:
     expenses = silver.stream_batches(spark, ws.table("expenses"), EXPENSES_DDL)
     out = ws.table("hourly_expenses")
     run_available_now(gold.hourly_expenses(expenses, regions, out, ws.checkpoint("hourly_expenses")))
-    return spark.read.parquet(out)
+    return _published(spark, out, metrics.hourly_expenses(silver.read_batches(spark, ws.table("expenses"), EXPENSES_DDL), regions))
 
 
 def _profit_run(spark: SparkSession, root: str, label: str, size: str, delay: str,
@@ -214,7 +219,8 @@ def _profit_run(spark: SparkSession, root: str, label: str, size: str, delay: st
     out = ws.table(label)
     run_available_now(gold.profit(sales, expenses, regions, out, ws.checkpoint(label), size, delay,
                                   shared_watermark=shared))
-    return spark.read.parquet(out)
+    ledger = metrics.ledger_union(silver.read_batches(spark, ws.table("sales"), SALES_DDL), silver.read_batches(spark, ws.table("expenses"), EXPENSES_DDL))
+    return _published(spark, out, metrics.windowed_profit(ledger, regions, size, with_hour=size == "1 hour"))
 
 
 def hourly_regional_profit(spark: SparkSession, root: str) -> DataFrame:

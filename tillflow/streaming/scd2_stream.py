@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tillflow.operators import scd2
 from tillflow.operators.parse import flatten_cdc
+from tillflow.sources.topics import read_or_empty
 from tillflow.streaming.runner import batch_sink, overwrite_batch
 
 DIMENSION_DDL = ("employee_sk bigint, employee_id bigint, employee_name string, role string, "
@@ -51,8 +52,7 @@ class DimensionStore:
         return f"{self.root}/versions"
 
     def _stored(self) -> DataFrame:
-        return (self.spark.read.schema(f"{STORED_DDL}, batch_id bigint, is_current boolean")
-                .parquet(self.versions_path))
+        return read_or_empty(self.spark, self.versions_path, f"{STORED_DDL}, batch_id bigint, is_current boolean")
 
     def current(self, before_batch: int | None = None) -> DataFrame:
         """Open versions after the newest batch (before ``before_batch`` when given).
@@ -73,17 +73,11 @@ class DimensionStore:
             except Exception as exc:
                 if "PATH_NOT_FOUND" not in str(exc):
                     raise
-        try:
-            stored = self._stored()
-            if before_batch is not None:
-                stored = stored.filter(F.col("batch_id") < before_batch)
-            newest = stored.agg(F.max("batch_id").alias("batch_id"))
-            return (stored.join(newest, "batch_id").filter(F.col("is_current"))
-                    .select(*DIMENSION_COLUMNS))
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
-            return self.spark.createDataFrame([], DIMENSION_DDL)
+        stored = self._stored()
+        if before_batch is not None:
+            stored = stored.filter(F.col("batch_id") < before_batch)
+        newest = stored.agg(F.max("batch_id").alias("batch_id"))
+        return stored.join(newest, "batch_id").filter(F.col("is_current")).select(*DIMENSION_COLUMNS)
 
     def versions(self) -> DataFrame:
         """Every version: those closed by any batch plus the newest open snapshot."""
