@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tillflow.llm import decontamination, language, lines, mixing, near_duplicates, neighbours, personal_data, quality, repeated_text, tool_calls
+from tillflow.llm import arrow, decontamination, language, lines, mixing, near_duplicates, neighbours, personal_data, quality, repeated_text, tool_calls
 
 SCHEMA = "doc_id long, text string, lang string, source string, score double, node string, computed_from int"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -232,3 +232,26 @@ def test_neighbours_equal_brute_force(spark):
         expected += [(q, rank, i) for rank, (_, i) in enumerate(near, 1)]
     assert sorted((r.query_id, r.rank, r.vec_id) for r in found) == expected
     assert neighbours.nearest(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_a_sample_is_drawn_from_any_number_of_rows(spark):
+    rows = spark.range(200_000)
+    assert arrow.drawn(rows, 300_000, 200_000, "id").count() == 200_000
+    assert 1500 < arrow.drawn(rows, 2000, 200_000, "id").count() < 2500
+    # As if the rows were part of a table of 10^13: fifty of them stand for 2 * 10^9 drawn ones.
+    assert 20 < arrow.drawn(spark.range(250_000), 2 * 10**9, 10**13, "id").count() < 90
+
+
+def test_personal_data_does_not_depend_on_partitions(spark, small):
+    docs = spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text")
+    one, other = (sorted(map(tuple, personal_data.find_personal_data(docs.repartition(n, "text")).collect())) for n in (3, 11))
+    assert one == other
+
+
+def test_arguments_without_a_text_form_are_bad_json(spark):
+    # Calls made up for the test: a number beyond a double, half a character, a tool without a schema.
+    calls = [("a", "1", 1, "f", '{"x":1e999}', []), ("a", "2", 2, "f", '{"x":"\\ud800"}', []), ("a", "3", 3, "f", '{"x":1}', [])]
+    calls = spark.createDataFrame(calls, "conv_id string, call_id string, turn int, tool string, arguments string, needs array<string>")
+    results = spark.createDataFrame([("a", "3", 4, "done")], "conv_id string, call_id string, turn int, content string")
+    out = tool_calls.link(calls, results, spark.createDataFrame([("f", None)], "tool string, schema string"))
+    assert {r.call_id: r.status for r in out.collect()} == {"1": "bad_json", "2": "bad_json", "3": "ok"}

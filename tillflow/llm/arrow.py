@@ -9,7 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,6 +63,12 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def drawn(df: DataFrame, most: int, rows: int, *by: str | Column) -> DataFrame:
+    """About ``most`` of the ``rows`` rows of ``df``, or all if it has no more, chosen by a hash of ``by``."""
+    steps = 10**18  # fine enough for any table: a share never rounds down to nothing
+    return df if rows <= most else df.filter(F.pmod(F.xxhash64(*by), F.lit(steps)) < most * steps // rows)
+
+
 def small_enough(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcasting if it has at most ``most`` rows; else as it is, so Spark shuffles it."""
     return F.broadcast(df) if df.count() <= most else df

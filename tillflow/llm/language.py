@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.arrow import map_batches, with_computed
+from tillflow.llm.arrow import drawn, map_batches, with_computed
 from tillflow.llm.tokens import by_size, text_buffers
 
 UNKNOWN = "und"
@@ -73,8 +73,7 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc
     """
     labelled = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")).filter("lang is not null")
     rows = labelled.select("lang").count()
-    share = min(1.0, sample_rows / max(rows, 1))
-    chosen = labelled.filter(F.pmod(F.xxhash64("key", F.lit("language")), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = drawn(labelled, sample_rows, rows, "key", F.lit("language"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.llm.arrow import map_batches, saved
+from tillflow.llm.arrow import drawn, map_batches, saved
 
 CURVES = 4
 AXES = 6
@@ -66,8 +66,7 @@ def usable(vectors: DataFrame, key: str, embedding: str) -> DataFrame:
 
 def _on_curves(points: DataFrame, width: int) -> DataFrame:
     """Each point once for each curve: curve, place, id, asked, vector."""
-    share = min(1.0, SAMPLE_ROWS / max(1, points.count()))
-    sample = points.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000)).select("vector").collect()
+    sample = drawn(points, SAMPLE_ROWS, points.count(), "id").select("vector").collect()
     draw = np.random.default_rng(0)
     directions = [np.linalg.qr(draw.normal(size=(width, min(AXES, width))))[0] for _ in range(CURVES)]
     known = np.array([r.vector for r in sample]).reshape(-1, width)

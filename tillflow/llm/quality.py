@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.arrow import saved, with_computed
+from tillflow.llm.arrow import drawn, saved, with_computed
 from tillflow.llm.language import fold
 from tillflow.llm.tokens import mix, spans_hash, text_buffers, word_spans
 
@@ -116,8 +116,7 @@ def fit(labelled: DataFrame, label: str = "label", key: str = "doc_id", sample_r
     count, mean = rows.agg(F.count("label"), F.avg("label")).first()
     if not count or mean in (0, 1):
         return (0.0 if not count else float(np.log(99)) * (1 if mean else -1)), []
-    draw = F.pmod(F.xxhash64("key", F.lit("quality")), F.lit(1_000_000))
-    chosen = rows.filter(draw < int(1e6 * min(1.0, sample_rows / count))).transform(saved)
+    chosen = drawn(rows, sample_rows, count, "key", F.lit("quality")).transform(saved)
     forest = RandomForestClassifier(featuresCol="vector", labelCol="label", numTrees=TREES, maxDepth=DEPTH, seed=SEED)
     rules = paths(forest.fit(chosen.select("label", array_to_vector(F.array(*STATISTICS)).alias("vector"))).toDebugString)
     if not rules:

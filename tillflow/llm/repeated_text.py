@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.arrow import map_batches
+from tillflow.llm.arrow import drawn, map_batches
 from tillflow.llm.packing import POSTED, by_node, from_planes, planes, post_to_nodes, runs_of_equal
 from tillflow.llm.tokens import by_size, mix, text_buffers
 
@@ -314,8 +314,7 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     posted = map_batches(source, _post(buckets), "bucket int, known boolean, nodes binary, tags binary")
     answers = map_batches(posted.repartition(buckets, "bucket"), _answer(buckets), POSTED)
-    share = min(1.0, SAMPLE_ROWS / max(1, source.select("node").count()))
-    sample = source.filter(F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = drawn(source, SAMPLE_ROWS, source.select("node").count(), "node")
     tokens = np.sort(np.array([r.token for r in map_batches(sample, _tokens, "token long").collect()], np.int64).view(np.uint64))
     splitters = np.unique(tokens[np.linspace(0, len(tokens) - 1, buckets + 1).astype(int)[1:-1]]) if len(tokens) else tokens
     strings = map_batches(source.join(by_node(answers, buckets, "u4"), "node"), _extract(splitters), "part int, nodes binary, starts binary, counts binary, strings binary")

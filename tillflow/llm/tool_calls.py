@@ -96,7 +96,7 @@ def link(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
     ``status`` is ok, no_result, no_call, unknown_tool, bad_json, bad_arguments or circular;
     ``message`` is the canonical JSON of every row, with arguments as text if they don't parse.
     Of calls that share an id the first by turn, then arguments, counts, and so with results.
-    Rows whose conv_id or call_id is null are left out.
+    Rows whose conv_id or call_id is null are left out.  A null schema takes any arguments.
     """
     named = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
     first = calls.filter(named).groupBy("conv_id", "call_id").agg(F.min(F.struct(
@@ -111,13 +111,14 @@ def link(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
     rows = tools.select("tool", "schema").limit(MOST_TOOLS + 1).collect()
     if len(rows) > MOST_TOOLS:
         raise ValueError(f"more than {MOST_TOOLS} tools")
-    schemas = {r.tool: json.loads(r.schema) for r in rows}
+    schemas = {r.tool: json.loads(r.schema or "{}") for r in rows}
 
     def state(row: dict) -> tuple[str, str | None, Any]:
         if not row["called"]:
             return "no_call", None, None
         try:
             arguments = json.loads(row["arguments"] or "", parse_constant=_no_constant)
+            canonical(arguments).encode()  # numbers beyond a double and half characters parse, but have no text
         except (ValueError, RecursionError) as problem:
             return "bad_json", str(problem), row["arguments"]
         if row["tool"] not in schemas:
