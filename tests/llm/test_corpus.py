@@ -255,3 +255,17 @@ def test_arguments_without_a_text_form_are_bad_json(spark):
     results = spark.createDataFrame([("a", "3", 4, "done")], "conv_id string, call_id string, turn int, content string")
     out = tool_calls.link(calls, results, spark.createDataFrame([("f", None)], "tool string, schema string"))
     assert {r.call_id: r.status for r in out.collect()} == {"1": "bad_json", "2": "bad_json", "3": "ok"}
+
+
+def test_the_pipeline_keeps_new_texts_and_their_columns(spark, tmp_path):
+    draw = random.Random(8)
+    words = ["".join(draw.choice("abcdefghij") for _ in range(7)) for _ in range(400)]
+    texts = [" ".join(draw.choice(words) for _ in range(60)) for _ in range(60)]
+    leak = " ".join(draw.choice(words) for _ in range(20))
+    rows = [(i, t, "en", "s", len(t or ""), i / 7, -1) for i, t in enumerate([*texts, texts[3], leak, None, "", "123 !"])]
+    ddl = "doc_id long, text string, lang string, source string, n_chars long, score double, taken int"
+    spark.createDataFrame(rows, ddl).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    out = {r.doc_id: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert set(out) <= set(range(60)) and len(out) >= 55  # no copy, leak or text without letters
+    assert all(r.text == texts[i] and r.score == i / 7 and r.taken >= 60 for i, r in out.items())
