@@ -24,8 +24,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = fit(docs)
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = identify(docs, model)
-    return found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(*docs.columns)
+    own = {c: f"own {c}" for c in ("lang_pred", "score") if c in docs.columns}  # columns that the result would replace
+    found = identify(docs.withColumnsRenamed(own), model).filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE))
+    return found.drop("lang_pred", "score").withColumnsRenamed({new: c for c, new in own.items()}).select(*docs.columns)
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,9 +46,12 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the mix takes, with the words it takes of each and how often it reads them."""
+    """The documents that the mix takes, with taken, the words it takes of each, and repeats, how often it reads them.
+
+    Columns of these names are replaced.
+    """
     taken = mix(docs).filter("taken > 0").select("doc_id", "taken", (F.col("taken") / F.col("size")).cast("int").alias("repeats"))
-    return docs.join(taken, "doc_id")
+    return docs.drop("taken", "repeats").join(taken, "doc_id")
 
 
 STAGES = [
