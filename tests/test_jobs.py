@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
 
 from tillflow.plans import cdc, jobs, ledger, loads
-from tillflow.schemas import EMPLOYEE_IMAGE
+from tillflow.schemas import CONTROL, EMPLOYEE_IMAGE, MESSAGE
 from tillflow.session import scratch_path
+from tillflow.sources import newfiles
 
 
 def _marks(spark, target):
@@ -204,3 +206,28 @@ def test_add_columns_and_insert_rows(spark):
     shaped = insert_rows(spark.createDataFrame([(5, 7)], "amount int, id int"), schema)
     assert [f.name for f in shaped.schema.fields] == ["id", "name", "amount"]
     assert tuple(shaped.collect()[0]) == (7, None, 5)
+
+
+def test_a_load_opens_only_files_with_newer_records(spark, tmp_path):
+    def write(day, sales_id):
+        # A sale made up for the test.
+        sale = {"sales_id": sales_id, "employee_id": 1, "region_id": 1, "product_id": 1, "quantity": 1, "sales_amount": 5,
+                "event_time": f"2026-01-{day} 08:00:00", "ingestion_time": f"2026-01-{day} 08:00:01"}
+        row = (None, bytearray(json.dumps(sale).encode()), "t", 0, sales_id, dt.datetime(2026, 1, day), 0)
+        spark.createDataFrame([row], MESSAGE).coalesce(1).write.mode("append").parquet(f"{tmp_path}/sales_messages.parquet")
+
+    def loaded():
+        jobs.run_sales_load(spark, str(tmp_path), f"{tmp_path}/out")
+        return sorted(r.sales_id for r in spark.read.parquet(f"{tmp_path}/out/sales").collect())
+
+    spark.createDataFrame([], CONTROL).write.parquet(f"{tmp_path}/progress_marks.parquet")
+    write(10, 1)
+    write(11, 2)
+    assert loaded() == [1, 2]
+    write(12, 3)
+    index = f"{tmp_path}/out/files/sales"
+    mark = F.lit("2026-01-11 08:00:01").cast("timestamp")
+    assert len(newfiles.records_since(spark, str(tmp_path), "sales", mark, index).inputFiles()) == 1
+    assert len(newfiles.records_since(spark, str(tmp_path), "sales", None, index).inputFiles()) == 3
+    assert spark.read.parquet(index).count() == 3  # every file was parsed once
+    assert loaded() == [1, 2, 3] == loaded()

@@ -6,6 +6,7 @@ Each job reads the raw tables from ``root`` and writes below ``target``:
   one in ``root``; every load adds a new state as one file, and the newest
   state counts, so an interrupted write leaves the one before it valid.
 * ``<target>/<table>``: appended or replaced output tables.
+* ``<target>/files``: the newest record of each topic file, so that loads open new ones only.
 
 A load writes to a folder named after the mark it started from.  Interrupted
 before its mark advances, it starts from the same mark again and replaces that
@@ -27,9 +28,10 @@ from tillflow.plans.common import DEFAULT_AS_OF, prepare
 from tillflow.plans.ledger import consumed_feed_mark
 from tillflow.session import session_conf
 from tillflow.sources.control import advance_marks, mark_literal, newer_than_mark
+from tillflow.sources.newfiles import records_since
 from tillflow.sources.sinks import batch_append, batch_overwrite, insert_rows, replace_partition
 from tillflow.sources.states import add_state, newest_state, stored
-from tillflow.sources.topics import read_table, read_topic
+from tillflow.sources.topics import read_table
 
 
 def control_table(spark: SparkSession, root: str, target: str) -> DataFrame:
@@ -57,8 +59,8 @@ def run_sales_load(spark: SparkSession, root: str, target: str) -> None:
     """Append new clean sales and their quarantine, then advance the 'sales' mark."""
     prepare(spark)
     ctl = control_table(spark, root, target)
-    classified = facts.classified_sales_load(read_topic(spark, root, "sales"),
-                                             mark_literal(ctl, "sales")).checkpoint(eager=True)
+    mark = mark_literal(ctl, "sales")
+    classified = facts.classified_sales_load(records_since(spark, root, "sales", mark, f"{target}/files/sales"), mark).checkpoint(eager=True)
     good, bad = facts.sales_load_outputs(classified)
     since = _since(ctl, "sales")
     batch_overwrite(good, f"{target}/sales/{since}")
@@ -70,8 +72,8 @@ def run_expenses_load(spark: SparkSession, root: str, target: str) -> None:
     """Append new clean expenses and their quarantine, then advance the 'expenses' mark."""
     prepare(spark)
     ctl = control_table(spark, root, target)
-    classified = facts.classified_expenses_load(read_topic(spark, root, "expenses"),
-                                                mark_literal(ctl, "expenses")).checkpoint(eager=True)
+    mark = mark_literal(ctl, "expenses")
+    classified = facts.classified_expenses_load(records_since(spark, root, "expenses", mark, f"{target}/files/expenses"), mark).checkpoint(eager=True)
     good, bad = facts.expenses_load_outputs(classified)
     since = _since(ctl, "expenses")
     batch_overwrite(good, f"{target}/expenses/{since}")
