@@ -84,3 +84,15 @@ def net_change_by_date(feed: DataFrame, measure: str = "amount",
 def feed_after(feed: DataFrame, version: Column | None) -> DataFrame:
     """Feed rows with a commit version after ``version`` (all when None)."""
     return feed if version is None else feed.filter(F.col("_commit_version") > version)
+
+
+def as_of_version(feed: DataFrame, version: Column | None) -> DataFrame:
+    """The ledger as the feed left it at a commit version: each key's newest row, unless that deletes it.
+
+    Pre-images and later commits play no part.  Without a version nothing was consumed, and no row comes back.
+    """
+    seen = feed.filter(F.col("_change_type").isin("insert", "update_postimage", "delete"))
+    seen = seen.limit(0) if version is None else seen.filter(F.col("_commit_version") <= version)
+    row = F.struct("product_id", "amount", "ingestion_time", "_change_type", F.col("_commit_version").alias("last_changed_version"))
+    newest = seen.groupBy("sale_id", "sale_date").agg(F.max_by(row, F.col("_commit_version")).alias("_row")).filter(F.col("_row._change_type") != "delete")
+    return newest.select("sale_id", "_row.product_id", "_row.amount", "sale_date", "_row.ingestion_time", "_row.last_changed_version")

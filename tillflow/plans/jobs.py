@@ -164,6 +164,13 @@ def run_ledger_feed(spark: SparkSession, root: str, target: str) -> None:
     save_control(consumed_feed_mark(ctl, fresh), target)
 
 
+def run_ledger_restore(spark: SparkSession, root: str, target: str) -> None:
+    """Write the ledger as its consumers last saw it to a table of its own; the current ledger stays as it is."""
+    prepare(spark)
+    version = mark_literal(control_table(spark, root, target), "sale_ledger", "last_version")
+    batch_overwrite(ledger.as_of_version(read_table(spark, root, "ledger_feed"), version), f"{target}/sale_ledger_as_consumed")
+
+
 def run_ledger_merge(spark: SparkSession, root: str, target: str) -> None:
     """Merge new sale rows into the ledger, record the merge's change feed, advance the mark.
 

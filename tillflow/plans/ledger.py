@@ -51,3 +51,9 @@ def consumed_feed_mark(marks: DataFrame, feed: DataFrame) -> DataFrame:
 def ledger_version_mark(spark: SparkSession, root: str) -> DataFrame:
     """Control table with the ledger's feed mark moved to the newest consumed version and time."""
     return consumed_feed_mark(control(spark, root), _unconsumed_feed(spark, root))
+
+
+def ledger_as_last_consumed(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger as the consumers of its feed last saw it, restored from the feed alone."""
+    prepare(spark)
+    return ledger.as_of_version(read_table(spark, root, "ledger_feed"), mark_literal(control(spark, root), "sale_ledger", "last_version"))

@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 from tillflow.functions.calendar import (week_of_month, week_of_month_first_day,
                                          week_of_month_month_end, week_of_month_prev_month)
 from tillflow.operators import metrics
+from tillflow.operators.forecast import revenue_forecast
 from tillflow.operators.payroll import payroll_exceptions
+from tillflow.operators.reconciliation import daily_reconciliation
 from tillflow.operators.scd2 import attribute_to_versions, history_versions
 from tillflow.operators.summaries import SUMMARY_DDL, distinct_by_period, store_summaries
+from tillflow.operators.workforce import COUNTS, monthly_changes
 from tillflow.plans.cdc import change_log
-from tillflow.plans.common import (DEFAULT_AS_OF, clean_expenses, clean_sales, regions)
+from tillflow.plans.common import DEFAULT_AS_OF, clean_expenses, clean_sales, prepare, regions
 from tillflow.plans.loads import sales_load_clean
 from tillflow.session import scratch_path
-from tillflow.sources.topics import read_or_empty
+from tillflow.sources.topics import read_or_empty, read_topic
 
 
 def hourly_regional_sales_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -180,3 +183,22 @@ def distinct_sellers_by_period(spark: SparkSession, root: str) -> DataFrame:
     path = scratch_path(spark, "hourly-summaries")
     store_summaries(clean_sales(spark, root), path)
     return distinct_by_period(read_or_empty(spark, path, SUMMARY_DDL), regions(spark, root))
+
+
+def daily_revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, the money sent as sales and where it went: repeated, refunded, rejected, in an unknown region, or reported."""
+    prepare(spark)
+    return daily_reconciliation(read_topic(spark, root, "sales"), regions(spark, root))
+
+
+def monthly_workforce_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per month and region: staff at start and end, joiners, leavers, moves between regions and salaries."""
+    changes = monthly_changes(history_versions(change_log(spark, root)))
+    cities = regions(spark, root).withColumnRenamed("region_name", "city")
+    return changes.join(cities, "region_id", "left").select("month_start", "region_id", "city", *COUNTS)
+
+
+def regional_revenue_forecast(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Each city's revenue forecast for seven days from ``as_of`` on, next to what was really sold."""
+    rows = revenue_forecast(clean_sales(spark, root), as_of)
+    return metrics.with_city(rows, regions(spark, root)).select("region_id", "city", "forecast_date", "forecast_revenue", "actual_revenue")
