@@ -202,3 +202,18 @@ def test_landing_keeps_ranges_beside_the_records(spark, tmp_path):
         run_available_now(bronze.land(spark.readStream.schema(MESSAGE).parquet(f"{tmp_path}/in"), f"{tmp_path}/out", f"{tmp_path}/state"))
     assert sorted(r.offset for r in bronze.read_raw(spark, f"{tmp_path}/out").collect()) == [1, 2, 3, 4]
     assert [(r.first_offset, r.last_offset) for r in bronze.landed_ranges(spark, f"{tmp_path}/out").collect()] == [(1, 4)]
+
+
+def test_repair_moves_each_sale_once(spark, tmp_path):
+    root, target = str(tmp_path), f"{tmp_path}/clean"
+    lost = {"region_id": None}
+    _write_topic(spark, root, "sales", [_sale(1), _sale(2, **lost), _sale(3, employee_id=2, **lost), _sale(4, amount=-1, **lost), _sale(5, event_time=None, **lost),
+                                        _sale(6, employee_id=3, **lost), _sale(7, quantity=None)])
+    bronze.land_topics(spark, root, f"{tmp_path}/raw", f"{tmp_path}/state", ("sales",))
+    replay.replay_clean_tables(spark, f"{tmp_path}/raw", target, ("sales",))
+    versions = spark.createDataFrame([(1, 4, dt.date(2026, 1, 1), dt.date(2026, 1, 5)), (1, 6, dt.date(2026, 1, 5), None), (3, None, dt.date(2026, 1, 1), None)],
+                                     "employee_id long, region_id int, start_date date, end_date date")
+    for _ in range(2):
+        replay.repair_missing_regions(spark, target, versions)
+        assert sorted((r.sales_id, r.region_id) for r in replay.clean_table(spark, target, "sales").collect()) == [(1, 1), (2, 6)]
+        assert sorted(r.sales_id for r in replay.quarantine_table(spark, target, "sales").collect()) == [3, 4, 5, 6, 7]

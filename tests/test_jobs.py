@@ -231,3 +231,19 @@ def test_a_load_opens_only_files_with_newer_records(spark, tmp_path):
     assert len(newfiles.records_since(spark, str(tmp_path), "sales", None, index).inputFiles()) == 3
     assert spark.read.parquet(index).count() == 3  # every file was parsed once
     assert loaded() == [1, 2, 3] == loaded()
+
+
+def test_interrupted_ledger_merge_records_its_changes_once(spark, odd, monkeypatch):
+    target = scratch_path(spark, "test-merge")
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(jobs, "save_control", stop)
+        jobs.run_ledger_merge(spark, odd, target)
+    for _ in range(2):  # the second finds nothing new
+        jobs.run_ledger_merge(spark, odd, target)
+    columns = ["sale_id", "sale_date", "amount", "_change_type"]
+    assert (sorted(map(str, spark.read.parquet(f"{target}/ledger_feed").select(*columns).collect()))
+            == sorted(map(str, ledger.ledger_change_feed(spark, odd).select(*columns).collect())))

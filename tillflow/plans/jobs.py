@@ -178,7 +178,7 @@ def run_ledger_merge(spark: SparkSession, root: str, target: str) -> None:
     copied from ``root``).  Only the dates the new rows touch are read and
     rewritten (partition filter, then a dynamic partition overwrite), so a merge
     costs the size of the increment's dates, not of the whole ledger.  The feed
-    is appended with a commit version that grows with commit time.
+    goes to a folder named after the mark, with a commit version that grows with commit time.
     """
     prepare(spark)
     ctl = control_table(spark, root, target)
@@ -191,16 +191,25 @@ def run_ledger_merge(spark: SparkSession, root: str, target: str) -> None:
         batch_overwrite(read_table(spark, root, "sale_ledger"), ledger_path, ("sale_date",))
     updates = newer_than_mark(read_table(spark, root, "sale_updates"), "ingestion_time",
                               mark_literal(ctl, "sale_ledger"))
+    # An interrupted merge has recorded its changes, and perhaps made them: finish that one, without rows that came since.
+    feed_path = f"{target}/ledger_feed/{_since(ctl, 'sale_ledger')}"
+    begun = stored(spark, feed_path)
+    until = None if begun is None else begun.agg(F.max("_until")).first()[0]
+    if until is not None:
+        updates = updates.filter(F.col("ingestion_time") <= F.lit(until))
     source = ledger.latest_updates(updates).checkpoint(eager=True)
+    if source.isEmpty():
+        return
     # The increment's dates: bounded by the calendar, so they travel as a literal list.
     dates = [r["sale_date"] for r in source.select("sale_date").distinct().collect()]
     current = (spark.read.parquet(ledger_path).filter(F.col("sale_date").isin(dates))
                .select(*ledger.LEDGER_COLUMNS))
     merged = ledger.upsert(current, source).checkpoint(eager=True)
-    feed = ledger.merge_changes(current, source)
-    version = int(dt.datetime.now().timestamp() * 1000)
-    batch_append(feed.withColumn("_commit_version", F.lit(version).cast("bigint"))
-                 .withColumn("_commit_timestamp", F.current_timestamp()), f"{target}/ledger_feed")
+    if until is None:
+        version = int(dt.datetime.now().timestamp() * 1000)
+        newest = source.agg(F.max("ingestion_time")).first()[0]
+        batch_overwrite(ledger.merge_changes(current, source).withColumn("_commit_version", F.lit(version).cast("bigint"))
+                        .withColumn("_commit_timestamp", F.current_timestamp()).withColumn("_until", F.lit(newest)), feed_path)
     with session_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         merged.write.mode("overwrite").partitionBy("sale_date").parquet(ledger_path)
     mark = source.agg(F.max("ingestion_time").alias("last_ingestion_time")).select(
