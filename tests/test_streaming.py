@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillflow.operators import metrics
-from tillflow.plans import reports, streams
+from tillflow.plans import jobs, reports, streams
 from tillflow.schemas import MESSAGE
 from tillflow.session import scratch_path
 from tillflow.streaming import bronze, gold, runs
@@ -101,6 +101,12 @@ def test_scd2_stream_batches_and_replay(spark):
     versions = sorted(store.versions().collect(), key=lambda r: r["start_date"])
     assert [(r["employee_name"], r["is_current"], r["is_deleted"]) for r in versions] == [
         ("a", False, False), ("b", False, True)]
+    control = "topic_name string, last_ingestion_time timestamp, last_version bigint"
+    spark.createDataFrame([("employees", DAY, None), ("sales", DAY, 4)], control).write.parquet(f"{work}/progress_marks.parquet")
+    for _ in range(2):
+        jobs.run_dimension_mark(spark, work, f"{work}/out", store)
+        marks = {r[0]: tuple(r[1:]) for r in jobs.control_table(spark, work, f"{work}/out").collect()}
+        assert marks == {"employees": (DAY + dt.timedelta(days=2), 2), "sales": (DAY, 4)}
     assert len({r["employee_sk"] for r in versions}) == 2
     feed = sorted((r["_commit_version"], r["_change_type"]) for r in store.changes().collect())
     assert feed == [(0, "insert"), (1, "insert"), (1, "update_postimage"), (1, "update_preimage"),

@@ -39,12 +39,13 @@ def _now(now: Column | None) -> Column:
     return now if now is not None else F.current_timestamp()
 
 
-def within_days(df: DataFrame, days: tuple[dt.date, dt.date] | None) -> DataFrame:
-    """Rows whose event date lies between two days, both included (all rows without ``days``)."""
+def within_days(df: DataFrame, days: tuple[dt.date, dt.date | None] | None) -> DataFrame:
+    """Rows whose event date lies between two days, both included, or from the first on (all rows without ``days``)."""
     if days is None:
         return df
     first, last = days
-    return df.filter((F.col("event_time") >= F.lit(first)) & (F.col("event_time") < F.lit(last + dt.timedelta(days=1))))
+    df = df.filter(F.col("event_time") >= F.lit(first))
+    return df if last is None else df.filter(F.col("event_time") < F.lit(last + dt.timedelta(days=1)))
 
 
 def classified_sales(messages: DataFrame, now: Column | None = None, watermark: str | None = None,
@@ -113,9 +114,9 @@ def region_reload(messages: DataFrame) -> DataFrame:
     return regions.select("region_id", F.col("region_name").alias("city"), "ingestion_time")
 
 
-def classified_sales_load(messages: DataFrame, mark: Column | None) -> DataFrame:
-    """Incremental batch sales: records newer than the mark, one per sales_id, strict rules."""
-    sales = parse_sales(messages, keep_envelope=False)
+def classified_sales_load(messages: DataFrame, mark: Column | None, days: tuple[dt.date, dt.date | None] | None = None) -> DataFrame:
+    """Incremental batch sales: records newer than the mark, one per sales_id, strict rules; of some event dates only with ``days``."""
+    sales = within_days(parse_sales(messages, keep_envelope=False), days)
     sales = newer_than_mark(sales, "ingestion_time", mark).dropDuplicates(["sales_id"])
     return quality.classify(sales.select(*LOAD_SALES_COLUMNS), quality.sales_strict_rules())
 

@@ -26,12 +26,14 @@ from tillflow.operators.keys import with_surrogate_key
 from tillflow.plans import cdc, loads, reports
 from tillflow.plans.common import DEFAULT_AS_OF, prepare
 from tillflow.plans.ledger import consumed_feed_mark
+from tillflow.plans.runs import dimension_mark
 from tillflow.session import session_conf
 from tillflow.sources.control import advance_marks, mark_literal, newer_than_mark
 from tillflow.sources.newfiles import records_since
 from tillflow.sources.sinks import batch_append, batch_overwrite, insert_rows, replace_partition
 from tillflow.sources.states import add_state, newest_state, stored
 from tillflow.sources.topics import read_table
+from tillflow.streaming.scd2_stream import DimensionStore
 
 
 def control_table(spark: SparkSession, root: str, target: str) -> DataFrame:
@@ -105,6 +107,12 @@ def run_employee_merge(spark: SparkSession, root: str, target: str) -> None:
     save_control(advanced, target)
 
 
+def run_dimension_mark(spark: SparkSession, root: str, target: str, store: DimensionStore) -> None:
+    """Store how far the streamed employee dimension has come, for consumers of its change feed."""
+    prepare(spark)
+    save_control(dimension_mark(control_table(spark, root, target), store).checkpoint(eager=True), target)
+
+
 def run_employee_initial_load(spark: SparkSession, root: str, target: str) -> None:
     """Append the first version of every employee that the stored dimension doesn't know yet.
 

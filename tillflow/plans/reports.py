@@ -86,7 +86,8 @@ def last_week_regional_summary(spark: SparkSession, root: str,
 def trailing_sales_summary(spark: SparkSession, root: str,
                            as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Per region, week of month and weekday over the eight days from as_of - 7 onward."""
-    return metrics.trailing_sales_summary(sales_load_clean(spark, root, use_mark=False), as_of, 7)
+    recent = sales_load_clean(spark, root, use_mark=False, days=(as_of - dt.timedelta(days=7), None))
+    return metrics.trailing_sales_summary(recent, as_of, 7)
 
 
 def week_of_month_variants(spark: SparkSession, root: str) -> DataFrame:
