@@ -259,3 +259,31 @@ def test_replayed_batch_reaches_later_streams_once(spark, tmp_path):
         run_available_now(file_sink(stream, out, f"{tmp_path}/checkpoint"))
     assert sorted(map(tuple, spark.read.parquet(out).select("batch_id", "id", "amount").collect())) == [(0, 1, 10), (1, 1, 10)]
     assert spark.read.parquet(bad).count() == 1
+
+
+def test_one_change_rewrites_one_bucket_of_the_dimension(spark):
+    from tillflow.streaming.scd2_stream import apply_batch
+    store = DimensionStore(spark, f"{scratch_path(spark, 'test-buckets')}/dim", buckets=4)
+    image = "employee_name string, role string, department string, region_id int, joining_date date, salary bigint"
+    fields = [c.split(" ")[0] for c in image.split(", ")]
+
+    def changes(day, *rows):  # made-up changes: (employee, operation, name)
+        t = DAY + dt.timedelta(days=day)
+        flat = [(e, op, t, t, *(None if op == "D" else v for v in (name, "r", "d", 1, None, 1))) for e, op, name in rows]
+        df = spark.createDataFrame(flat, "employee_id bigint, operation string, event_time timestamp, ingestion_time timestamp, " + image)
+        return df.select("employee_id", "operation", "event_time", "ingestion_time", *[F.col(c).alias(f"after_{c}") for c in fields],
+                         *[F.lit(None).cast(df.schema[c].dataType).alias(f"before_{c}") for c in fields])
+
+    apply_batch(store, changes(0, *[(e, "I", f"n{e}") for e in range(40)]), 0)
+    assert store.snapshot() == {b: 0 for b in range(4)}
+    apply_batch(store, changes(1, (7, "U", "new")), 1)
+    after = store.snapshot()
+    assert sorted(after.values()) == [0, 0, 0, 1]
+    names = {r.employee_id: r.employee_name for r in store.current().collect()}
+    assert names == {e: "new" if e == 7 else f"n{e}" for e in range(40)}
+    apply_batch(store, changes(1, (7, "U", "new")), 1)  # a replay
+    assert store.snapshot() == after and store.versions().count() == 41
+    apply_batch(store, changes(2), 2)  # nothing to apply
+    assert store.snapshot() == after
+    apply_batch(store, changes(3, *[(e, "D", None) for e in range(40)]), 3)  # no open version is left
+    assert store.snapshot() == {} and store.current().isEmpty() and store.versions().count() == 41

@@ -1,25 +1,31 @@
 """Keeping the type-2 employee dimension current from the change-log stream.
 
 Each micro-batch is applied as one unit (``foreachBatch``): the latest change
-per employee in the batch is applied to the dimension's open versions, and the
-batch writes one folder, ``versions/batch_id=<n>``, partitioned by
-``is_current``:
+per employee in the batch is applied to the dimension's open versions.  These
+are kept in buckets by a hash of the employee, and a batch reads and rewrites
+only the buckets of the employees it changes.  It writes
+``versions/batch_id=<n>``, partitioned by ``bucket`` and ``is_current``:
 
-* ``is_current=true`` holds every open version after batch n, so a batch
-  rewrites only the current dimension, never its history;
-* ``is_current=false`` holds the versions batch n closed.
+* ``is_current=true`` holds every open version of the bucket after batch n;
+* ``is_current=false`` holds the versions of the bucket that batch n closed.
+
+``snapshots/batch_id=<n>``, written last, names for each bucket the batch that
+holds its open versions, so readers see a batch when it is complete.
 
 Rows also carry what changed them (the stored row before the change and the
 payload times of the opening and closing changes), so the dimension's change
 feed and progress are read from the same folders.  A replayed batch reads the
-same predecessor snapshot and overwrites its own folder: replays change
+same predecessor snapshot and overwrites its own folders: replays change
 nothing, and surrogate keys, ``batch_id << 40`` plus a position fixed by a
 deterministic partitioning, come out the same.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators import scd2
@@ -38,49 +44,76 @@ STORED_DDL = (DIMENSION_DDL.replace(", is_current boolean", "")
 # Hash partitions used to number the new versions of one batch; positions stay
 # below 2^39, so keys of different batches never collide.
 KEY_BATCH_SHIFT = 40
+BUCKETS = 32
 
 
 class DimensionStore:
-    """The folders of one type-2 dimension kept by :func:`scd2_upkeep`."""
+    """The folders of one type-2 dimension kept by :func:`scd2_upkeep`.
+
+    ``buckets`` must stay the same for as long as the dimension is kept.  One task
+    writes a bucket, so choose as many as keep a bucket's open versions in its memory.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
 
     @property
     def versions_path(self) -> str:
         return f"{self.root}/versions"
 
-    def _stored(self) -> DataFrame:
-        return read_or_empty(self.spark, self.versions_path, f"{STORED_DDL}, batch_id bigint, is_current boolean")
+    @property
+    def snapshots_path(self) -> str:
+        return f"{self.root}/snapshots"
 
-    def current(self, before_batch: int | None = None) -> DataFrame:
-        """Open versions after the newest batch (before ``before_batch`` when given).
+    def bucket(self) -> Column:
+        """The bucket of a row's employee."""
+        return F.pmod(F.xxhash64("employee_id"), F.lit(self.buckets)).cast("int")
 
-        A batch that leaves no open version writes no ``is_current=true``
-        folder, so the snapshot is always read from its batch folder as a whole.
-        """
-        if before_batch == 0:
-            return self.spark.createDataFrame([], DIMENSION_DDL)
+    def _stored(self) -> DataFrame:
+        return read_or_empty(self.spark, self.versions_path, f"{STORED_DDL}, batch_id bigint, bucket int, is_current boolean")
+
+    def snapshot(self, before_batch: int | None = None) -> dict[int, int]:
+        """For each bucket with open versions the batch that wrote them, after the newest
+        batch (before ``before_batch`` when given)."""
         if before_batch is not None:
-            # Every applied batch writes its folder, so the predecessor of batch
-            # n is batch n - 1; look further back only when it is missing.
+            # Every applied batch leaves its snapshot, so look further back only when the last is missing.
             try:
-                df = (self.spark.read.schema(f"{STORED_DDL}, is_current boolean")
-                      .parquet(f"{self.versions_path}/batch_id={before_batch - 1}"))
-                df.schema
-                return df.filter(F.col("is_current")).select(*DIMENSION_COLUMNS)
-            except Exception as exc:
-                if "PATH_NOT_FOUND" not in str(exc):
+                return self.spark.read.parquet(f"{self.snapshots_path}/batch_id={before_batch - 1}").first()["written"]
+            except AnalysisException as exc:
+                if exc.getCondition() != "PATH_NOT_FOUND":
                     raise
-        stored = self._stored()
+        stored = read_or_empty(self.spark, self.snapshots_path, "written map<int,bigint>, batch_id bigint")
         if before_batch is not None:
             stored = stored.filter(F.col("batch_id") < before_batch)
-        newest = stored.agg(F.max("batch_id").alias("batch_id"))
-        return stored.join(newest, "batch_id").filter(F.col("is_current")).select(*DIMENSION_COLUMNS)
+        newest = stored.orderBy(F.desc("batch_id")).first()
+        return newest["written"] if newest else {}
+
+    def open_versions(self, written: dict[int, int]) -> DataFrame:
+        """The open versions of the buckets in ``written``, each read from the batch named there."""
+        paths = [f"{self.versions_path}/batch_id={batch}/bucket={bucket}/is_current=true" for bucket, batch in written.items()]
+        if not paths:
+            return self.spark.createDataFrame([], DIMENSION_DDL)
+        return (self.spark.read.schema(f"{STORED_DDL}, batch_id bigint, bucket int, is_current boolean")
+                .option("basePath", self.versions_path).parquet(*paths).select(*DIMENSION_COLUMNS))
+
+    def current(self) -> DataFrame:
+        """Open versions after the newest batch."""
+        return self.open_versions(self.snapshot())
+
+    def replace_buckets(self, rows: DataFrame, batch_id: int, touched: Collection[int], before: dict[int, int]) -> None:
+        """Write the rows of the ``touched`` buckets as batch ``batch_id``; other buckets stay where ``before`` names them."""
+        written = {b: n for b, n in before.items() if b not in touched}
+        if touched:
+            rows = rows.withColumn("bucket", self.bucket()).repartition(len(touched), "bucket")
+            overwrite_batch(rows, self.versions_path, batch_id, partition_by=("bucket", "is_current"))
+            stored = self.spark.read.schema("bucket int, is_current boolean").parquet(f"{self.versions_path}/batch_id={batch_id}")
+            written |= {r.bucket: batch_id for r in stored.filter("is_current").select("bucket").distinct().collect()}
+        overwrite_batch(self.spark.createDataFrame([(written,)], "written map<int,bigint>").coalesce(1), self.snapshots_path, batch_id)
 
     def versions(self) -> DataFrame:
-        """Every version: those closed by any batch plus the newest open snapshot."""
+        """Every version: those closed by any batch plus the newest open ones."""
         closed = self._stored().filter(~F.col("is_current")).select(*DIMENSION_COLUMNS)
         return closed.unionByName(self.current())
 
@@ -109,9 +142,19 @@ class DimensionStore:
 
 
 def apply_batch(store: DimensionStore, batch: DataFrame, batch_id: int) -> None:
-    """Apply one micro-batch of flattened changes to the stored dimension (one write)."""
-    changes = scd2.latest_change_per_key(scd2.cdc_changes(batch))
-    prior = store.current(before_batch=batch_id)
+    """Apply one micro-batch of flattened changes to the buckets of the stored dimension that they touch."""
+    changes = scd2.latest_change_per_key(scd2.cdc_changes(batch)).persist()
+    try:
+        touched = {r.bucket for r in changes.select(store.bucket().alias("bucket")).distinct().collect()}
+        before = store.snapshot(before_batch=batch_id)
+        prior = store.open_versions({b: n for b, n in before.items() if b in touched})
+        store.replace_buckets(_applied(changes, prior, batch_id), batch_id, touched, before)
+    finally:
+        changes.unpersist()
+
+
+def _applied(changes: DataFrame, prior: DataFrame, batch_id: int) -> DataFrame:
+    """The versions that are open or were closed once ``changes`` are applied to the open versions ``prior``."""
     now = F.current_timestamp()
     versions = scd2.apply_changes(changes, ["event_time", "ingestion_time"], current=prior)
 
@@ -134,8 +177,7 @@ def apply_batch(store: DimensionStore, batch: DataFrame, batch_id: int) -> None:
         F.lit(None).cast("timestamp").alias("opened_at"),
         F.col("_closed_by.ingestion_time").alias("closed_at"))
     cols = DIMENSION_COLUMNS + ["changed", "previous", "opened_at", "closed_at"]
-    rows = old.select(*cols).unionByName(new.select(*cols))
-    overwrite_batch(rows, store.versions_path, batch_id, partition_by=("is_current",))
+    return old.select(*cols).unionByName(new.select(*cols))
 
 
 def scd2_upkeep(spark: SparkSession, records: DataFrame, store: DimensionStore, checkpoint: str):
