@@ -287,3 +287,24 @@ def test_one_change_rewrites_one_bucket_of_the_dimension(spark):
     assert store.snapshot() == after
     apply_batch(store, changes(3, *[(e, "D", None) for e in range(40)]), 3)  # no open version is left
     assert store.snapshot() == {} and store.current().isEmpty() and store.versions().count() == 41
+
+
+def test_revenue_beside_spend_keeps_hours_with_one_side(spark):
+    work = scratch_path(spark, "test-beside")
+    expense_schema = "region_id int, expense_amount bigint, event_time timestamp"
+
+    def at(hour, minute=0):
+        return DAY + dt.timedelta(hours=hour, minutes=minute)
+
+    def run(sales, expenses):
+        spark.createDataFrame([(1, region, 1, 1, amount, t) for region, amount, t in sales], SALES_SCHEMA).write.mode("append").parquet(f"{work}/sales")
+        spark.createDataFrame(expenses, expense_schema).write.mode("append").parquet(f"{work}/expenses")
+        run_available_now(gold.revenue_beside_spend(
+            spark.readStream.schema(SALES_SCHEMA).parquet(f"{work}/sales"), spark.readStream.schema(expense_schema).parquet(f"{work}/expenses"),
+            _regions(spark), f"{work}/out", f"{work}/ck"))
+        return sorted((r.window_start.hour, r.city, r.total_revenue, r.total_spent) for r in spark.read.parquet(f"{work}/out").collect())
+
+    # Sales have come to 14:40, expenses only to 12:40: hours up to 11 are closed.
+    first = run([(1, 10, at(9)), (1, 5, at(9, 59)), (1, 7, at(11)), (9, 1, at(9)), (1, 2, at(14, 40))], [(1, 3, at(9, 30)), (1, 4, at(10)), (1, 6, at(12, 40))])
+    assert first == [(9, "North", 15, 3), (10, "North", 0, 4), (11, "North", 7, 0)]
+    assert run([(1, 8, at(14, 41))], [(1, 1, at(14, 45))]) == [*first, (12, "North", 0, 6)]

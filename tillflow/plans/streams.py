@@ -253,3 +253,18 @@ def weekly_profit_sunday_weeks(spark: SparkSession, root: str) -> DataFrame:
 def sales_expenses_hourly_outer(spark: SparkSession, root: str) -> DataFrame:
     """Published hourly sales and expense windows aligned per city, one side allowed missing."""
     return metrics.hourly_outer(hourly_regional_sales(spark, root), hourly_regional_expenses(spark, root))
+
+
+def hourly_revenue_beside_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly revenue and spend per city as one stream publishes them, a side without events being 0.
+
+    Hours come out once, when both fact streams have passed them.
+    """
+    prepare(spark)
+    ws = Workspace(spark, "revenue_beside_spend")
+    run_silver(ws, root, sales=True, expenses=True, regions=True)
+    out = ws.table("revenue_beside_spend")
+    run_available_now(gold.revenue_beside_spend(
+        silver.stream_batches(spark, ws.table("sales"), SALES_DDL), silver.stream_batches(spark, ws.table("expenses"), EXPENSES_DDL),
+        silver.read_regions(spark, ws.table("regions")), out, ws.checkpoint("revenue_beside_spend")))
+    return read_or_empty(spark, out, "window_start timestamp, window_end timestamp, city string, total_revenue bigint, total_spent bigint")
