@@ -10,6 +10,7 @@ import json
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -193,6 +194,38 @@ def test_rearranged_benchmark_passages_leak(spark, docs, empty):
     assert decontamination.find_leaks(empty, benchmark).count() == 0 and decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def _words_tiled(text: list[str], item: list[str]) -> int:
+    left, right = set(), set()
+    while True:
+        best = (0, 0, 0)
+        for a in range(len(text)):
+            for b in range(len(item)):
+                n = 0
+                while a + n < len(text) and b + n < len(item) and text[a + n] == item[b + n] and a + n not in left and b + n not in right:
+                    n += 1
+                best = max(best, (n, -a, -b))
+        if best[0] < 5:
+            return len(right)
+        left.update(range(-best[1], best[0] - best[1]))
+        right.update(range(-best[2], best[0] - best[2]))
+
+
+def test_tiles_equal_marking_the_longest_match_each_time(monkeypatch):
+    draw = random.Random(9)
+    texts = [" ".join(draw.choice("aab" if i % 2 else "abcd") for _ in range(draw.randrange(60))) for i in range(40)]
+    items = [(i, " ".join(draw.choice("aab" if i % 2 else "abcd") for _ in range(draw.randrange(5, 30)))) for i in range(20)]
+    expected = {(i, j): n for i, t in enumerate(texts) for j, item in items if (n := _words_tiled(t.split(), item.split())) >= 0.5 * len(item.split())}
+    for pairs in (decontamination.PAIRS, 7):
+        monkeypatch.setattr(decontamination, "PAIRS", pairs)
+        found = decontamination.leaks_in(pa.array(texts), decontamination.seeds_of(items), 0.5)
+        assert {(i, j): n for i, j, n, _ in found} == expected
+
+
+def test_one_repeated_word_is_tiled_at_once():
+    seeds = decontamination.seeds_of([(1, "no " * 300), (2, "no " * 6 + "yes " * 6)])
+    assert list(decontamination.leaks_in(pa.array(["no " * 40_000]), seeds, 0.5)) == [(0, 0, 300, 1.0), (0, 1, 6, 0.5)]
+
+
 def test_tool_calls_are_linked_ordered_and_canonical(spark):
     tools = spark.createDataFrame([("add", json.dumps({"type": "object", "required": ["x"], "properties": {"x": {"type": "integer"}}}))], "tool string, schema string")
     calls = spark.createDataFrame([(1, "a", 1, "add", '{"y": "é", "x": 1}', None), (1, "b", 3, "add", '{"x": "1"}', ["a", "zz"]), (1, "c", 2, "add", '{"x": 2}', ["b", "a"]),
@@ -242,6 +275,18 @@ def test_a_sample_is_drawn_from_any_number_of_rows(spark):
     assert 20 < arrow.drawn(spark.range(250_000), 2 * 10**9, 10**13, "id").count() < 90
 
 
+def test_buckets_follow_the_size_of_the_texts(spark):
+    rows = spark.range(1)
+    assert arrow.buckets_for(rows, 0) == 8 and arrow.buckets_for(rows, 30 << 30) == 240
+    assert arrow.buckets_for(rows, 1 << 40) == 8192
+
+
+def test_repeated_parts_are_the_same_in_many_buckets(docs, monkeypatch):
+    expected = [sorted(map(str, f(docs).collect())) for f in (lines.repeated_lines, repeated_text.remove_repeated)]
+    monkeypatch.setattr(arrow, "BUCKET_BYTES", 2000)
+    assert [sorted(map(str, f(docs).collect())) for f in (lines.repeated_lines, repeated_text.remove_repeated)] == expected
+
+
 def test_personal_data_does_not_depend_on_partitions(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text")
     one, other = (sorted(map(tuple, personal_data.find_personal_data(docs.repartition(n, "text")).collect())) for n in (3, 11))

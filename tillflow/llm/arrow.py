@@ -17,6 +17,7 @@ from tillflow.llm.tokens import by_size
 from tillflow.session import checkpoint_root
 
 BROADCAST_ROWS = 1_000_000
+BUCKET_BYTES = 128 << 20
 _package = Path(__file__).resolve().parents[1]
 _shipped: set[str] = set()
 
@@ -69,6 +70,11 @@ def drawn(df: DataFrame, most: int, rows: int, *by: str | Column) -> DataFrame:
     return df if rows <= most else df.filter(F.pmod(F.xxhash64(*by), F.lit(steps)) < most * steps // rows)
 
 
+def buckets_for(df: DataFrame, size: int) -> int:
+    """Buckets for work on ``size`` bytes of texts: at most 128 MB of them each, and no fewer than the session's shuffle partitions."""
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_BYTES))
+
+
 def small_enough(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcasting if it has at most ``most`` rows; else as it is, so Spark shuffles it."""
     return F.broadcast(df) if df.count() <= most else df

@@ -11,7 +11,6 @@ Benchmarks are read in blocks of bounded size, each compared with all documents
 from __future__ import annotations
 
 import heapq
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -27,6 +26,7 @@ from tillflow.llm.tokens import by_size, shingles, words
 MATCH_WORDS = 5
 COVERAGE = 0.5
 BLOCK_BYTES = 16 << 20
+PAIRS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -53,29 +53,55 @@ def seeds_of(items: list[tuple[int, str]], size: int = MATCH_WORDS) -> Seeds:
     return Seeds(runs[long][order], owner[long][order], word[long][order], lengths, [i for i, _ in items])
 
 
-def tiled(pairs: list[tuple[int, int]], size: int = MATCH_WORDS) -> int:
-    """Words that greedy string tiling marks, given where runs of ``size`` words are equal.
+def _joined(runs: np.ndarray) -> np.ndarray:
+    """Join runs that continue each other; rows are text, item, diagonal, start and end in the text."""
+    runs = runs[:, np.lexsort(runs[3::-1])]
+    go_on = (runs[:3, 1:] == runs[:3, :-1]).all(axis=0) & (runs[3, 1:] == runs[4, :-1])
+    first = np.flatnonzero(np.append(True, ~go_on)[:runs.shape[1]])
+    out = runs[:, first]
+    out[4] = runs[4, np.append(first[1:], runs.shape[1]) - 1] if len(first) else out[4]
+    return out
 
-    ``pairs`` holds (word in the document, word in the item).  Of equally long matches the
-    first in the document, then in the item, is marked first.
+
+def _common_runs(owner: np.ndarray, word: np.ndarray, low: np.ndarray, high: np.ndarray, seeds: Seeds) -> np.ndarray:
+    """Runs of seeds that a text and an item share, as ``_joined`` gives them.
+
+    The seed at ``word`` of text ``owner`` is seeds ``low`` to ``high`` of the index.  Where a few words
+    repeat, pairs of equal seeds are many and their runs few, so they are joined a block at a time.
     """
-    at = set(pairs)
-    matches = []
-    for a, b in at:
-        if (a - 1, b - 1) not in at:
-            n = 1
-            while (a + n, b + n) in at:
-                n += 1
-            matches.append((-(n + size - 1), a, b))
-    heapq.heapify(matches)
+    counts = high - low
+    until = np.cumsum(counts)
+    parts = [np.zeros((5, 0), np.int64)]
+    start = 0
+    while start < len(owner):
+        before = until[start - 1] if start else 0
+        some = slice(start, max(start + 1, int(np.searchsorted(until, before + PAIRS, side="right"))))
+        n = counts[some]
+        seed = np.repeat(low[some] - (until[some] - n - before), n) + np.arange(n.sum())
+        at = np.repeat(word[some], n)
+        parts.append(_joined(np.stack([np.repeat(owner[some], n), seeds.item[seed], at - seeds.word[seed], at, at + 1])))
+        start = some.stop
+    return _joined(np.concatenate(parts, axis=1))
+
+
+def tiled(matches: list[tuple[int, int, int]], size: int = MATCH_WORDS) -> int:
+    """Words that greedy string tiling marks, given (words, first in the document, first in the item) of each match.
+
+    Of equally long matches the first in the document, then in the item, is marked first.
+    """
+    queue = [(-n, a, b) for n, a, b in matches]
+    heapq.heapify(queue)
     left: set[int] = set()
     right: set[int] = set()
-    while matches:
-        n, a, b = heapq.heappop(matches)
+    # Words of the item from which a match can still start; without any, the rest of the queue is void.
+    open_ = set(range(max((b + n for n, _, b in matches), default=0) - size + 1))
+    while queue and open_:
+        n, a, b = heapq.heappop(queue)
         free = [a + k not in left and b + k not in right for k in range(-n)]
         if all(free):
             left.update(range(a, a - n))
             right.update(range(b, b - n))
+            open_.difference_update(range(b - size + 1, b - n))
             continue
         k = 0
         while k < -n:  # what earlier tiles left of this match competes anew
@@ -83,7 +109,7 @@ def tiled(pairs: list[tuple[int, int]], size: int = MATCH_WORDS) -> int:
             while k < -n and free[k]:
                 k += 1
             if k - start >= size:
-                heapq.heappush(matches, (start - k, a + start, b + start))
+                heapq.heappush(queue, (start - k, a + start, b + start))
             k += 1
     return len(right)
 
@@ -97,16 +123,19 @@ def leaks_in(texts: pa.Array, seeds: Seeds, coverage: float) -> Iterator[tuple[i
     found = np.searchsorted(seeds.hashes, runs)
     hits = np.flatnonzero(seeds.hashes[np.minimum(found, len(seeds.hashes) - 1)] == runs)
     owners = np.searchsorted(at, hits, side="right") - 1
-    ends = np.searchsorted(seeds.hashes, runs[hits], side="right")
-    shared: dict[tuple[int, int], list[tuple[int, int]]] = defaultdict(list)
-    for hit, owner, low, high in zip(hits.tolist(), owners.tolist(), found[hits].tolist(), ends.tolist(), strict=True):
-        for k in range(low, high):
-            shared[owner, int(seeds.item[k])].append((hit - int(at[owner]), int(seeds.word[k])))
-    for (owner, item), pairs in shared.items():
+    shared = _common_runs(owners, hits - at[owners], found[hits], np.searchsorted(seeds.hashes, runs[hits], side="right"), seeds)
+    if not shared.shape[1]:
+        return
+    heads = np.flatnonzero(np.append(True, (shared[:2, 1:] != shared[:2, :-1]).any(axis=0)))
+    for low, high in zip(heads, np.append(heads[1:], shared.shape[1]), strict=True):
+        (owner, item), (diagonal, start, end) = shared[:2, low].tolist(), shared[2:, low:high]
         length = int(seeds.lengths[item])
+        words_of = end - start + MATCH_WORDS - 1
+        begin = start - diagonal
         # No tile can cover a word of the item that no seed covers.
-        if len({b + k for _, b in pairs for k in range(MATCH_WORDS)}) >= coverage * length:
-            covered = tiled(pairs)
+        edges = np.bincount(begin, minlength=length + 1) - np.bincount(begin + words_of, minlength=length + 1)
+        if (np.cumsum(edges) > 0).sum() >= coverage * length:
+            covered = tiled(list(zip(words_of.tolist(), start.tolist(), begin.tolist(), strict=True)))
             if covered >= coverage * length:
                 yield owner, item, covered, covered / length
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.arrow import groups, map_batches, saved
+from tillflow.llm.arrow import buckets_for, groups, map_batches, saved
 from tillflow.llm.packing import binaries, runs_of_equal
 from tillflow.llm.tokens import BLOCK_BYTES, by_size, mix, spans_hash, text_buffers, word_spans
 
@@ -216,7 +216,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     they are blank.  Keys are whole numbers; rows with a null key have no lines.
     """
     source = docs.select(F.col(key).cast("long").alias("node"), F.col(text).alias("text")).filter("node is not null and text is not null")
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets_for(source, source.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
     lines = map_batches(source, _occurrences, "node long, number int, line long").transform(saved)
     place = F.struct("node", "number")
     firsts = lines.groupBy("line").agg(F.min(place).alias("first")).transform(saved)

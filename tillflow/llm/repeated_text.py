@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.arrow import drawn, map_batches
+from tillflow.llm.arrow import buckets_for, drawn, map_batches
 from tillflow.llm.packing import POSTED, by_node, from_planes, planes, post_to_nodes, runs_of_equal
 from tillflow.llm.tokens import by_size, mix, text_buffers
 
@@ -309,12 +309,12 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     smaller key; matches stay within a document, and what is removed elsewhere still counts.
     A null text is empty.  Keys are whole numbers; rows with a null key are left out.
     """
-    spark = docs.sparkSession
     source = docs.select(F.col(key).cast("long").alias("node"), F.coalesce(F.col(text), F.lit("")).alias("text")).filter("node is not null")
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows, size = source.agg(F.count("node"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    buckets = buckets_for(source, size)
     posted = map_batches(source, _post(buckets), "bucket int, known boolean, nodes binary, tags binary")
     answers = map_batches(posted.repartition(buckets, "bucket"), _answer(buckets), POSTED)
-    sample = drawn(source, SAMPLE_ROWS, source.select("node").count(), "node")
+    sample = drawn(source, SAMPLE_ROWS, rows, "node")
     tokens = np.sort(np.array([r.token for r in map_batches(sample, _tokens, "token long").collect()], np.int64).view(np.uint64))
     splitters = np.unique(tokens[np.linspace(0, len(tokens) - 1, buckets + 1).astype(int)[1:-1]]) if len(tokens) else tokens
     strings = map_batches(source.join(by_node(answers, buckets, "u4"), "node"), _extract(splitters), "part int, nodes binary, starts binary, counts binary, strings binary")
