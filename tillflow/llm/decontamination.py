@@ -127,7 +127,10 @@ def leaks_in(texts: pa.Array, seeds: Seeds, coverage: float) -> Iterator[tuple[i
     if not shared.shape[1]:
         return
     heads = np.flatnonzero(np.append(True, (shared[:2, 1:] != shared[:2, :-1]).any(axis=0)))
-    for low, high in zip(heads, np.append(heads[1:], shared.shape[1]), strict=True):
+    # Most texts share a run or two with an item, far too few to cover it.
+    most = np.add.reduceat(shared[4] - shared[3] + MATCH_WORDS - 1, heads)
+    enough = most >= coverage * seeds.lengths[shared[1, heads]]
+    for low, high in zip(heads[enough], np.append(heads[1:], shared.shape[1])[enough], strict=True):
         (owner, item), (diagonal, start, end) = shared[:2, low].tolist(), shared[2:, low:high]
         length = int(seeds.lengths[item])
         words_of = end - start + MATCH_WORDS - 1
