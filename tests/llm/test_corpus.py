@@ -267,6 +267,14 @@ def test_neighbours_equal_brute_force(spark):
     assert neighbours.nearest(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_one_far_vector_hides_no_neighbour(spark):
+    draw = random.Random(1)
+    vectors = [(i, [draw.gauss(0, 1) for _ in range(4)]) for i in range(1, 400)]
+    alone = sorted(map(tuple, neighbours.nearest(spark.createDataFrame(vectors, "vec_id long, embedding array<double>"), F.col("vec_id") % 100 == 0).collect()))
+    with_far = spark.createDataFrame([*vectors, (1001, [1e200, 0.0, 0.0, 0.0])], "vec_id long, embedding array<double>")
+    assert sorted(map(tuple, neighbours.nearest(with_far, F.col("vec_id") % 100 == 0).collect())) == alone
+
+
 def test_a_sample_is_drawn_from_any_number_of_rows(spark):
     rows = spark.range(200_000)
     assert arrow.drawn(rows, 300_000, 200_000, "id").count() == 200_000

@@ -2,10 +2,10 @@
 
 Vectors are projected to six dimensions, several times with other directions and shifts, and
 sorted along a Hilbert curve each time.  A query's neighbours on the curves are ranked by their
-true distance; the k-th of them bounds how far its nearest ones can be.  A second pass goes
-through the vectors in the order of the first curve, in pieces that lie close together, and
-skips every piece that is farther from a query than this bound.  So no neighbour is missed:
-clustered vectors need few pieces, while vectors without structure need most of them.
+true distance; the k-th of them bounds how far its nearest ones can be.  A second pass adds what
+the curves missed: it goes through the vectors in the order of the first curve, in pieces that
+lie close together, and skips every piece that is farther from a query than this bound.
+Clustered vectors need few pieces, while vectors without structure need most of them.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ WINDOW = 100
 PIECE_ROWS = 1_000
 QUERY_BYTES = 32 << 20
 SAMPLE_ROWS = 5_000
+FOUND = "query_id long, id long, score double"
 
 
 def hilbert(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -105,46 +106,62 @@ def _of_width(points: DataFrame, width: int, k: int) -> DataFrame:
     """The nearest neighbours among vectors of one width."""
     placed = _on_curves(points, width).repartitionByRange("curve", "place").sortWithinPartitions("curve", "place").transform(saved)
 
+    def answers(rows: pa.RecordBatch, start: int, end: int) -> pa.RecordBatch:
+        x, ids = _matrix(rows.column("vector"), width), rows.column("id").to_numpy()
+        out = []
+        for i in start + np.flatnonzero(rows.column("asked").to_numpy(zero_copy_only=False)[start:end]):
+            window = slice(max(0, i - WINDOW), i + WINDOW + 1)
+            other = ids[window] != ids[i]
+            out += _rank(ids[i], ids[window][other], _distances(x[window][other], x[i]), k)
+        return _rows(out)
+
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, start = None, 0  # rows that the windows of the next batch still need, and the first one not answered
         for batch in batches:
-            x, ids = _matrix(batch.column("vector"), width), batch.column("id").to_numpy()
-            rows = []
-            for i in np.flatnonzero(batch.column("asked").to_numpy(zero_copy_only=False)):
-                window = slice(max(0, i - WINDOW), i + WINDOW + 1)
-                other = ids[window] != ids[i]
-                rows += _rank(ids[i], ids[window][other], _distances(x[window][other], x[i]), k)
-            yield _rows(rows)
-
-    on_curves = map_batches(placed, near, "query_id long, id long, score double").groupBy("query_id").agg(F.array_sort(F.collect_set(F.struct("score", "id"))).alias("found"))
-    bound = F.when(F.size("found") >= k, F.col("found")[k - 1]["score"]).otherwise(float("inf"))
-    asked = placed.filter("curve = 0 and asked").join(on_curves.select(F.col("query_id").alias("id"), bound.alias("bound")), "id", "left").select("id", "vector", F.coalesce("bound", F.lit(float("inf"))).alias("bound")).transform(saved)
+            held = batch if held is None else pa.concat_batches([held, batch])
+            end = held.num_rows - WINDOW
+            if end > start:
+                yield answers(held, start, end)
+                past = max(0, end - WINDOW)
+                held, start = held.slice(past), end - past
+        if held is not None:
+            yield answers(held, start, held.num_rows)
+
+    on_curves = (map_batches(placed, near, FOUND).groupBy("query_id", "id").agg(F.min("score").alias("score"))
+                 .groupBy("query_id").agg(F.array_sort(F.collect_list(F.struct("score", "id"))).alias("found")).transform(saved))
+    bound = F.when(F.size("found") >= k, F.col("found")[k - 1]["score"])
+    known = on_curves.select(F.col("query_id").alias("id"), bound.alias("bound"), F.col("found.id").alias("known"))
+    asked = (placed.filter("curve = 0 and asked").join(known, "id", "left")
+             .select("id", "vector", F.coalesce("bound", F.lit(float("inf"))).alias("bound"), F.coalesce("known", F.array().cast("array<long>")).alias("known")).transform(saved))
     blocks = max(1, -(-asked.count() * width * 8 // QUERY_BYTES))
-    found = []
+    found = [on_curves.select("query_id", F.explode("found").alias("near")).select("query_id", "near.id", "near.score")]
     for block in range(blocks):  # the queries are read block by block, each against all vectors
         rows = asked.filter(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).collect()
-        shared = points.sparkSession.sparkContext.broadcast((np.array([r.id for r in rows]), np.array([r.vector for r in rows]).reshape(-1, width), np.array([r.bound for r in rows])))
+        vectors = np.array([r.vector for r in rows]).reshape(-1, width)
+        shared = points.sparkSession.sparkContext.broadcast((np.array([r.id for r in rows]), vectors, np.array([r.bound for r in rows]), [r.known for r in rows]))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            queries, q, bounds = shared.value
+            queries, q, bounds, known = shared.value
             for batch in batches:
                 for start in range(0, batch.num_rows, PIECE_ROWS):
                     piece = batch.slice(start, PIECE_ROWS)
                     x, ids = _matrix(piece.column("vector"), width), piece.column("id").to_numpy()
                     middle = x.mean(axis=0)
                     radius = _distances(x, middle).max()
-                    open_ = np.flatnonzero(_distances(q, middle) - radius <= bounds * (1 + 1e-9)) if len(q) else np.zeros(0, int)
+                    # Asked the other way round, so that distances beyond a double's range leave a piece open.
+                    open_ = np.flatnonzero(~(_distances(q, middle) - radius > bounds * (1 + 1e-9))) if len(q) else np.zeros(0, int)
                     rows = []
                     for low in range(0, len(open_), 500):
                         some = open_[low:low + 500]
                         squares = (q[some] ** 2).sum(axis=1)[:, None] + (x ** 2).sum(axis=1) - 2 * q[some] @ x.T
                         size = squares.max(initial=1.0)
-                        within = squares <= (bounds[some] ** 2)[:, None] * (1 + 1e-9) + 1e-9 * size
+                        within = ~(squares > (bounds[some] ** 2)[:, None] * (1 + 1e-9) + 1e-9 * size)
                         for j in np.flatnonzero(within.any(axis=1)):
-                            close = within[j] & (ids != queries[some[j]])
+                            close = within[j] & (ids != queries[some[j]]) & ~np.isin(ids, known[some[j]])
                             rows += _rank(queries[some[j]], ids[close], _distances(x[close], q[some[j]]), k)
                     yield _rows(rows)
 
-        found.append(map_batches(placed.filter("curve = 0"), search, "query_id long, id long, score double"))
+        found.append(map_batches(placed.filter("curve = 0"), search, FOUND))
     return reduce(DataFrame.union, found)
 
 
@@ -166,7 +183,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 10, key: str = "vec_id", embe
     widths = [r[0] for r in points.groupBy(F.size("vector")).count().limit(101).collect()]
     if len(widths) > 100:
         raise ValueError("vectors of more than 100 lengths")
-    none = points.sparkSession.createDataFrame([], "query_id long, id long, score double")
+    none = points.sparkSession.createDataFrame([], FOUND)
     found = reduce(DataFrame.union, [_of_width(points.filter(F.size("vector") == w), w, k) for w in widths], none)
     best = Window.partitionBy("query_id").orderBy("score", "id")
     return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(key), "score")
