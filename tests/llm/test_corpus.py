@@ -157,6 +157,14 @@ def test_rare_kinds_of_personal_data_are_found(spark):
         assert texts != few or found[1] == "card:9:25"
 
 
+def test_every_labelled_span_counts(spark):
+    vector = F.array(*[(F.col("id") % 3).cast("double")] * 17)
+    found = spark.range(50_000).select(F.col("id").alias("draw"), F.lit("card").alias("kind"), (F.col("id") % 2).cast("int").alias("label"), vector.alias("features"))
+    known = personal_data.examples(found.union(found.limit(9).withColumn("label", F.lit(None).cast("int"))))
+    assert known.groupBy("label").agg(F.sum("uses")).orderBy("label").collect() == [(0, 25_000), (1, 25_000)]
+    assert known.count() == 12
+
+
 def test_language_is_learned_and_odd_texts_are_unknown(spark, docs, empty):
     draw = random.Random(4)
     rows = [(i, " ".join("".join(draw.choice(letters) for _ in range(5)) for _ in range(30)), name, "s", 0.0, "n", 1)

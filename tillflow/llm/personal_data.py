@@ -4,9 +4,10 @@ Fixed patterns find e-mail and IP addresses, card and phone numbers.  Generators
 higher recall propose more spans, which may overlap: each long digit run inside a rejected
 number, and long runs of mixed letters and digits, as access tokens are.  Boosted trees
 score the proposals from their format and context, a word such as "password" before them
-included.  They learn from spans that the patterns accept or reject and from tokens with and
-without such a word, as many of each kind; made-up ones stand in where a table has too few.
-A threshold per kind is set on held-out rows so that few accepted spans are wrong.
+included.  They learn from all spans that the patterns accept or reject and from all tokens with
+and without such a word, frequent kinds weighing no more than others; made-up ones stand in where
+a table has too few.  A threshold per kind is set on held-out documents so that few accepted spans
+are wrong.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ from pyspark.sql import functions as F
 from tillflow.llm.arrow import saved, with_computed
 
 KINDS = ("email", "ip", "card", "phone", "secret")
-SAMPLE_ROWS = 20_000
+MOST_WEIGHT = 2_000
 PRECISION = 0.95
+STEPS = 10_000
 THRESHOLD = 0.5
 LEAST_EXAMPLES = 20
 SEED = 7
@@ -154,37 +156,41 @@ def made_up_examples(rounds: int = 60) -> list[dict]:
     return out
 
 
-def learn(found: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[GBTClassificationModel, dict[str, float]]:
-    """Boosted trees and a threshold for each kind, from at most about ``sample_rows`` labelled spans.
+def examples(found: DataFrame) -> DataFrame:
+    """All labelled spans: kind, label, features, whether held out, and ``uses``, how many spans are equal in these."""
+    held = F.pmod(F.xxhash64("draw", F.lit("held")), F.lit(4)) == 0
+    return found.filter("label is not null").groupBy("kind", "label", "features", held.alias("held")).agg(F.count(F.lit(1)).alias("uses"))
 
-    ``found`` has draw, a number that follows from the document, kind, start, label and features.  Made-up examples are added for each kind
-    and label with fewer than 20 spans.  A kind whose held-out spans set no threshold gets 0.5.
+
+def learn(found: DataFrame) -> tuple[GBTClassificationModel, dict[str, float]]:
+    """Boosted trees and a threshold for each kind, from all labelled spans.
+
+    ``found`` has draw, a number that follows from the document, kind, label and features.  All spans of one kind and
+    label together weigh as much as 2,000 at most.  Made-up examples are added for each kind and label with fewer than
+    20 spans.  A kind whose held-out spans set no threshold gets 0.5.
     """
-    labelled = found.filter("label is not null")
-    counts = {(r.kind, r.label): r["count"] for r in labelled.groupBy("kind", "label").count().collect()}
-    # As many of each kind and label, if there are enough; a span's draw depends on its place only.
-    share = {k: min(1.0, sample_rows / len(counts) / n) for k, n in counts.items()}
-    most = F.lit(0)
-    for (kind, label), part in share.items():
-        most = F.when((F.col("kind") == kind) & (F.col("label") == label), int(part * 10**12)).otherwise(most)
-    chosen = labelled.filter(F.pmod(F.xxhash64("draw", "start", "kind"), F.lit(10**12)) < most)
-    chosen = chosen.select("kind", "label", "features", (F.pmod(F.xxhash64("draw", F.lit("held")), F.lit(4)) == 0).alias("held"))
-    added = [(e["kind"], e["label"], e["features"], False) for e in made_up_examples() if counts.get((e["kind"], e["label"]), 0) < LEAST_EXAMPLES]
+    known = examples(found).transform(saved)
+    groups = known.groupBy("kind", "label").agg(F.sum("uses").alias("spans"), F.count(F.lit(1)).alias("different")).collect()
+    counts = {(r.kind, r.label): r.spans for r in groups}
+    added = [(e["kind"], e["label"], e["features"], False, 1) for e in made_up_examples() if counts.get((e["kind"], e["label"]), 0) < LEAST_EXAMPLES]
     if added:
-        chosen = chosen.union(found.sparkSession.createDataFrame(added, chosen.schema))
+        known = known.union(found.sparkSession.createDataFrame(added, known.schema))
+    weight = F.lit(1.0)
+    for (kind, label), n in counts.items():
+        weight = F.when((F.col("kind") == kind) & (F.col("label") == label), min(1.0, MOST_WEIGHT / n)).otherwise(weight)
     # In a fixed order, as the trees' split points follow from the order of rows.
-    chosen = chosen.repartition(8, "features").sortWithinPartitions("features", "kind", "label", "held")
-    chosen = chosen.withColumn("vector", array_to_vector("features")).transform(saved)
-    model = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=10, maxDepth=3, seed=SEED).fit(chosen.filter("not held"))
-    held = model.transform(chosen.filter("held")).select("kind", "label", vector_to_array("probability")[1].alias("p")).collect()
+    known = known.repartition(max(8, sum(r.different for r in groups) // 100_000), "features").sortWithinPartitions("features", "kind", "label", "held")
+    known = known.select("kind", "label", "held", "uses", (F.col("uses") * weight).alias("weight"), array_to_vector("features").alias("vector")).transform(saved)
+    model = GBTClassifier(featuresCol="vector", labelCol="label", weightCol="weight", maxIter=10, maxDepth=3, seed=SEED).fit(known.filter("not held"))
+    step = F.floor(vector_to_array("probability")[1] * STEPS).alias("step")
+    steps = model.transform(known.filter("held")).groupBy("kind", step).agg(F.sum("uses").alias("spans"), F.sum(F.col("uses") * F.col("label")).alias("right")).collect()
     thresholds = {}
     for kind in KINDS:
-        right, total, good = 0.0, 0.0, THRESHOLD
-        for r in sorted((r for r in held if r.kind == kind), key=lambda r: (-r.p, r.label)):
-            stands_for = 1 / share[kind, r.label]
-            right += stands_for * r.label
-            total += stands_for
-            good = r.p if right >= PRECISION * total else good
+        right, total, good = 0, 0, THRESHOLD
+        for r in sorted((r for r in steps if r.kind == kind), key=lambda r: -r.step):
+            right += r.right
+            total += r.spans
+            good = r.step / STEPS if right >= PRECISION * total else good
         thresholds[kind] = max(good, THRESHOLD)
     return model, thresholds
 
