@@ -71,6 +71,22 @@ def test_dedup_drops_rows_at_the_watermark_and_keeps_later_ones(spark):
     assert deliver("2026-01-06", later) == [1, 3]
 
 
+def test_a_large_day_is_delivered_in_many_files(spark, monkeypatch):
+    monkeypatch.setattr(runs, "FILE_RECORDS", 3)
+    inbox = f"{scratch_path(spark, 'test-delivery')}/in"
+    rows = [_record(i, {"sales_id": i}, DAY + dt.timedelta(days=i // 20)) for i in range(22)]
+    seen = []
+
+    def run(day):
+        landed = spark.read.schema(MESSAGE).parquet(inbox)
+        most = landed.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+        seen.append((day, sorted(r.offset for r in landed.select("offset").collect()), most <= 3))
+
+    runs.deliver_daily(spark.createDataFrame(rows + rows[:5], MESSAGE).coalesce(1), inbox, run)
+    first = DAY.date()
+    assert seen == [(first, list(range(20)), True), (first + dt.timedelta(days=1), list(range(22)), True)]
+
+
 def test_bronze_landing_keeps_each_record_once_across_restarts(spark, odd):
     work = scratch_path(spark, "test-bronze")
     paths = bronze.land_topics(spark, odd, f"{work}/raw", f"{work}/ck", topics=["regions", "sales"])
