@@ -71,6 +71,12 @@ def test_dedup_drops_rows_at_the_watermark_and_keeps_later_ones(spark):
     assert deliver("2026-01-06", later) == [1, 3]
 
 
+def test_dedup_parses_only_the_fields_it_returns(spark):
+    records = spark.createDataFrame([], MESSAGE).withColumn("run_date", F.lit(DAY.date()))
+    plan = runs.sales_dedup(records)._jdf.queryExecution().optimizedPlan().toString()
+    assert "event_time" in plan and "event_id" not in plan and "ingestion_time" not in plan
+
+
 def test_a_large_day_is_delivered_in_many_files(spark, monkeypatch):
     monkeypatch.setattr(runs, "FILE_RECORDS", 3)
     inbox = f"{scratch_path(spark, 'test-delivery')}/in"
