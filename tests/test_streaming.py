@@ -71,6 +71,22 @@ def test_dedup_drops_rows_at_the_watermark_and_keeps_later_ones(spark):
     assert deliver("2026-01-06", later) == [1, 3]
 
 
+def test_a_dedup_run_commits_its_state_once_and_the_next_run_drops_late_rows(spark):
+    work = scratch_path(spark, "test-dedup-run")
+    inbox, kept = f"{work}/in", f"{work}/kept"
+
+    def run(day, sales):
+        records = [_record(i, {"sales_id": i, "event_time": t.strftime("%Y-%m-%d %H:%M:%S")}, DAY) for i, t in sales]
+        spark.createDataFrame(records, MESSAGE).write.parquet(f"{inbox}/run_date={day}")
+        batches = runs.run_sales_dedup(spark, inbox, kept, f"{work}/ck").recentProgress
+        late = [op["numRowsDroppedByWatermark"] for b in batches for op in json.loads(b.json)["stateOperators"]]
+        return late, sorted(r["sales_id"] for r in spark.read.parquet(kept).collect())
+
+    t = DAY.replace(hour=10, minute=30)
+    assert run("2026-01-05", [(1, t)]) == ([0], [1])
+    assert run("2026-01-06", [(2, t - dt.timedelta(minutes=10)), (3, t), (1, t)]) == ([1], [1, 3])
+
+
 def test_dedup_parses_only_the_fields_it_returns(spark):
     records = spark.createDataFrame([], MESSAGE).withColumn("run_date", F.lit(DAY.date()))
     plan = runs.sales_dedup(records)._jdf.queryExecution().optimizedPlan().toString()
