@@ -1,6 +1,7 @@
 """Token tables: exact round trips, positions, ranges, and words encoded apart."""
 
 import os
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,18 @@ def test_numbers_of_any_width():
     assert unpacked(data, 17, 301, 640).tolist() == numbers[301:640].tolist()
 
 
+def test_packing_takes_little_memory():
+    numbers = np.arange(100_000)
+    data = packed(numbers, 17)
+    tracemalloc.start()
+    try:
+        packed(numbers, 17)
+        unpacked(data, 17, 0, len(numbers))
+        assert tracemalloc.get_traced_memory()[1] < 10 * numbers.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_files_hold_every_document_in_order(spark, tmp_path, monkeypatch):
     rows = [(i * 3 - 4, TEXTS[i % len(TEXTS)], "other") for i in range(400)] + [(None, "no key", ""), (5, "repeated row", ""), (5, "repeated row", "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string").repartition(7)

@@ -44,11 +44,13 @@ from tillflow.session import scratch_path
 SHARD_TOKENS = 1 << 19
 LEAST_USES = 4
 KNOWN_WORDS = 1_000_000
+ENCODE_BYTES = 1 << 19
 END_OF_DOCUMENT = 2
 
 SHARDS = ("part int, shard int, n_tokens long, keys array<long>, ends array<long>, base long, width int, "
           "pairs binary, lengths binary, sequence binary")
 
+_HASHES = np.arange(1 << 20)
 _encoders: dict[tuple[str, bool], Encoder] = {}
 
 
@@ -66,11 +68,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.by_words = by_words
         self.special = "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
-        self._forget()
-
-    def _forget(self) -> None:
-        self.numbers: dict[str, int] = {}
-        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.known: dict[str, bytes] = {}
 
     def _encoded(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -79,26 +77,23 @@ class Encoder:
 
     def _learn(self, words: list[str]) -> None:
         ids, counts = self._encoded(words)
-        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words)), strict=True))
-        self.ids = np.concatenate([self.ids, ids])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(counts)])
+        data, ends = ids.tobytes(), (np.cumsum(counts) * ids.itemsize).tolist()
+        self.known.update((word, data[a:b]) for word, a, b in zip(words, [0, *ends[:-1]], ends, strict=True))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and how many each text has."""
         if not self.by_words or self.special and pc.any(pc.match_substring_regex(texts, self.special)).as_py():
             return self._encoded(texts.fill_null("").to_pylist())
         words, first = word_pieces(texts)
-        different = words.dictionary.to_pylist()
-        new = [w for w in different if w not in self.numbers]
-        if len(self.numbers) + len(new) > KNOWN_WORDS:
-            self._forget()
+        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
+        new = [w for w in different if w not in self.known]
+        if len(self.known) + len(new) > KNOWN_WORDS:
+            self.known.clear()
             new = different
-        self._learn(new)
-        number = np.fromiter(map(self.numbers.__getitem__, different), np.int64, len(different))[words.indices.to_numpy()]
-        start = self.ends[number]
-        size = self.ends[number + 1] - start
-        before = np.concatenate([[0], np.cumsum(size)])
-        return self.ids[np.repeat(start - before[:-1], size) + np.arange(before[-1])], np.diff(before[first])
+        if new:
+            self._learn(new)
+        data, at = text_buffers(pa.array([self.known[w] for w in different], pa.binary()).take(words.indices))
+        return data.view(np.uint32), np.diff(at[first]) // 4
 
 
 def _with(places: np.ndarray, others: np.ndarray, size: int) -> np.ndarray:
@@ -140,16 +135,27 @@ def compress(ids: np.ndarray, base: int, least: int = LEAST_USES) -> tuple[np.nd
     """
     sequence = ids.astype(np.int64)
     pairs, lengths = [np.zeros((0, 2), np.int64)], np.ones(base, np.int64)
+    # Every round works in the same memory, as getting it anew takes longer than the counting.
+    all_keys, all_hashes, all_weights = (np.empty(len(ids) + 1, np.int64) for _ in range(3))
     while len(sequence) > 1:
-        keys = (sequence[:-1] << 32) | sequence[1:]
+        n = len(sequence) - 1
+        keys, hashed, weight = all_keys[:n], all_hashes[:n], all_weights[:n + 2]
+        np.left_shift(sequence[:-1], 32, out=keys)
+        keys |= sequence[1:]
         # Counts of hashes, which are cheap, decide which pairs to try; what is taken is then counted exactly.
-        hashed = ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
-        counts = np.bincount(hashed, minlength=1 << 20)
-        priority = np.where(counts >= least, (counts << 20) + np.arange(1 << 20), 0)
-        weight = np.zeros(len(keys) + 2, np.int64)
-        weight[1:-1] = priority[hashed]
-        starts, ends = runs_of_equal(weight)  # in a run of one pair, such as a a a a, every other place counts
-        weight[(np.arange(len(weight)) - np.repeat(starts, ends - starts)) % 2 == 1] = 0
+        np.multiply(keys.view(np.uint64), np.uint64(0x9E3779B97F4A7C15), out=hashed.view(np.uint64))
+        np.right_shift(hashed.view(np.uint64), np.uint64(44), out=hashed.view(np.uint64))
+        priority = np.bincount(hashed, minlength=1 << 20)
+        rare = priority < least
+        priority <<= 20
+        priority += _HASHES
+        priority[rare] = 0
+        weight[0] = weight[-1] = 0
+        np.take(priority, hashed, out=weight[1:-1], mode="clip")
+        # In a run of one pair, such as a a a a, every other place counts.
+        again = np.flatnonzero((weight[1:] == weight[:-1]) & (weight[1:] > 0)) + 1
+        starts, ends = runs_of_equal(again - np.arange(len(again)))
+        weight[again[(np.arange(len(again)) - np.repeat(starts, ends - starts)) % 2 == 0]] = 0
         taken = np.flatnonzero((weight[1:-1] > weight[:-2]) & (weight[1:-1] > weight[2:]))
         found, which, uses = np.unique(keys[taken], return_inverse=True, return_counts=True)
         often = uses >= least
@@ -179,8 +185,8 @@ def expand(sequence: np.ndarray, pairs: np.ndarray, base: int) -> np.ndarray:
 
 def packed(numbers: np.ndarray, width: int) -> bytes:
     """Numbers in ``width`` bits each."""
-    bits = (numbers.reshape(-1, 1) >> np.arange(width)) & 1
-    return np.packbits(bits.astype(np.uint8).ravel(), bitorder="little").tobytes()
+    bits = np.unpackbits(numbers.astype("<i8").view(np.uint8).reshape(-1, 8), axis=1, count=width, bitorder="little")
+    return np.packbits(bits.ravel(), bitorder="little").tobytes()
 
 
 def unpacked(data: bytes, width: int, start: int, end: int) -> np.ndarray:
@@ -188,7 +194,9 @@ def unpacked(data: bytes, width: int, start: int, end: int) -> np.ndarray:
     first = start * width // 8
     bits = np.unpackbits(np.frombuffer(data, np.uint8)[first:(end * width + 7) // 8], bitorder="little")
     bits = bits[start * width - first * 8:][:(end - start) * width].reshape(-1, width)
-    return bits.astype(np.int64) @ (1 << np.arange(width, dtype=np.int64))
+    numbers = np.zeros((len(bits), 8), np.uint8)
+    numbers[:, :(width + 7) // 8] = np.packbits(bits, axis=1, bitorder="little")
+    return numbers.view("<i8").ravel()
 
 
 def _shard(part: int, shard: int, keys: list, sizes: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
@@ -217,7 +225,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end: int = END
         encode = encoder(definition, by_words)
         part, shard = TaskContext.get().partitionId(), 0
         keys, sizes, ids, held = [], [], [], 0
-        for batch in by_size(batches):
+        for batch in by_size(batches, most=ENCODE_BYTES):
             tokens, counts = encode(batch.column("text"))
             tokens = np.insert(tokens, np.cumsum(counts), end)
             keys += batch.column("key").to_pylist()
