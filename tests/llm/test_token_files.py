@@ -23,7 +23,7 @@ def test_words_encoded_apart_equal_whole_texts(monkeypatch):
     tokenizer = Tokenizer.from_file(FILE)
     monkeypatch.setattr(token_files, "KNOWN_WORDS", 20)  # forgets words on the way
     encode = Encoder(tokenizer.to_str(), by_words=True)
-    for texts in (TEXTS, [t for t in TEXTS if "<|" not in (t or "")], MIXED, MIXED[:50], []):
+    for texts in (TEXTS, [t for t in TEXTS if "<|" not in (t or "")], MIXED, MIXED[:50], ["endS", "éa", "END", "́ mark", "plain words"], []):
         ids, counts = encode(pa.array(texts, pa.string()))
         expected = [e.ids for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
         assert counts.tolist() == [len(e) for e in expected]

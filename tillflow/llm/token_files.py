@@ -60,25 +60,30 @@ class Encoder:
     ``by_words`` suits tokenizers that drop white space, ignore case and part letters from the
     digits and signs behind them: a text's ids are then those of its pieces in a row, cut at
     white space and behind such letters (only ASCII ones, which never combine with the next
-    character).  About ``KNOWN_WORDS`` pieces are remembered from batch to batch.
+    character).  A piece of small ASCII letters alone must be one word to them, which goes to the model
+    as it is.  About ``KNOWN_WORDS`` pieces are remembered from batch to batch.
     """
 
     def __init__(self, definition: str, by_words: bool):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = Tokenizer(self.tokenizer.model)  # the same model, without normalizing and parting
         self.by_words = by_words
         self.special = "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
         self.known: dict[str, bytes] = {}
 
-    def _encoded(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encoded(self, texts: list[str], tokenizer: Tokenizer | None = None) -> tuple[np.ndarray, np.ndarray]:
+        ids = [e.ids for e in (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)]
         counts = np.fromiter(map(len, ids), np.int64, len(ids))
         return np.fromiter(chain.from_iterable(ids), np.uint32, int(counts.sum())), counts
 
     def _learn(self, words: list[str]) -> None:
-        ids, counts = self._encoded(words)
-        data, ends = ids.tobytes(), (np.cumsum(counts) * ids.itemsize).tolist()
-        self.known.update((word, data[a:b]) for word, a, b in zip(words, [0, *ends[:-1]], ends, strict=True))
+        plain = {w for w in words if w.isascii() and w.isalpha() and w.islower()}
+        for part, tokenizer in (([*plain], self.model), ([w for w in words if w not in plain], self.tokenizer)):
+            if part:
+                ids, counts = self._encoded(part, tokenizer)
+                data, ends = ids.tobytes(), (np.cumsum(counts) * ids.itemsize).tolist()
+                self.known.update((word, data[a:b]) for word, a, b in zip(part, [0, *ends[:-1]], ends, strict=True))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and how many each text has."""
@@ -86,13 +91,15 @@ class Encoder:
             return self._encoded(texts.fill_null("").to_pylist())
         words, first = word_pieces(texts)
         different = words.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
-        new = [w for w in different if w not in self.known]
+        ids = [self.known.get(w) for w in different]
+        new = [i for i, known in enumerate(ids) if known is None]
         if len(self.known) + len(new) > KNOWN_WORDS:
             self.known.clear()
-            new = different
-        if new:
-            self._learn(new)
-        data, at = text_buffers(pa.array([self.known[w] for w in different], pa.binary()).take(words.indices))
+            new = range(len(different))
+        self._learn([different[i] for i in new])
+        for i in new:
+            ids[i] = self.known[different[i]]
+        data, at = text_buffers(pa.array(ids, pa.binary()).take(words.indices))
         return data.view(np.uint32), np.diff(at[first]) // 4
 
 
@@ -295,6 +302,8 @@ def ids_between(shard: dict, first: int, last: int) -> np.ndarray:
     lengths = np.frombuffer(shard["lengths"], np.uint32).astype(np.int64)
     sequence = unpacked(shard["sequence"], width, 0, len(shard["sequence"]) * 8 // width)
     pairs = unpacked(shard["pairs"], width, 0, 2 * len(lengths)).reshape(-1, 2)
+    if first == 0 and last == shard["n_tokens"]:
+        return expand(sequence, pairs, base)
     ends = np.cumsum(np.where(sequence >= base, np.append(lengths, 1)[np.maximum(sequence - base, -1)], 1))
     a, b = np.searchsorted(ends, [first, last - 1], side="right")
     skip = first - (int(ends[a - 1]) if a else 0)
