@@ -60,8 +60,8 @@ class Encoder:
     ``by_words`` suits tokenizers that drop white space, ignore case and part letters from the
     digits and signs behind them: a text's ids are then those of its pieces in a row, cut at
     white space and behind such letters (only ASCII ones, which never combine with the next
-    character).  A piece of small ASCII letters alone must be one word to them, which goes to the model
-    as it is.  About ``KNOWN_WORDS`` pieces are remembered from batch to batch.
+    character).  A piece of small ASCII letters alone must be one word to them, as it goes
+    to the model unchanged.  About ``KNOWN_WORDS`` pieces are remembered from batch to batch.
     """
 
     def __init__(self, definition: str, by_words: bool):
