@@ -327,6 +327,29 @@ def test_one_change_rewrites_one_bucket_of_the_dimension(spark):
     assert store.snapshot() == {} and store.current().isEmpty() and store.versions().count() == 41
 
 
+def test_a_batch_reads_and_shuffles_the_stored_dimension_once(spark, monkeypatch):
+    from tillflow.operators.parse import flatten_cdc
+    from tillflow.streaming import scd2_stream
+    store = DimensionStore(spark, f"{scratch_path(spark, 'test-one-pass')}/dim", buckets=4)
+    plans, write = {}, scd2_stream.overwrite_batch
+
+    def spy(df, table, batch_id, **options):
+        if table == store.versions_path:
+            plans[batch_id] = df._jdf.queryExecution().sparkPlan().toString()
+        write(df, table, batch_id, **options)
+
+    monkeypatch.setattr(scd2_stream, "overwrite_batch", spy)
+    for batch_id, op in enumerate("IU"):  # made-up changes
+        image = {"employee_name": op, "role": "r", "department": "d", "region_id": 1, "joining_date": "2026-01-01", "salary": 1}
+        change = {"before": None, "after": image, "operation": op, "event_time": "2026-01-05 00:00:00", "ingestion_time": "2026-01-05 00:00:00"}
+        rows = [(b"", json.dumps({"employee_id": e, **change}).encode(), "retail.employees", 0, e, DAY, 0) for e in range(9)]
+        scd2_stream.apply_batch(store, flatten_cdc(spark.createDataFrame(rows, MESSAGE)), batch_id)
+    assert plans[1].count("FileScan parquet") == 1
+    versions = store.versions().collect()
+    assert len({r.employee_sk for r in versions}) == len(versions) == 18
+    assert {(r.employee_name, r.is_current) for r in versions} == {("I", False), ("U", True)}
+
+
 def test_revenue_beside_spend_keeps_hours_with_one_side(spark):
     work = scratch_path(spark, "test-beside")
     expense_schema = "region_id int, expense_amount bigint, event_time timestamp"

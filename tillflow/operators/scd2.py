@@ -41,13 +41,15 @@ def latest_change_per_key(changes: DataFrame, keys: Sequence[str] = (KEY,)) -> D
 
 
 def apply_changes(changes: DataFrame, order_by: Sequence[str | Column],
-                  current: DataFrame | None = None) -> DataFrame:
+                  current: DataFrame | None = None, bucket: Column | None = None, buckets: int = 1) -> DataFrame:
     """Versions produced by applying ``changes`` in ``order_by`` order per key.
 
     ``changes`` has employee_id, operation, event_time and after_<field> columns.
     ``current`` (optional) holds the dimension's open versions (employee_id, the
     image fields, start_date and any extra columns); they are treated as the
     first change of their key, so they are closed by the first U, I or D.
+    With ``bucket``, an expression of employee_id, the rows are dealt to ``buckets`` tasks
+    by it and have it as ``bucket``: a writer by bucket then needs no further shuffle.
 
     Returns employee_id, the image fields, start_date, end_date, is_current,
     is_deleted, plus ``_prior`` (true for a version that came from ``current``),
@@ -73,13 +75,17 @@ def apply_changes(changes: DataFrame, order_by: Sequence[str | Column],
             F.lit(None).cast(rows.schema["_order"].dataType).alias("_order"),
             F.lit(None).cast(rows.schema["_change"].dataType).alias("_change"))
         rows = prior.unionByName(rows)
+    group = [KEY]
+    if bucket is not None:
+        rows = rows.withColumn("bucket", bucket).repartition(buckets, "bucket")
+        group = ["bucket", KEY]
 
-    by_key = Window.partitionBy(KEY).orderBy("_rank", "_order")
+    by_key = Window.partitionBy(*group).orderBy("_rank", "_order")
     is_delete = (F.col("_op") == "D").cast("int")
     rows = rows.withColumn(
         "_seg", F.coalesce(F.sum(is_delete).over(by_key.rowsBetween(Window.unboundedPreceding, -1)),
                            F.lit(0)))
-    by_seg = Window.partitionBy(KEY, "_seg").orderBy("_rank", "_order")
+    by_seg = Window.partitionBy(*group, "_seg").orderBy("_rank", "_order")
     rows = rows.withColumn("_eff", F.max("_date").over(by_seg.rowsBetween(Window.unboundedPreceding, 0)))
     rows = (rows.withColumn("_next_op", F.lead("_op").over(by_seg))
                 .withColumn("_next_eff", F.lead("_eff").over(by_seg))
@@ -91,7 +97,7 @@ def apply_changes(changes: DataFrame, order_by: Sequence[str | Column],
         F.col("_next_eff").alias("end_date"),
         F.col("_next_op").isNull().alias("is_current"),
         F.coalesce(F.col("_next_op") == "D", F.lit(False)).alias("is_deleted"),
-        "_prior", "_was", "_change", "_closed_by")
+        "_prior", "_was", "_change", "_closed_by", *group[:-1])
 
 
 def history_versions(flat: DataFrame, bucket: str = "hour") -> DataFrame:

@@ -30,8 +30,9 @@ from pyspark.sql import functions as F
 
 from tillflow.operators import scd2
 from tillflow.operators.parse import flatten_cdc
+from tillflow.schemas import IMAGE_FIELDS
 from tillflow.sources.topics import read_or_empty
-from tillflow.streaming.runner import batch_sink, overwrite_batch
+from tillflow.streaming.runner import batch_sink, folders, overwrite_batch
 
 DIMENSION_DDL = ("employee_sk bigint, employee_id bigint, employee_name string, role string, "
                  "department string, region_id int, joining_date date, salary bigint, "
@@ -41,6 +42,7 @@ DIMENSION_COLUMNS = [c.split(" ")[0] for c in DIMENSION_DDL.split(", ")]
 _ROW_STRUCT = "struct<" + ",".join(c.replace(" ", ":", 1) for c in DIMENSION_DDL.split(", ")) + ">"
 STORED_DDL = (DIMENSION_DDL.replace(", is_current boolean", "")
               + f", changed boolean, previous {_ROW_STRUCT}, opened_at timestamp, closed_at timestamp")
+CHANGE_COLUMNS = ["employee_id", "operation", "event_time", "ingestion_time", *[f"after_{f}" for f in IMAGE_FIELDS]]
 # Hash partitions used to number the new versions of one batch; positions stay
 # below 2^39, so keys of different batches never collide.
 KEY_BATCH_SHIFT = 40
@@ -80,7 +82,8 @@ class DimensionStore:
         if before_batch is not None:
             # Every applied batch leaves its snapshot, so look further back only when the last is missing.
             try:
-                return self.spark.read.parquet(f"{self.snapshots_path}/batch_id={before_batch - 1}").first()["written"]
+                last = self.spark.read.schema("written map<int,bigint>").parquet(f"{self.snapshots_path}/batch_id={before_batch - 1}")
+                return last.first()["written"]
             except AnalysisException as exc:
                 if exc.getCondition() != "PATH_NOT_FOUND":
                     raise
@@ -103,14 +106,17 @@ class DimensionStore:
         return self.open_versions(self.snapshot())
 
     def replace_buckets(self, rows: DataFrame, batch_id: int, touched: Collection[int], before: dict[int, int]) -> None:
-        """Write the rows of the ``touched`` buckets as batch ``batch_id``; other buckets stay where ``before`` names them."""
+        """Write the rows of the ``touched`` buckets as batch ``batch_id``; other buckets stay where ``before`` names them.
+
+        ``rows`` have their ``bucket``, and come with each bucket in one partition.
+        """
         written = {b: n for b, n in before.items() if b not in touched}
         if touched:
-            rows = rows.withColumn("bucket", self.bucket()).repartition(len(touched), "bucket")
             overwrite_batch(rows, self.versions_path, batch_id, partition_by=("bucket", "is_current"))
-            stored = self.spark.read.schema("bucket int, is_current boolean").parquet(f"{self.versions_path}/batch_id={batch_id}")
-            written |= {r.bucket: batch_id for r in stored.filter("is_current").select("bucket").distinct().collect()}
-        overwrite_batch(self.spark.createDataFrame([(written,)], "written map<int,bigint>").coalesce(1), self.snapshots_path, batch_id)
+            opened = folders(self.spark, f"{self.versions_path}/batch_id={batch_id}/bucket=*/is_current=true")
+            written |= {int(path.split("/bucket=")[-1].split("/")[0]): batch_id for path in opened}
+        names = F.map_from_arrays(F.lit(list(written)).cast("array<int>"), F.lit(list(written.values())).cast("array<bigint>"))
+        overwrite_batch(self.spark.range(0, 1, 1, 1).select(names.alias("written")), self.snapshots_path, batch_id)
 
     def versions(self) -> DataFrame:
         """Every version: those closed by any batch plus the newest open ones."""
@@ -143,41 +149,31 @@ class DimensionStore:
 
 def apply_batch(store: DimensionStore, batch: DataFrame, batch_id: int) -> None:
     """Apply one micro-batch of flattened changes to the buckets of the stored dimension that they touch."""
-    changes = scd2.latest_change_per_key(scd2.cdc_changes(batch)).persist()
+    latest = scd2.latest_change_per_key(scd2.cdc_changes(batch.select(*CHANGE_COLUMNS)))
+    # Keys are given before the changes meet the stored versions, so that these are read and sorted only once.
+    changes = latest.sortWithinPartitions("employee_id").withColumn(
+        "employee_sk", F.lit(batch_id << KEY_BATCH_SHIFT).cast("bigint") + F.monotonically_increasing_id()).persist()
     try:
         touched = {r.bucket for r in changes.select(store.bucket().alias("bucket")).distinct().collect()}
         before = store.snapshot(before_batch=batch_id)
         prior = store.open_versions({b: n for b, n in before.items() if b in touched})
-        store.replace_buckets(_applied(changes, prior, batch_id), batch_id, touched, before)
+        versions = scd2.apply_changes(changes, ["event_time", "ingestion_time"], prior, store.bucket(), max(1, len(touched)))
+        store.replace_buckets(_stored_rows(versions), batch_id, touched, before)
     finally:
         changes.unpersist()
 
 
-def _applied(changes: DataFrame, prior: DataFrame, batch_id: int) -> DataFrame:
-    """The versions that are open or were closed once ``changes`` are applied to the open versions ``prior``."""
-    now = F.current_timestamp()
-    versions = scd2.apply_changes(changes, ["event_time", "ingestion_time"], current=prior)
-
-    new = (versions.filter(~F.col("_prior"))
-           .repartition("employee_id").sortWithinPartitions("employee_id")
-           .withColumn("employee_sk", F.lit(batch_id << KEY_BATCH_SHIFT).cast("bigint")
-                       + F.monotonically_increasing_id())
-           .select(*DIMENSION_COLUMNS[:1], *[c for c in versions.columns if c in DIMENSION_COLUMNS],
-                   now.alias("processed_time"), F.lit(True).alias("changed"),
-                   F.lit(None).cast(_ROW_STRUCT).alias("previous"),
-                   F.col("_change.ingestion_time").alias("opened_at"),
-                   F.col("_closed_by.ingestion_time").alias("closed_at")))
-    closing = ~F.col("is_current")
-    old = versions.filter(F.col("_prior")).select(
-        F.col("_was.employee_sk").alias("employee_sk"),
+def _stored_rows(versions: DataFrame) -> DataFrame:
+    """The rows to store for the versions that a batch opened, closed or left open."""
+    stored, closing = F.col("_prior"), F.col("_prior") & ~F.col("is_current")
+    return versions.select(
+        F.when(stored, F.col("_was.employee_sk")).otherwise(F.col("_change.employee_sk")).alias("employee_sk"),
         *[c for c in versions.columns if c in DIMENSION_COLUMNS],
-        F.when(closing, now).otherwise(F.col("_was.processed_time")).alias("processed_time"),
-        closing.alias("changed"),
+        F.when(stored & ~closing, F.col("_was.processed_time")).otherwise(F.current_timestamp()).alias("processed_time"),
+        (~stored | closing).alias("changed"),
         F.when(closing, F.col("_was")).alias("previous"),
-        F.lit(None).cast("timestamp").alias("opened_at"),
-        F.col("_closed_by.ingestion_time").alias("closed_at"))
-    cols = DIMENSION_COLUMNS + ["changed", "previous", "opened_at", "closed_at"]
-    return old.select(*cols).unionByName(new.select(*cols))
+        F.col("_change.ingestion_time").alias("opened_at"),
+        F.col("_closed_by.ingestion_time").alias("closed_at"), "bucket")
 
 
 def scd2_upkeep(spark: SparkSession, records: DataFrame, store: DimensionStore, checkpoint: str):
